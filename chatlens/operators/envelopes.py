@@ -20,35 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens import settings
+from chatlens.functions.jsontext import NUMERIC_KIND, kind, member, parse_object, string_member
 from chatlens.functions.timekeys import parse_iso_utc
 
-# Spark's JSON-text reader is lenient by default; these options make the
-# syntax check strict JSON.
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedControlChars": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowComments": "false",
-    "allowUnquotedFieldNames": "false",
-}
-
-# Variant type names of JSON numbers as reported by schema_of_variant.
-_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
-
-
-def _wrapped(value: Column) -> Column:
-    # The variant parser stops after the first complete value and ignores
-    # whatever follows.  Parsing "[value\n,0]" instead and requiring exactly
-    # two elements rejects trailing or stray text and truncated records.
-    return F.concat(F.lit("["), value, F.lit("\n,0]"))
-
-
-def _kind(v: Column) -> Column:
-    """Variant type name of a member: STRING, BIGINT, DECIMAL(p,s), VOID, ..."""
-    return F.schema_of_variant(v)
-
 
 def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``__doc`` (the parsed object, a VARIANT) and ``reason``.
@@ -56,62 +30,51 @@ def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``reason`` is null for a decodable object, else ``'invalid_json'``,
     ``'not_object'`` or ``'duplicate_key'``.
     """
-    value = F.col(value_col)
-    wrapped = F.try_parse_json(_wrapped(value))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = F.size(items) == 2
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    # The strict text reader does not reject repeated member names, the
-    # variant parser does: a record only the latter rejects has a duplicate.
-    syntax_ok = F.size(F.from_json(_wrapped(value), "array<string>", _STRICT_JSON)) == 2
-    keys = F.json_object_keys(value)
-    reason = (
-        F.when(wrapped.isNotNull() & single & F.schema_of_variant(first).startswith("OBJECT"), F.lit(None))
-        .when(wrapped.isNotNull() & single, F.lit("not_object"))
-        .when(wrapped.isNotNull(), F.lit("invalid_json"))
-        .when(F.coalesce(syntax_ok, F.lit(False)) & keys.isNotNull(), F.lit("duplicate_key"))
-        .when(F.coalesce(syntax_ok, F.lit(False)), F.lit("not_object"))
-        .otherwise(F.lit("invalid_json"))
-    )
-    return df.withColumn("__doc", first).withColumn("reason", reason.cast("string"))
+    doc, fault = parse_object(F.col(value_col))
+    return df.withColumn("__doc", doc).withColumn("reason", fault)
 
 
-def _string_member(doc: Column, name: str) -> tuple[Column, Column]:
-    v = F.variant_get(doc, f"$.{name}", "variant")
-    ok = F.coalesce(_kind(v) == F.lit("STRING"), F.lit(False))
-    return ok, F.try_variant_get(v, "$", "string")
-
-
-def _int_member(doc: Column, name: str) -> tuple[Column, Column]:
-    v = F.variant_get(doc, f"$.{name}", "variant")
-    kind = _kind(v)
+def _viewers_member(doc: Column) -> tuple[Column, Column]:
+    """Viewers: a JSON number truncated toward zero, or a string of an
+    optional sign and decimal digits; within INT.  Booleans cast to 1 by the
+    variant functions, so the type is checked first."""
+    v = member(doc, "$.Viewers")
+    k = kind(v)
     as_int = F.try_variant_get(v, "$", "int")
     text = F.try_variant_get(v, "$", "string")
-    value = (
-        F.when(kind.rlike(_NUMERIC), as_int)
-        .when((kind == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"), as_int)
-    )
+    value = (F.when(k.rlike(NUMERIC_KIND), as_int)
+             .when((k == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"), as_int))
     return F.coalesce(value.isNotNull(), F.lit(False)), value
 
 
 def decode_fields(df: DataFrame, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Typed fields of parsed envelopes (``__doc``), sentinel on any failure."""
+    """Typed fields of parsed envelopes (``__doc``), sentinel on any failure.
+
+    Two projections: the members are extracted and type-checked once, then
+    combined, so no member lookup is repeated per output column.
+    """
     doc = F.col("__doc")
-    ch_ok, channel = _string_member(doc, "Channel")
-    v_ok, viewers = _int_member(doc, "Viewers")
-    g_ok, game = _string_member(doc, "Game")
-    m_ok, message = _string_member(doc, "Message")
-    t_ok, time_text = _string_member(doc, "Time")
-    ok = ch_ok & v_ok & g_ok & m_ok
-    ts = F.coalesce(F.when(t_ok, parse_iso_utc(time_text)), F.col(arrival_col))
-    return df.select(
+    ch_ok, channel = string_member(doc, "$.Channel")
+    v_ok, viewers = _viewers_member(doc)
+    g_ok, game = string_member(doc, "$.Game")
+    m_ok, message = string_member(doc, "$.Message")
+    t_ok, time_text = string_member(doc, "$.Time")
+    fields = df.select(
         "*",
-        ts.alias("ts"),
-        F.when(ok, channel).otherwise(F.lit(settings.ERROR_CHANNEL)).alias("channel"),
-        F.when(ok, viewers).otherwise(F.lit(settings.ERROR_VIEWERS)).cast("int").alias("viewers"),
-        F.when(ok, game).otherwise(F.lit(settings.ERROR_GAME)).alias("game"),
-        F.when(ok, message).otherwise(F.lit(settings.ERROR_MESSAGE)).alias("message"),
-        ok.alias("decoded"),
+        channel.alias("__channel"), viewers.alias("__viewers"), game.alias("__game"),
+        message.alias("__message"),
+        (ch_ok & v_ok & g_ok & m_ok).alias("decoded"),
+        F.coalesce(F.when(t_ok, parse_iso_utc(time_text)), F.col(arrival_col)).alias("ts"),
+    )
+    ok = F.col("decoded")
+    return fields.select(
+        *[c for c in df.columns],
+        "ts",
+        F.when(ok, F.col("__channel")).otherwise(F.lit(settings.ERROR_CHANNEL)).alias("channel"),
+        F.when(ok, F.col("__viewers")).otherwise(F.lit(settings.ERROR_VIEWERS)).cast("int").alias("viewers"),
+        F.when(ok, F.col("__game")).otherwise(F.lit(settings.ERROR_GAME)).alias("game"),
+        F.when(ok, F.col("__message")).otherwise(F.lit(settings.ERROR_MESSAGE)).alias("message"),
+        "decoded",
     )
 
 

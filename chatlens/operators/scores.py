@@ -57,6 +57,18 @@ def latest_scores(status: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
     return window_scores(latest_status(status, as_of, after), size_s)
 
 
+def newest_scores(scores: DataFrame) -> DataFrame:
+    """Per channel the scores row with the greatest ``window_end``.
+
+    Folds a batch's scores into the stored table: scores never expire, so
+    channels absent from the batch keep their row.
+    """
+    others = [c for c in scores.columns if c != "channel"]
+    return (scores.groupBy("channel")
+            .agg(F.max_by(F.struct(*others), "window_end").alias("r"))
+            .select("channel", *[F.col(f"r.{c}").alias(c) for c in others]))
+
+
 def last_reset_before(resets: DataFrame, as_of: Column) -> Column:
     """Scalar: the greatest ``reset_ts <= as_of``, null when there is none."""
     return resets.where(F.col("reset_ts") <= as_of).select(F.max("reset_ts")).scalar()

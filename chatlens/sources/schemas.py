@@ -69,3 +69,10 @@ TABLE_SCHEMAS = {
     "history_requests": HISTORY_REQUESTS,
     "board_resets": BOARD_RESETS,
 }
+
+HISTORY = _s(*[(f.name, f.dataType) for f in STATUS.fields], ("batch_id", LongType()))
+
+MERGED_HISTORY = _s(*[(f.name, f.dataType) for f in STATUS.fields], ("source", StringType()))
+
+BOARD = _s(("board", StringType()), ("rank", IntegerType()), ("name", StringType()),
+           ("value", DoubleType()))

@@ -8,11 +8,11 @@
   replaces exactly the partitions it produces (dynamic partition
   overwrite), so a retried or rerun batch replaces its own output and never
   duplicates rows.  Repeated keys across batches are resolved on read.
-* **Versioned tables** (latest scores, compacted history) are written to a
-  new ``v=<n>`` folder each time.  Spark's commit protocol writes
-  ``_SUCCESS`` last, and readers pick the newest version that has it, so
-  readers of the previous version are never disturbed and switch only after
-  a write has succeeded.
+* **Versioned tables** (latest scores, compacted history, roster) are
+  written to a new folder each time.  After the write has succeeded a line
+  naming the folder is appended to the table's ``commits`` log, and readers
+  follow the newest line, so readers of the previous version are never
+  disturbed and switch only after a write has succeeded.
 """
 
 from __future__ import annotations
@@ -88,16 +88,16 @@ def write_dated(rows: DataFrame, path: str, only_touched: bool = True) -> None:
 
 # ---------------------------------------------------------- versioned tables
 
+_COMMIT_SCHEMA = "version LONG, folder STRING"
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(number, folder name)`` of every committed version, oldest first."""
+    """``(number, folder)`` of every committed version, oldest first."""
     try:
-        marks = (spark.read.format("binaryFile").load(f"{root}/v=*/_SUCCESS")
-                 .select(F.regexp_extract("path", r"/(v=[0-9]+_[0-9a-f]+)/_SUCCESS$", 1).alias("name"))
-                 .collect())
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/commits").collect()
     except AnalysisException:
         return []
-    found = [(int(r.name[2:].split("_")[0]), r.name) for r in marks if r.name]
-    return sorted(found)
+    return sorted((r.version, r.folder) for r in rows if r.folder)
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
@@ -105,12 +105,14 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     """Write ``df`` as the next version under ``root``; returns its folder.
 
     Each attempt writes to a folder of its own (number and random suffix),
-    so a failed attempt is simply never committed and nothing is overwritten.
+    so a failed attempt is never committed and nothing is overwritten.  Once
+    the data write has succeeded, one line naming the folder is appended to
+    the ``commits`` table; readers follow the newest line.
     """
     spark = df.sparkSession
     done = _committed_versions(spark, root)
     number = (done[-1][0] + 1) if done else 1
-    path = f"{root}/v={number:08d}_{uuid.uuid4().hex[:12]}"
+    folder = f"v{number:08d}_{uuid.uuid4().hex[:12]}"
     out = df
     if partition_by:
         out = out.repartition(*partition_by, *(sort_by or [])[:1])
@@ -119,8 +121,10 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(f"{root}/data/{folder}")
+    (spark.createDataFrame([(number, folder)], _COMMIT_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{root}/commits"))
+    return f"{root}/data/{folder}"
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -128,5 +132,5 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
     versions = _committed_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    path = f"{root}/{versions[-1][1]}"
+    path = f"{root}/data/{versions[-1][1]}"
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())

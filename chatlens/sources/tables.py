@@ -22,13 +22,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the Parquet files under ``path`` as table ``name``."""
+def read_table_stream(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = None,
+                      file_pattern: str | None = None) -> DataFrame:
+    """Streaming read of table ``name`` from the Parquet files in ``folder``.
+
+    ``file_pattern`` restricts the files picked up (a glob on file names),
+    for folders that hold several tables side by side.
+    """
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def read_input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Input table ``name`` of ``folder`` as a stream of its files.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is picked out of the folder by name.
+    """
+    import os
+
+    path = table_path(folder, name)
+    if os.path.isdir(path):
+        return read_table_stream(spark, path, name, max_files_per_trigger=1)
+    return read_table_stream(spark, folder, name, file_pattern=f"{name}.parquet")
 
 
 def chat_envelopes(spark: SparkSession, folder: str) -> DataFrame:
