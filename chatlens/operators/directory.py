@@ -7,8 +7,8 @@ an error body or unparseable text voids the whole poll.  Valid polls are
 numbered 1, 2, ... in time order; every 19th valid poll is a *sweep* that
 evicts channels the directory stopped listing, and starts a new *epoch*.
 
-Pages are parsed once into a VARIANT; validity is decided per page and then
-per poll with one aggregation on ``poll_id``.
+Pages are parsed once into typed listings; validity is decided per page and
+then per poll with one aggregation on ``poll_id``.
 """
 
 from __future__ import annotations
@@ -31,30 +31,41 @@ def _good_entry(e):
 
 
 def page_faults(pages: DataFrame) -> DataFrame:
-    """Pages with ``doc``, ``listings`` (array of VARIANT), ``entries`` and ``fault``.
+    """Pages with ``listings`` (typed entries), ``entries`` and ``fault``.
 
     ``fault`` is null for a good page, else ``'unparseable'``, ``'no_streams'``
-    or ``'bad_entry'``.
+    or ``'bad_entry'``.  ``listings`` holds, per element of ``streams``, its
+    index, channel name, viewers, game and delay, so later steps never
+    touch the JSON text again.  Viewers and delay are INT when the element
+    holds a JSON integer, else null; game is text, null when JSON null or
+    missing.
     """
     doc, parse_fault = parse_object(F.col("body"))
     with_doc = pages.withColumn("__doc", doc).withColumn("__pf", parse_fault)
-    listings = F.try_variant_get(F.col("__doc"), "$.streams", _LISTINGS)
-    return (with_doc.withColumn("listings", listings)
+    raw = F.try_variant_get(F.col("__doc"), "$.streams", _LISTINGS)
+    typed = F.transform(raw, lambda e, i: F.struct(
+        i.alias("idx"),
+        F.try_variant_get(e, "$.channel.name", "string").alias("channel"),
+        integral_member(e, "$.viewers").alias("viewers"),
+        F.try_variant_get(e, "$.game", "string").alias("game"),
+        integral_member(e, "$.delay").alias("delay"),
+        _good_entry(e).alias("good")))
+    return (with_doc.withColumn("listings", typed)
             .withColumn("entries", F.coalesce(F.size("listings"), F.lit(0)))
             .withColumn("fault",
                         F.when(F.col("__pf").isNotNull(), F.lit("unparseable"))
                         .when(F.col("listings").isNull(), F.lit("no_streams"))
-                        .when(F.exists("listings", lambda e: ~_good_entry(e)), F.lit("bad_entry")))
-            .drop("__doc", "__pf"))
+                        .when(F.exists("listings", lambda e: ~e["good"]), F.lit("bad_entry")))
+            .select("poll_id", "poll_ts", "page_offset", "entries", "fault", "listings"))
 
 
-def directory_polls(pages: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
+def directory_polls(faults: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
     """One row per poll: ``poll_id, poll_ts, pages, entries, valid, poll_no, epoch, sweep``.
 
-    Valid polls are numbered in ``(poll_ts, poll_id)`` order, ranked per UTC
-    day and offset by the valid polls of earlier days.
+    Takes the output of :func:`page_faults`.  Valid polls are numbered in
+    ``(poll_ts, poll_id)`` order, ranked per UTC day and offset by the valid
+    polls of earlier days.
     """
-    faults = page_faults(pages)
     polls = (faults.groupBy("poll_id")
              .agg(F.min("poll_ts").alias("poll_ts"),
                   F.count(F.lit(1)).cast("int").alias("pages"),
@@ -86,30 +97,17 @@ def rejected_polls(polls: DataFrame) -> DataFrame:
     return polls.where(~F.col("valid")).select("poll_id", "poll_ts", "reason", "bad_pages")
 
 
-def directory_snapshots(pages: DataFrame, polls: DataFrame) -> DataFrame:
+def directory_snapshots(faults: DataFrame, polls: DataFrame) -> DataFrame:
     """One typed row per listing of a valid poll, duplicates and order kept.
 
-    ``position = page_offset + index in the page``.  Viewers and delay are
-    INT when the listing holds a JSON integer, else null; game is text, null
-    when JSON null or missing.
+    ``position = page_offset + index in the page``.
     """
-    valid = polls.where("valid").select("poll_id", "poll_no", "epoch", "sweep")
-    listings = (page_faults(pages)
-                .join(valid, "poll_id", "left_semi")
-                .select("poll_id", "page_offset", F.posexplode("listings").alias("idx", "e")))
-    e = F.col("e")
-    rows = listings.select(
-        "poll_id",
-        (F.col("page_offset") + F.col("idx")).cast("int").alias("position"),
-        F.try_variant_get(e, "$.channel.name", "string").alias("channel"),
-        integral_member(e, "$.viewers").alias("viewers"),
-        F.try_variant_get(e, "$.game", "string").alias("game"),
-        integral_member(e, "$.delay").alias("delay"),
-    )
-    return (rows.join(polls.where("valid").select("poll_id", "poll_ts", "poll_no", "epoch", "sweep"),
-                      "poll_id")
-            .select("poll_id", "poll_ts", "poll_no", "position", "channel", "viewers", "game",
-                    "delay", "epoch", "sweep"))
+    valid = polls.where("valid").select("poll_id", "poll_ts", "poll_no", "epoch", "sweep")
+    listings = faults.select("poll_id", "page_offset", F.explode("listings").alias("e"))
+    return (listings.join(valid, "poll_id")
+            .select("poll_id", "poll_ts", "poll_no",
+                    (F.col("page_offset") + F.col("e.idx")).cast("int").alias("position"),
+                    "e.channel", "e.viewers", "e.game", "e.delay", "epoch", "sweep"))
 
 
 def public_snapshots(snapshots: DataFrame) -> DataFrame:

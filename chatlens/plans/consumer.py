@@ -15,7 +15,7 @@ from chatlens.operators import boards as B
 from chatlens.operators import envelopes as E
 from chatlens.operators import scores as S
 from chatlens.operators import windows as W
-from chatlens.sources import tables
+from chatlens.sources import store, tables
 
 
 def decoded(spark: SparkSession, folder: str, on_error: str = "sentinel") -> DataFrame:
@@ -116,8 +116,13 @@ def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_after_reset(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest scores counting only windows that end after the last board reset."""
-    return S.scores_after_reset(status(spark, folder), tables.board_resets(spark, folder))
+    """Latest scores counting only windows that end after the last board reset.
+
+    The status rows are read twice (for the newest window end and for the
+    scores), so they are materialised once in the checkpoint folder.
+    """
+    rows = store.cut_lineage(status(spark, folder))
+    return S.scores_after_reset(rows, tables.board_resets(spark, folder))
 
 
 # -------------------------------------------------------------------- boards

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens import settings
 from chatlens.operators import directory as D
 from chatlens.operators import roster as R
-from chatlens.sources import tables
+from chatlens.sources import store, tables
 
 
 class Directory:
@@ -15,8 +15,11 @@ class Directory:
 
     def __init__(self, pages: DataFrame, sweep_every: int = settings.SWEEP_EVERY):
         self.sweep_every = sweep_every
-        self.polls = D.directory_polls(pages, sweep_every)
-        self.snapshots = D.directory_snapshots(pages, self.polls)
+        # Page bodies are parsed once; the typed listings are materialised
+        # in the checkpoint folder and every derived table reads those.
+        self.pages = store.cut_lineage(D.page_faults(pages))
+        self.polls = D.directory_polls(self.pages, sweep_every)
+        self.snapshots = D.directory_snapshots(self.pages, self.polls)
         self.distinct = D.distinct_channels(self.snapshots)
         self.listings = R.channel_listings(self.snapshots, sweep_every)
 

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import replay as R
 from chatlens.plans.consumer import status
-from chatlens.sources import tables
+from chatlens.sources import store, tables
 
 
 def board_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """The four boards as they stood after each window close, resets honoured."""
-    return R.board_timeline(status(spark, folder), tables.board_resets(spark, folder))
+    """The four boards as they stood after each window close, resets honoured.
+
+    The status rows are read several times by the replay, so they are
+    materialised once in the checkpoint folder first.
+    """
+    rows = store.cut_lineage(status(spark, folder))
+    return R.board_timeline(rows, tables.board_resets(spark, folder))
