@@ -42,6 +42,7 @@ def test_date_key_and_offsets(spark):
     assert [(r.d, r.o, r.h) for r in rows] == [("20240101", 54010000, 10810000), ("20240102", 0, 0)]
 
 
+# Chat messages below are made up for the tests.
 def _messages(spark, rows):
     return spark.createDataFrame(rows, "seq long, ts timestamp, channel string, viewers int, game string, message string")
 
