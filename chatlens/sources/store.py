@@ -32,13 +32,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def working_root(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="chatlens-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
