@@ -40,7 +40,11 @@ def board_rows(latest: DataFrame, boards: Sequence[BoardSpec] = settings.BOARDS,
               .select("e.board", "name", "e.value", "e.skip")
               .withColumn("rn", F.row_number().over(
                   Window.partitionBy("board").orderBy(F.col("value").desc(), F.col("name").desc()))))
-    return (ranked.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.lit(k)))
+    # The literal bound lets Spark plan a WindowGroupLimit: each map task
+    # keeps only its best rows per board before the exchange.
+    bound = max(int(skip) for _, _, skip in boards) + k
+    return (ranked.where(F.col("rn") <= F.lit(bound))
+            .where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.lit(k)))
             .select("board", (F.col("rn") - F.col("skip")).cast("int").alias("rank"), "name", "value"))
 
 

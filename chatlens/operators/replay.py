@@ -96,8 +96,9 @@ def board_timeline(status: DataFrame, resets: DataFrame,
     static_rank = F.row_number().over(
         Window.partitionBy("blk", "board", "active").orderBy(F.col("value").desc(),
                                                              F.col("channel").desc()))
+    bound = max(int(skip) for _, _, skip in boards) + k
     candidates = tagged.withColumn("srank", static_rank).where(
-        F.col("active") | (F.col("srank") <= F.col("skip") + F.lit(k)))
+        F.col("active") | ((F.col("srank") <= F.lit(bound)) & (F.col("srank") <= F.col("skip") + F.lit(k))))
     lo = F.greatest(F.col("t_us"), blk_start)
     hi = F.least(F.col("end_us"), blk_start + block_us)
     first_e = (_floor_div(lo - 1, slide_us) + 1) * slide_us
@@ -109,7 +110,7 @@ def board_timeline(status: DataFrame, resets: DataFrame,
           .join(instants, "as_of", "left_semi"))
     rn = F.row_number().over(Window.partitionBy("as_of", "board")
                              .orderBy(F.col("value").desc(), F.col("channel").desc()))
-    ranked = at.withColumn("rn", rn)
+    ranked = at.withColumn("rn", rn).where(F.col("rn") <= F.lit(bound))
     return (ranked.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.lit(k)))
             .select("as_of", "board", (F.col("rn") - F.col("skip")).cast("int").alias("rank"),
                     F.col("channel").alias("name"), "value"))
