@@ -8,10 +8,10 @@ Rules, over valid polls numbered ``k = 1, 2, ...`` with ``epoch = k div 19``:
 * so a channel the directory stops listing stays, with stale values, until
   the next sweep poll (``k`` a multiple of 19), which starts a new epoch.
 
-That closed form turns the step-by-step upsert into per-channel window
-functions over the channel's listings, ordered by poll number.  A channel's
-listings number at most one per poll, so each group is bounded by the poll
-count, never by chat volume.  Derived tables (additions, removals, the
+That closed form turns the step-by-step upsert into window functions over
+a channel's listings within one epoch, ordered by poll number: each group
+holds at most one listing per poll of one epoch (19), never more, however
+long the history or busy the channel.  Derived tables (additions, removals, the
 roster after each poll) fan each listing out over at most one epoch of polls.
 """
 
@@ -33,15 +33,18 @@ def _empty_safe_range(first: Column, last: Column) -> Column:
 def channel_listings(snapshots: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
     """One row per channel and valid poll listing it, with the values that stay.
 
-    Adds the channel's previous and next listing poll (``prev_no``,
-    ``next_no``, ``next_ts``) and the end of the listing's epoch.
+    Adds the channel's previous and next listing poll within the same epoch
+    (``prev_no``, ``next_no``, ``next_ts``) and the end of the epoch.  A
+    version never outlives its epoch, so the windows are partitioned by
+    ``(channel, epoch)``: each group holds at most one epoch of polls, however
+    long the history and however busy the channel.
     """
     last = F.max_by(F.struct("viewers", "game", "delay"), "position")
     per_poll = (snapshots.groupBy("channel", "poll_id", "poll_ts", "poll_no", "epoch")
                 .agg(last.alias("v"))
                 .select("channel", "poll_id", "poll_ts", "poll_no", "epoch", "v.viewers", "v.game",
                         "v.delay"))
-    w = Window.partitionBy("channel").orderBy("poll_no")
+    w = Window.partitionBy("channel", "epoch").orderBy("poll_no")
     return (per_poll
             .withColumn("prev_no", F.lag("poll_no").over(w))
             .withColumn("next_no", F.lead("poll_no").over(w))
@@ -86,27 +89,40 @@ def channels_added(distinct: DataFrame, listings: DataFrame, polls: DataFrame,
     """Listed channels not in the roster after the previous valid poll.
 
     A channel listed by poll ``k`` was in the roster after ``k - 1`` exactly
-    when its previous listing lies in ``k - 1``'s epoch.  Values are those of
-    the first listing in ``k``.
+    when it was listed earlier in ``k - 1``'s epoch.  Inside an epoch that is
+    an earlier listing of the same epoch; for the first poll of an epoch (a
+    sweep) it is any listing in the epoch before.  Values are those of the
+    first listing in ``k``.
     """
-    epoch_before = F.floor((F.col("poll_no") - 1) / sweep_every)
-    new = (listings.where(F.col("prev_no").isNull()
-                          | (F.floor(F.col("prev_no") / sweep_every) != epoch_before))
+    in_epoch = listings.select("channel", "epoch", "poll_id", "poll_no", "prev_no")
+    seen_before = (listings.select("channel", (F.col("epoch") + 1).alias("epoch"))
+                   .distinct().withColumn("seen", F.lit(True)))
+    sweep = F.pmod(F.col("poll_no"), F.lit(sweep_every)) == 0
+    new = (in_epoch.join(seen_before, ["channel", "epoch"], "left")
+           .where(F.when(sweep, F.col("seen").isNull()).otherwise(F.col("prev_no").isNull()))
            .select("channel", "poll_id", "poll_no"))
     return (new.join(distinct, ["poll_id", "channel"])
             .select("poll_id", "poll_no", "channel", "viewers", "game", "delay"))
 
 
-def channels_removed(listings: DataFrame, polls: DataFrame) -> DataFrame:
+def channels_removed(listings: DataFrame, polls: DataFrame,
+                     sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
     """Followed channels a valid poll does not list; ``evicted`` on sweep polls.
 
     After its listing at poll ``j`` a channel is unlisted by each poll ``k``
     with ``j < k < next listing`` while it is still followed, i.e. up to and
-    including the sweep that ends ``j``'s epoch.
+    including the sweep that ends ``j``'s epoch, unless that sweep lists it.
     """
     last_no = polls.select(F.max("poll_no")).scalar()
-    upper = F.least(F.coalesce(F.col("next_no") - 1, last_no), F.col("epoch_end_no"), last_no)
-    fan = (listings
+    # Listings made by sweep polls: the sweep ending the previous epoch.
+    at_sweep = (listings.where(F.pmod(F.col("poll_no"), F.lit(sweep_every)) == 0)
+                .select("channel", F.col("poll_no").alias("epoch_end_no"),
+                        F.lit(True).alias("listed_at_sweep")))
+    within = F.coalesce(F.col("next_no") - 1,
+                        F.when(F.col("listed_at_sweep"), F.col("epoch_end_no") - 1)
+                        .otherwise(F.col("epoch_end_no")))
+    upper = F.least(within, last_no)
+    fan = (listings.join(at_sweep, ["channel", "epoch_end_no"], "left")
            .select("channel", F.explode(_empty_safe_range(F.col("poll_no") + 1, upper)).alias("poll_no")))
     return (fan.join(_valid_poll_ids(polls), "poll_no")
             .select("poll_id", "poll_no", "channel", F.col("sweep").alias("evicted")))

@@ -30,7 +30,7 @@ class Directory:
         return R.channels_added(self.distinct, self.listings, self.polls, self.sweep_every)
 
     def removed(self) -> DataFrame:
-        return R.channels_removed(self.listings, self.polls)
+        return R.channels_removed(self.listings, self.polls, self.sweep_every)
 
 
 def directory(spark: SparkSession, folder: str) -> Directory:
