@@ -47,6 +47,29 @@ def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column | str],
             .drop("__bucket", "__local", "__offset"))
 
 
+def next_in_time(df: DataFrame, keys: Sequence[str], ts_col: str, name: str,
+                 coarse: Column | None = None) -> DataFrame:
+    """Adds ``name``: the next ``ts_col`` of the same ``keys`` (null for the last).
+
+    A plain ``lead`` over ``partitionBy(keys)`` sorts a key's whole history in
+    one task.  Here the lead runs per key and coarse period (by default the
+    UTC day of ``ts_col``); a row that is last in its period takes the first
+    time of the key's next active period, found by a second lead over one
+    row per key and period.
+    """
+    period = coarse if coarse is not None else _floor_div(F.unix_micros(F.col(ts_col)), 86_400 * _US)
+    tagged = df.withColumn("__period", period)
+    inner = tagged.withColumn(
+        name, F.lead(ts_col).over(Window.partitionBy(*keys, "__period").orderBy(ts_col)))
+    firsts = (tagged.groupBy(*keys, "__period").agg(F.min(ts_col).alias("__first"))
+              .withColumn("__next_first",
+                          F.lead("__first").over(Window.partitionBy(*keys).orderBy("__period")))
+              .drop("__first"))
+    return (inner.join(firsts, [*keys, "__period"], "left")
+            .withColumn(name, F.coalesce(F.col(name), F.col("__next_first")))
+            .drop("__period", "__next_first"))
+
+
 def time_bucket(ts: Column | str, bucket_s: int) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     return _floor_div(F.unix_micros(t), bucket_s * _US)

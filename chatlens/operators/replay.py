@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens import settings
-from chatlens.operators.ordering import interval_join, number_rows
+from chatlens.operators.ordering import interval_join, next_in_time, number_rows
 from chatlens.operators.scores import window_scores
 from chatlens.functions.timekeys import utc_day_number
 
@@ -70,8 +70,7 @@ def board_timeline(status: DataFrame, resets: DataFrame,
         raise ValueError("block length must be a multiple of the slide")
     block_us, slide_us = block_s * _US, slide_s * _US
     scores = window_scores(status, size_s).withColumnRenamed("window_end", "t")
-    per_channel = Window.partitionBy("channel").orderBy("t")
-    rows = with_next_reset(scores.withColumn("t_next", F.lead("t").over(per_channel)), resets, "t")
+    rows = with_next_reset(next_in_time(scores, ["channel"], "t", "t_next"), resets, "t")
     rows = rows.withColumn("end", F.least("t_next", "next_reset"))
 
     instants = status.select(F.col("window_end").alias("as_of")).distinct()
