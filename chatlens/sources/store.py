@@ -137,3 +137,18 @@ def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
     path = f"{root}/data/{versions[-1][1]}"
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+
+
+# ------------------------------------------------------------- board resets
+
+RESETS_SCHEMA = "reset_id BIGINT, reset_ts TIMESTAMP, source STRING"
+
+
+def record_reset(spark: SparkSession, path: str, reset_id: int, at, source: str) -> None:
+    """Empty the boards from ``at`` on by appending a row to the resets table.
+
+    History is untouched; boards computed with the resets table count only
+    windows that end after the latest reset.
+    """
+    (spark.createDataFrame([(int(reset_id), at, source)], RESETS_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(path))

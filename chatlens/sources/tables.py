@@ -74,33 +74,3 @@ def history_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_resets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "board_resets")
-
-
-def read_topic(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
-               path: str | None = None) -> DataFrame:
-    """Batch read of a chat topic as text records.
-
-    ``fmt="kafka"`` needs the Kafka connector on the classpath and yields
-    ``value``, ``partition``, ``offset`` and ``timestamp``; they are renamed
-    to the envelope columns.  ``fmt="text"`` reads a folder of text records,
-    one envelope per line.
-    """
-    from pyspark.sql import functions as F
-
-    reader = spark.read.format(fmt).options(**(options or {}))
-    df = reader.load(path) if path else reader.load()
-    if fmt == "kafka":
-        return df.select(
-            (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
-            F.col("partition").cast("int").alias("slot"),
-            F.col("offset").alias("slot_offset"),
-            F.col("timestamp").alias("arrival_ts"),
-            F.col("value").cast("string").alias("value"),
-        )
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.lit(0).alias("slot"),
-        F.monotonically_increasing_id().alias("slot_offset"),
-        F.current_timestamp().alias("arrival_ts"),
-        F.col("value"),
-    )
