@@ -42,14 +42,16 @@ def read_input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Input table ``name`` of ``folder`` as a stream of its files.
 
     A table stored as a folder of files is streamed file by file; a table
-    stored as one file is picked out of the folder by name.
+    stored as one file is picked out of its folder by name (the file stream
+    source reads folders).  Which of the two applies is found from the
+    table's file listing, so any file system works.
     """
-    import os
-
     path = table_path(folder, name)
-    if os.path.isdir(path):
-        return read_table_stream(spark, path, name, max_files_per_trigger=1)
-    return read_table_stream(spark, folder, name, file_pattern=f"{name}.parquet")
+    files = read_table(spark, folder, name).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single:
+        return read_table_stream(spark, folder, name, file_pattern=f"{name}.parquet")
+    return read_table_stream(spark, path, name, max_files_per_trigger=1)
 
 
 def chat_envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,22 @@ def test_status_stream_emits_closed_windows_once(spark, sf001):
     for r in rows.collect():
         b = batch[(r.channel, r.window_end)]
         assert (r["count"], r.messageLength, r.viewers, r.game) == (b["count"], b.messageLength, b.viewers, b.game)
+
+
+def test_analytics_stream_survives_restart(spark, sf001):
+    base = _split(sf001, "chat_envelopes", 4)
+    out = store.run_folder(spark, "test_analytics_stream")
+    resets = tables.board_resets(spark, sf001)
+    for upto in (2, 4):
+        _feed(base, upto)
+        stream = tables.read_table_stream(spark, f"{base}/in", "chat_envelopes", max_files_per_trigger=1)
+        S._run(S.start_analytics(stream, out, ONCE, resets=resets, delay_s=3600))
+    history_rows = spark.read.schema(schemas.HISTORY).parquet(f"{out}/history")
+    # every window closed so far is stored once, with the batch rows' values
+    assert history_rows.groupBy("channel", "window_end").count().where("count > 1").count() == 0
+    latest = store.read_current(spark, f"{out}/latest", schemas.SCORES)
+    from chatlens.operators import scores as SC
+    expected = SC.latest_scores(history_rows.drop("batch_id"))
+    assert not diff(latest.collect(), expected.collect())
+    boards = store.read_current(spark, f"{out}/boards", schemas.BOARD)
+    assert boards.count() > 0
