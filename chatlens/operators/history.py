@@ -135,7 +135,11 @@ def answer_history_requests(requests: DataFrame, history: DataFrame,
     its own metric, so only requested channel-days are fanned out.
     """
     req = _answerable(_normalized_requests(requests))
-    pts = with_newest_point(history)
+    # Only requested channel-days are read on: the semi-join lets a
+    # date-partitioned history prune dates, and the newest-point window then
+    # runs over those days alone.
+    asked = req.select("channel", "date").distinct()
+    pts = with_newest_point(history.join(asked, ["channel", "date"], "left_semi"))
     cols = metric_columns(size_s)
     metric_value = F.when(F.col("metric") == "viewers", cols["viewers"])
     for m in METRICS[1:]:

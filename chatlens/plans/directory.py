@@ -11,13 +11,18 @@ from chatlens.sources import store, tables
 
 
 class Directory:
-    """Polls, listings and roster tables derived from one set of pages."""
+    """Polls, listings and roster tables derived from one set of pages.
 
-    def __init__(self, pages: DataFrame, sweep_every: int = settings.SWEEP_EVERY):
+    ``parsed=True`` means ``pages`` already holds the output of
+    :func:`chatlens.operators.directory.page_faults` (typed listings).
+    """
+
+    def __init__(self, pages: DataFrame, sweep_every: int = settings.SWEEP_EVERY,
+                 parsed: bool = False):
         self.sweep_every = sweep_every
         # Page bodies are parsed once; the typed listings are materialised
         # in the checkpoint folder and every derived table reads those.
-        self.pages = store.cut_lineage(D.page_faults(pages))
+        self.pages = pages if parsed else store.cut_lineage(D.page_faults(pages))
         self.polls = D.directory_polls(self.pages, sweep_every)
         self.snapshots = D.directory_snapshots(self.pages, self.polls)
         self.distinct = D.distinct_channels(self.snapshots)

@@ -6,6 +6,7 @@ the streaming sources usable, since a file stream needs a schema up front.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -76,3 +77,13 @@ MERGED_HISTORY = _s(*[(f.name, f.dataType) for f in STATUS.fields], ("source", S
 
 BOARD = _s(("board", StringType()), ("rank", IntegerType()), ("name", StringType()),
            ("value", DoubleType()))
+
+# Directory pages after parsing: per page its fault and typed listings.
+PAGE_LISTINGS = _s(("poll_id", LongType()), ("poll_ts", TimestampType()),
+                   ("page_offset", IntegerType()), ("entries", IntegerType()), ("fault", StringType()),
+                   ("listings", ArrayType(_s(("idx", IntegerType()), ("channel", StringType()),
+                                             ("viewers", IntegerType()), ("game", StringType()),
+                                             ("delay", IntegerType()), ("good", BooleanType())))))
+
+POLLS = _s(("poll_id", LongType()), ("poll_ts", TimestampType()), ("valid", BooleanType()),
+           ("poll_no", IntegerType()), ("epoch", IntegerType()), ("sweep", BooleanType()))

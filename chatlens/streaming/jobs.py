@@ -28,6 +28,7 @@ from chatlens import settings
 from chatlens.functions.text import word_count
 from chatlens.functions.timekeys import date_key, day_offset
 from chatlens.operators import boards as B
+from chatlens.operators import directory as D
 from chatlens.operators import enrich as N
 from chatlens.operators import envelopes as E
 from chatlens.operators import scores as S
@@ -156,17 +157,18 @@ def start_roster(pages: DataFrame, out: str, trigger: dict,
                  sweep_every: int = settings.SWEEP_EVERY) -> StreamingQuery:
     """Keep the versioned roster up to date from a stream of directory pages.
 
-    Pages are stored per batch (a poll's pages may arrive in different
-    batches); after each batch the roster is rebuilt from the stored pages
-    and written as a new version, so a restart resumes from the stored
-    pages and the checkpoint.
+    Each batch's pages are parsed once and stored as compact typed listings
+    (partition ``batch_id``; a poll's pages may arrive in different batches).
+    After each batch the roster and polls are rebuilt from the stored
+    listings, never from the raw page text, and written as new versions, so
+    a restart resumes from the stored listings and the checkpoint.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite_batch(batch, f"{out}/pages", batch_id)
-        stored = (spark.read.schema(schemas.DIRECTORY_PAGES).parquet(f"{out}/pages")
-                  .select(*schemas.DIRECTORY_PAGES.fieldNames()))
-        d = Directory(stored, sweep_every)
+        _overwrite_batch(D.page_faults(batch), f"{out}/listings", batch_id)
+        stored = (spark.read.schema(schemas.PAGE_LISTINGS).parquet(f"{out}/listings")
+                  .select(*schemas.PAGE_LISTINGS.fieldNames()))
+        d = Directory(stored, sweep_every, parsed=True)
         store.write_version(d.versions(), f"{out}/roster")
         store.write_version(d.polls.select("poll_id", "poll_ts", "valid", "poll_no", "epoch", "sweep"),
                             f"{out}/polls")
@@ -176,9 +178,6 @@ def start_roster(pages: DataFrame, out: str, trigger: dict,
 
 # ------------------------------------------------------------------ producer
 
-POLLS = "poll_id BIGINT, poll_ts TIMESTAMP, valid BOOLEAN, poll_no INT, epoch INT, sweep BOOLEAN"
-
-
 def build_roster(pages: DataFrame, out: str) -> None:
     """Write the roster and polls of ``pages`` as versioned tables under ``out``."""
     d = Directory(pages)
@@ -195,14 +194,10 @@ def start_publishing(lines: DataFrame, roster_root: str, out: str, trigger: dict
     value``, the topic layout), dropped lines to ``out/dropped``.  The
     roster is re-read for each batch, so roster updates are picked up.
     """
-    from pyspark.sql.types import StructType
-
-    polls_schema = StructType.fromDDL(POLLS)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = store.read_current(spark, f"{roster_root}/roster", schemas.ROSTER)
-        polls = store.read_current(spark, f"{roster_root}/polls", polls_schema)
+        polls = store.read_current(spark, f"{roster_root}/polls", schemas.POLLS)
         matched = N.match_lines(batch, versions, polls, bucket_s).persist()
         try:
             enriched = N.enriched_lines(matched)
