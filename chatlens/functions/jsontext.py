@@ -38,13 +38,16 @@ def parse_object(text: Column) -> tuple[Column, Column]:
     The text is parsed once; the slower diagnosis runs only for faulty rows.
     """
     wrapped = F.try_parse_json(_wrapped(text))
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    # "[text\n,0]" holds exactly two elements when the text is one value.
+    single = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     # The strict text reader accepts repeated member names, the variant
     # parser does not: text only the latter rejects has a duplicate name.
     syntax_ok = F.coalesce(
         F.size(F.from_json(_wrapped(text), "array<string>", _STRICT_JSON)) == 2, F.lit(False))
-    is_object = F.schema_of_variant(first).startswith("OBJECT")
+    # Text that parses as one JSON value is an object exactly when its first
+    # character after JSON white space is "{": a cheap check on the text.
+    is_object = text.rlike(r"^[ \t\n\r]*\{")
     fault = (
         F.when(wrapped.isNotNull() & single & is_object, F.lit(None))
         .when(wrapped.isNotNull() & single, F.lit("not_object"))

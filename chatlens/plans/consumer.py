@@ -15,7 +15,7 @@ from chatlens.operators import boards as B
 from chatlens.operators import envelopes as E
 from chatlens.operators import scores as S
 from chatlens.operators import windows as W
-from chatlens.sources import store, tables
+from chatlens.sources import schemas, store, tables
 
 
 def decoded(spark: SparkSession, folder: str, on_error: str = "sentinel") -> DataFrame:
@@ -111,8 +111,13 @@ def window_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each channel's four scores from its most recent window."""
-    return latest(spark, folder)
+    """Each channel's four scores from its most recent window.
+
+    Writes the scores as a new version of the latest table (readers of the
+    previous version are not disturbed) and returns that version.
+    """
+    root = f"{store.run_folder(spark, 'latest')}/latest"
+    return store.write_table_version(latest(spark, folder), root, schemas.SCORES)
 
 
 def scores_after_reset(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens import settings
 from chatlens.operators import directory as D
 from chatlens.operators import roster as R
-from chatlens.sources import store, tables
+from chatlens.sources import schemas, store, tables
 
 
 class Directory:
@@ -42,9 +42,17 @@ def directory(spark: SparkSession, folder: str) -> Directory:
     return Directory(tables.directory_pages(spark, folder))
 
 
+def _table(spark: SparkSession, name: str) -> str:
+    return f"{store.run_folder(spark, 'directory')}/{name}"
+
+
 def directory_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every poll with its validity, valid-poll number, epoch and sweep flag."""
-    return D.public_polls(directory(spark, folder).polls)
+    """Every poll with its validity, valid-poll number, epoch and sweep flag.
+
+    Writes the polls table, invalid polls included, and returns it.
+    """
+    polls = D.public_polls(directory(spark, folder).polls)
+    return store.write_table_version(polls, _table(spark, "polls"), schemas.POLLS_TABLE)
 
 
 def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +61,13 @@ def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed listings of every valid poll, duplicates and order kept."""
-    return D.public_snapshots(directory(spark, folder).snapshots)
+    """Typed listings of every valid poll, duplicates and order kept.
+
+    Writes the snapshots table, clustered by poll and position, and returns it.
+    """
+    snaps = D.public_snapshots(directory(spark, folder).snapshots)
+    return store.write_table_version(snaps, _table(spark, "snapshots"), schemas.SNAPSHOTS,
+                                     sort_by=["poll_id", "position"])
 
 
 def distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +86,12 @@ def top_directory(spark: SparkSession, folder: str, n: int = settings.DIRECTORY_
 
 
 def roster_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Followed channels over time as a versioned dimension."""
-    return directory(spark, folder).versions()
+    """Followed channels over time as a versioned dimension.
+
+    Writes the roster table and returns it.
+    """
+    return store.write_table_version(directory(spark, folder).versions(), _table(spark, "roster"),
+                                     schemas.ROSTER, sort_by=["channel", "valid_from"])
 
 
 def roster_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +112,15 @@ def channels_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roster_after_each_poll(spark: SparkSession, folder: str) -> DataFrame:
-    """The roster right after every valid poll."""
+    """The roster right after every valid poll.
+
+    Writes one roster state per valid poll (rows clustered by poll) and
+    returns the table.
+    """
     d = directory(spark, folder)
-    return R.roster_after_each_poll(d.listings, d.polls)
+    states = R.roster_after_each_poll(d.listings, d.polls)
+    return store.write_table_version(states, _table(spark, "roster_states"), schemas.ROSTER_STATES,
+                                     sort_by=["poll_no", "channel"])
 
 
 def roster_churn(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chatlens import settings
 from chatlens.operators import boards as B
 from chatlens.operators import history as H
 from chatlens.operators import scores as S
-from chatlens.sources import tables
+from chatlens.sources import schemas, store, tables
 
 
 def resolved(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,16 @@ def series_range(spark: SparkSession, folder: str, span: str = "10m") -> DataFra
 
 
 def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each logged dashboard request's series points."""
-    return H.answer_history_requests(tables.history_requests(spark, folder), resolved(spark, folder))
+    """Each logged dashboard request's series points.
+
+    Requests that cannot be answered are written to a side output with the
+    reason.
+    """
+    requests = tables.history_requests(spark, folder)
+    side = f"{store.run_folder(spark, 'requests')}/unanswered"
+    store.write_table_version(H.unanswered_requests(requests, resolved(spark, folder)), side,
+                              schemas.UNANSWERED)
+    return H.answer_history_requests(requests, resolved(spark, folder))
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:

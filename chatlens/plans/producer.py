@@ -10,7 +10,7 @@ from chatlens.operators import enrich as N
 from chatlens.operators import scores as S
 from chatlens.operators import windows as W
 from chatlens.plans.directory import directory
-from chatlens.sources import tables
+from chatlens.sources import store, tables, topic
 
 
 def matched_lines(spark: SparkSession, folder: str,
@@ -42,8 +42,14 @@ def poll_enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched chat lines as seven-member JSON envelopes."""
-    return N.encode_envelopes(enrich_chat_lines(spark, folder))
+    """Enriched chat lines as seven-member JSON envelopes.
+
+    The envelopes are written as keyless text records to a folder (the same
+    call publishes to a Kafka topic) and returned with their input numbers.
+    """
+    envelopes = N.encode_envelopes(enrich_chat_lines(spark, folder))
+    topic.write_envelopes(envelopes, "text", f"{store.run_folder(spark, 'publish')}/envelopes")
+    return envelopes
 
 
 def status_from_raw_lines(spark: SparkSession, folder: str) -> DataFrame:

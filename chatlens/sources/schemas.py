@@ -87,3 +87,18 @@ PAGE_LISTINGS = _s(("poll_id", LongType()), ("poll_ts", TimestampType()),
 
 POLLS = _s(("poll_id", LongType()), ("poll_ts", TimestampType()), ("valid", BooleanType()),
            ("poll_no", IntegerType()), ("epoch", IntegerType()), ("sweep", BooleanType()))
+
+POLLS_TABLE = _s(("poll_id", LongType()), ("poll_ts", TimestampType()), ("pages", IntegerType()),
+                 ("entries", IntegerType()), ("valid", BooleanType()), ("poll_no", IntegerType()),
+                 ("epoch", IntegerType()), ("sweep", BooleanType()))
+
+SNAPSHOTS = _s(("poll_id", LongType()), ("poll_ts", TimestampType()), ("poll_no", IntegerType()),
+               ("position", IntegerType()), ("channel", StringType()), ("viewers", IntegerType()),
+               ("game", StringType()), ("delay", IntegerType()))
+
+ROSTER_STATES = _s(("poll_id", LongType()), ("poll_no", IntegerType()), ("channel", StringType()),
+                   ("viewers", IntegerType()), ("game", StringType()), ("delay", IntegerType()),
+                   ("listed_now", BooleanType()))
+
+UNANSWERED = _s(("request_id", LongType()), ("channel", StringType()), ("date", StringType()),
+                ("metric", StringType()), ("span", StringType()), ("reason", StringType()))

@@ -57,6 +57,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_table_version(df: DataFrame, root: str, schema: StructType,
+                        partition_by: list[str] | None = None,
+                        sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root``; return it read back."""
+    write_version(df.select(*schema.fieldNames()), root, partition_by, sort_by)
+    return read_current(df.sparkSession, root, schema)
+
+
 # ----------------------------------------------------------------- history
 
 def write_history(status: DataFrame, path: str, batch_id: int) -> None:

@@ -107,10 +107,11 @@ DECODING_CASES = [
     (GOOD.replace('"Channel":"alpha",', ""), ("Error", 0, "Error", "", False, "09:00:01")),
     ("{}", ("Error", 0, "Error", "", False, "09:00:00")),
     (GOOD.replace('"alpha"', '"\\u00e9t\\u00e9 "'), ("été ", 1000, "chess", "hello there", True, "09:00:01")),
+    (" \n" + GOOD + "\t", ("alpha", 1000, "chess", "hello there", True, "09:00:01")),
 ]
 REJECT_CASES = [("oops", "invalid_json"), ("[1]", "not_object"), (GOOD[:-5], "invalid_json"),
                 (GOOD + " x", "invalid_json"), ('{"a":1,"a":2}', "duplicate_key"), ("", "invalid_json"),
-                ("{'a': 1}", "invalid_json"), ('"text"', "not_object")]
+                ("{'a': 1}", "invalid_json"), ('"text"', "not_object"), ("1,2", "invalid_json")]
 
 
 def test_decoding(spark):
