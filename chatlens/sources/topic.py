@@ -58,3 +58,20 @@ def read_kafka_envelopes(spark: SparkSession, options: dict[str, str], stream: b
     """
     reader = spark.readStream if stream else spark.read
     return _as_envelopes(reader.format("kafka").options(**options).load())
+
+
+def read_text_envelopes(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """A folder of text records (one envelope per line) as envelope rows.
+
+    ``arrival_ts`` is the modification time of the file holding the record;
+    ``slot`` numbers the file and ``slot_offset`` the record within the read.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = reader.format("text").load(path)
+    return df.select(
+        F.monotonically_increasing_id().alias("seq"),
+        F.abs(F.hash(F.col("_metadata.file_path"))).cast("int").alias("slot"),
+        F.monotonically_increasing_id().alias("slot_offset"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("value"),
+    )

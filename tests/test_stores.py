@@ -83,3 +83,17 @@ def test_published_envelopes_decode_back(spark, sf001):
     want = complete.select("seq", "channel", "viewers", "game", "message")
     got = decoded.join(want.select("seq"), "seq", "left_semi").select("seq", "channel", "viewers", "game", "message")
     assert not diff(got.collect(), want.collect())
+
+
+def test_text_topic_round_trip(spark, sf001):
+    from chatlens.plans import producer
+
+    published = producer.publish_envelopes(spark, sf001)
+    path = f"{store.run_folder(spark, 'test_text_topic')}/envelopes"
+    topic.write_envelopes(published, "text", path)
+    read_back = topic.read_text_envelopes(spark, path)
+    assert not diff(read_back.select("value").collect(), published.select("value").collect())
+    decoded = E.decode_envelopes(read_back)
+    assert decoded.count() == published.count()
+    assert decoded.where("NOT decoded").count() == \
+        producer.enrich_chat_lines(spark, sf001).where("viewers IS NULL OR game IS NULL").count()

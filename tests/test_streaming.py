@@ -88,3 +88,22 @@ def test_analytics_stream_survives_restart(spark, sf001):
     assert not diff(latest.collect(), expected.collect())
     boards = store.read_current(spark, f"{out}/boards", schemas.BOARD)
     assert boards.count() > 0
+
+
+def test_replayed_batch_is_not_duplicated(spark, sf001):
+    base = _split(sf001, "chat_envelopes", 4)
+    out = store.run_folder(spark, "test_replay_stream")
+    _feed(base, 2)
+    stream = tables.read_table_stream(spark, f"{base}/in", "chat_envelopes", max_files_per_trigger=1)
+    S._run(S.start_decoding(stream, out, ONCE))
+    # A crash after the batch's output was written but before it was marked
+    # done: drop the newest commit marker so the restart replays that batch.
+    commits = sorted(int(n) for n in os.listdir(f"{out}/_checkpoint/commits") if n.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        if os.path.exists(f"{out}/_checkpoint/commits/{name}"):
+            os.remove(f"{out}/_checkpoint/commits/{name}")
+    _feed(base, 4)
+    stream = tables.read_table_stream(spark, f"{base}/in", "chat_envelopes", max_files_per_trigger=1)
+    S._run(S.start_decoding(stream, out, ONCE))
+    decoded = spark.read.schema(schemas.DECODED).parquet(f"{out}/decoded").select(*schemas.DECODED.fieldNames())
+    assert not diff(decoded.collect(), consumer.decode_envelopes(spark, sf001).collect())
