@@ -60,9 +60,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def write_table_version(df: DataFrame, root: str, schema: StructType,
                         partition_by: list[str] | None = None,
                         sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``root``; return it read back."""
-    write_version(df.select(*schema.fieldNames()), root, partition_by, sort_by)
-    return read_current(df.sparkSession, root, schema)
+    """Write ``df`` as a new version of the table at ``root``; return that version."""
+    path = write_version(df.select(*schema.fieldNames()), root, partition_by, sort_by)
+    return (df.sparkSession.read.schema(schema).option("basePath", path).parquet(path)
+            .select(*schema.fieldNames()))
 
 
 # ----------------------------------------------------------------- history
