@@ -19,11 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_US = 1_000_000
+from chatlens.functions.arith import MICROS, floor_div
 
-
-def _floor_div(a: Column, b: int) -> Column:
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+_US = MICROS
 
 
 def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column | str],
@@ -57,7 +55,7 @@ def next_in_time(df: DataFrame, keys: Sequence[str], ts_col: str, name: str,
     time of the key's next active period, found by a second lead over one
     row per key and period.
     """
-    period = coarse if coarse is not None else _floor_div(F.unix_micros(F.col(ts_col)), 86_400 * _US)
+    period = coarse if coarse is not None else floor_div(F.unix_micros(F.col(ts_col)), 86_400 * _US)
     tagged = df.withColumn("__period", period)
     inner = tagged.withColumn(
         name, F.lead(ts_col).over(Window.partitionBy(*keys, "__period").orderBy(ts_col)))
@@ -72,7 +70,7 @@ def next_in_time(df: DataFrame, keys: Sequence[str], ts_col: str, name: str,
 
 def time_bucket(ts: Column | str, bucket_s: int) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
-    return _floor_div(F.unix_micros(t), bucket_s * _US)
+    return floor_div(F.unix_micros(t), bucket_s * _US)
 
 
 def interval_join(facts: DataFrame, ts_col: str, intervals: DataFrame, start_col: str,
@@ -89,9 +87,9 @@ def interval_join(facts: DataFrame, ts_col: str, intervals: DataFrame, start_col
     us = bucket_s * _US
     last_bound = intervals.select(
         F.max(F.greatest(F.col(start_col), F.col(end_col)))).scalar()
-    cap = _floor_div(F.unix_micros(last_bound), us)
-    first_b = _floor_div(F.unix_micros(F.col(start_col)), us)
-    last_b = F.coalesce(_floor_div(F.unix_micros(F.col(end_col)) - 1, us), cap)
+    cap = floor_div(F.unix_micros(last_bound), us)
+    first_b = floor_div(F.unix_micros(F.col(start_col)), us)
+    last_b = F.coalesce(floor_div(F.unix_micros(F.col(end_col)) - 1, us), cap)
     exploded = intervals.withColumn(
         "__b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b)))).alias("__i")
     tagged = facts.withColumn("__fb", F.least(time_bucket(ts_col, bucket_s), cap)).alias("__f")

@@ -28,18 +28,10 @@ from pyspark.sql import functions as F
 from chatlens import settings
 from chatlens.operators.ordering import interval_join, next_in_time, number_rows
 from chatlens.operators.scores import window_scores
+from chatlens.functions.arith import MICROS, floor_div, int_range
 from chatlens.functions.timekeys import utc_day_number
 
-_US = 1_000_000
-
-
-def _floor_div(a: Column, b: int) -> Column:
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
-
-
-def _empty_safe_range(first: Column, last: Column, step: int) -> Column:
-    return F.when(last >= first, F.sequence(first, last, F.lit(step).cast("long"))) \
-        .otherwise(F.array().cast("array<long>"))
+_US = MICROS
 
 
 def with_next_reset(rows: DataFrame, resets: DataFrame, ts_col: str,
@@ -84,10 +76,10 @@ def board_timeline(status: DataFrame, resets: DataFrame,
     per_board = rows.select("channel", "t", t_us.alias("t_us"), end_us.alias("end_us"),
                             F.explode(entries).alias("b")) \
         .select("channel", "t", "t_us", "end_us", "b.board", "b.value", "b.skip")
-    first_blk = _floor_div(F.col("t_us"), block_us)
-    last_blk = _floor_div(F.col("end_us") - 1, block_us)
+    first_blk = floor_div(F.col("t_us"), block_us)
+    last_blk = floor_div(F.col("end_us") - 1, block_us)
     in_blocks = per_board.withColumn(
-        "blk", F.explode(_empty_safe_range(first_blk, last_blk, 1)))
+        "blk", F.explode(int_range(first_blk, last_blk, 1)))
     blk_start = F.col("blk") * block_us
     active = F.max((F.col("t_us") >= blk_start).cast("int")).over(
         Window.partitionBy("blk", "board", "channel"))
@@ -100,11 +92,11 @@ def board_timeline(status: DataFrame, resets: DataFrame,
         F.col("active") | ((F.col("srank") <= F.lit(bound)) & (F.col("srank") <= F.col("skip") + F.lit(k))))
     lo = F.greatest(F.col("t_us"), blk_start)
     hi = F.least(F.col("end_us"), blk_start + block_us)
-    first_e = (_floor_div(lo - 1, slide_us) + 1) * slide_us
-    last_e = _floor_div(hi - 1, slide_us) * slide_us
+    first_e = (floor_div(lo - 1, slide_us) + 1) * slide_us
+    last_e = floor_div(hi - 1, slide_us) * slide_us
     at = (candidates
           .select("channel", "board", "value", "skip",
-                  F.explode(_empty_safe_range(first_e, last_e, slide_us)).alias("e_us"))
+                  F.explode(int_range(first_e, last_e, slide_us)).alias("e_us"))
           .withColumn("as_of", F.timestamp_micros("e_us"))
           .join(instants, "as_of", "left_semi"))
     rn = F.row_number().over(Window.partitionBy("as_of", "board")

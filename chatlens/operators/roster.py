@@ -23,11 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens import settings
-
-
-def _empty_safe_range(first: Column, last: Column) -> Column:
-    # sequence(a, b) counts down when b < a; an empty range must stay empty.
-    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+from chatlens.functions.arith import int_range
 
 
 def channel_listings(snapshots: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
@@ -123,7 +119,7 @@ def channels_removed(listings: DataFrame, polls: DataFrame,
                         .otherwise(F.col("epoch_end_no")))
     upper = F.least(within, last_no)
     fan = (listings.join(at_sweep, ["channel", "epoch_end_no"], "left")
-           .select("channel", F.explode(_empty_safe_range(F.col("poll_no") + 1, upper)).alias("poll_no")))
+           .select("channel", F.explode(int_range(F.col("poll_no") + 1, upper).cast("array<int>")).alias("poll_no")))
     return (fan.join(_valid_poll_ids(polls), "poll_no")
             .select("poll_id", "poll_no", "channel", F.col("sweep").alias("evicted")))
 
@@ -133,7 +129,7 @@ def roster_after_each_poll(listings: DataFrame, polls: DataFrame) -> DataFrame:
     last_no = polls.select(F.max("poll_no")).scalar()
     upper = F.least(F.coalesce(F.col("next_no") - 1, last_no), F.col("epoch_end_no") - 1, last_no)
     fan = listings.select("channel", "viewers", "game", "delay", F.col("poll_no").alias("from_no"),
-                          F.explode(_empty_safe_range(F.col("poll_no"), upper)).alias("poll_no"))
+                          F.explode(int_range(F.col("poll_no"), upper).cast("array<int>")).alias("poll_no"))
     return (fan.join(_valid_poll_ids(polls), "poll_no")
             .select("poll_id", "poll_no", "channel", "viewers", "game", "delay",
                     (F.col("poll_no") == F.col("from_no")).alias("listed_now")))

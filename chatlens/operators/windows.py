@@ -31,15 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens import settings
+from chatlens.functions.arith import MICROS, floor_div
 from chatlens.functions.text import word_count
 from chatlens.functions.timekeys import date_key, day_offset
 
-_US = 1_000_000
-
-
-def floor_div(a, b: int):
-    """Exact floor division of a LONG column by a positive integer."""
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("long")
+_US = MICROS
 
 
 def check_window(size_s: int, slide_s: int) -> None:
