@@ -29,15 +29,27 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("\n,0]"))
 
 
-def parse_object(text: Column) -> tuple[Column, Column]:
-    """``(doc, fault)`` of a JSON text that must be one object.
+def parse_wrapped(text: Column) -> Column:
+    """The text parsed as ``[text\n,0]`` into a VARIANT (null if that fails).
+
+    The variant parser stops after the first complete value and ignores what
+    follows; wrapping the text and requiring exactly two elements rejects
+    trailing or stray text and truncated input.
+    """
+    return F.try_parse_json(_wrapped(text))
+
 
-    ``doc`` is the object as a VARIANT, null when ``fault`` is set.
-    ``fault`` is null for a good object, else ``'invalid_json'``,
-    ``'not_object'`` or ``'duplicate_key'`` (a member name twice).
-    The text is parsed once; the slower diagnosis runs only for faulty rows.
+def object_and_fault(wrapped: Column, text: Column) -> tuple[Column, Column, Column]:
+    """``(doc, good, fault)`` from the parsed wrapper and the original text.
+
+    ``doc`` is the object as a VARIANT, ``good`` tells that the text is one
+    well-formed object.  ``fault`` is null for such text, else
+    ``'invalid_json'``, ``'not_object'`` or ``'duplicate_key'`` (a member
+    name twice).  ``good`` is cheap and compiles into generated code; the
+    diagnosis in ``fault`` (strict text reader, key listing) only runs for
+    rejected records, and is left out entirely by plans that only need
+    ``good``.
     """
-    wrapped = F.try_parse_json(_wrapped(text))
     # "[text\n,0]" holds exactly two elements when the text is one value.
     single = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     first = F.try_variant_get(wrapped, "$[0]", "variant")
@@ -48,16 +60,24 @@ def parse_object(text: Column) -> tuple[Column, Column]:
     # Text that parses as one JSON value is an object exactly when its first
     # character after JSON white space is "{": a cheap check on the text.
     is_object = text.rlike(r"^[ \t\n\r]*\{")
+    parsed = wrapped.isNotNull()
+    good = F.coalesce(parsed & single & is_object, F.lit(False))
     fault = (
-        F.when(wrapped.isNotNull() & single & is_object, F.lit(None))
-        .when(wrapped.isNotNull() & single, F.lit("not_object"))
-        .when(wrapped.isNotNull(), F.lit("invalid_json"))
+        F.when(good, F.lit(None))
+        .when(parsed & single, F.lit("not_object"))
+        .when(parsed, F.lit("invalid_json"))
         .when(syntax_ok & F.json_object_keys(text).isNotNull(), F.lit("duplicate_key"))
         .when(syntax_ok, F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
         .cast("string")
     )
-    return first, fault
+    return F.when(good, first), good, fault
+
+
+def parse_object(text: Column) -> tuple[Column, Column]:
+    """``(doc, fault)`` of a JSON text that must be one object (see above)."""
+    doc, _, fault = object_and_fault(parse_wrapped(text), text)
+    return doc, fault
 
 
 def kind(v: Column) -> Column:

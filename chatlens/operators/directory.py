@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens import settings
-from chatlens.functions.jsontext import integral_member, kind, member, parse_object
+from chatlens.functions.jsontext import integral_member, kind, member, object_and_fault, parse_wrapped
 from chatlens.functions.timekeys import utc_day_number
 from chatlens.operators.ordering import number_rows
 
@@ -40,9 +40,15 @@ def page_faults(pages: DataFrame) -> DataFrame:
     holds a JSON integer, else null; game is text, null when JSON null or
     missing.
     """
-    doc, parse_fault = parse_object(F.col("body"))
-    with_doc = pages.withColumn("__doc", doc).withColumn("__pf", parse_fault)
-    raw = F.try_variant_get(F.col("__doc"), "$.streams", _LISTINGS)
+    # One parse per page, inside a one-row inline so later expressions read
+    # the parsed value instead of parsing the body again.
+    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col("body")).alias("__wrapped"))))
+    _, _, parse_fault = object_and_fault(F.col("__wrapped"), F.col("body"))
+    with_doc = (pages.select("*", wrapped)
+                .select(*pages.columns, F.col("__wrapped").alias("__doc"), parse_fault.alias("__pf")))
+    # Listings are read from the parsed wrapper "[body, 0]"; a body that is
+    # not one object has no "$[0].streams".
+    raw = F.when(F.col("__pf").isNull(), F.try_variant_get(F.col("__doc"), "$[0].streams", _LISTINGS))
     typed = F.transform(raw, lambda e, i: F.struct(
         i.alias("idx"),
         F.try_variant_get(e, "$.channel.name", "string").alias("channel"),

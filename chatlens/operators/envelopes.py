@@ -20,60 +20,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens import settings
-from chatlens.functions.jsontext import NUMERIC_KIND, kind, member, parse_object, string_member
+from chatlens.functions.jsontext import NUMERIC_KIND, kind, member, object_and_fault, parse_wrapped
 from chatlens.functions.timekeys import parse_iso_utc
 
+# Envelope members the consumer reads.
+_MEMBERS = ("Channel", "Viewers", "Game", "Message", "Time")
 
-def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``__doc`` (the parsed object, a VARIANT) and ``reason``.
 
-    ``reason`` is null for a decodable object, else ``'invalid_json'``,
-    ``'not_object'`` or ``'duplicate_key'``.
+def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``__doc``, ``__good`` and ``reason``.
+
+    ``__doc`` is the parsed wrapper ``[record, 0]`` (a VARIANT); members are
+    read from it with ``$[0].<name>`` paths, so the record itself is never
+    copied out.
+
+    ``__good`` is true for one well-formed object; ``reason`` is null then,
+    else ``'invalid_json'``, ``'not_object'`` or ``'duplicate_key'``.  The
+    parse runs inside a one-row ``inline``: a filter on the result stays
+    above it instead of being pushed below with the parse copied into it, so
+    each record is parsed once.  Decoding filters on ``__good`` only, so its
+    plan never evaluates the diagnosis in ``reason``.
     """
-    doc, fault = parse_object(F.col(value_col))
-    return df.withColumn("__doc", doc).withColumn("reason", fault)
-
-
-def _viewers_member(doc: Column) -> tuple[Column, Column]:
-    """Viewers: a JSON number truncated toward zero, or a string of an
-    optional sign and decimal digits; within INT.  Booleans cast to 1 by the
-    variant functions, so the type is checked first."""
-    v = member(doc, "$.Viewers")
-    k = kind(v)
-    as_int = F.try_variant_get(v, "$", "int")
-    text = F.try_variant_get(v, "$", "string")
-    value = (F.when(k.rlike(NUMERIC_KIND), as_int)
-             .when((k == F.lit("STRING")) & text.rlike(r"^[+-]?[0-9]+$"), as_int))
-    return F.coalesce(value.isNotNull(), F.lit(False)), value
+    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col(value_col)).alias("__wrapped"))))
+    _, good, fault = object_and_fault(F.col("__wrapped"), F.col(value_col))
+    return (df.select("*", wrapped)
+            .select(*df.columns, F.col("__wrapped").alias("__doc"), good.alias("__good"),
+                    fault.alias("reason")))
 
 
 def decode_fields(df: DataFrame, arrival_col: str = "arrival_ts") -> DataFrame:
     """Typed fields of parsed envelopes (``__doc``), sentinel on any failure.
 
-    Two projections: the members are extracted and type-checked once, then
-    combined, so no member lookup is repeated per output column.
+    Layered projections: each member is looked up once, its JSON type and
+    typed values are taken once, and only then combined, so no lookup is
+    repeated inside conditional branches.
     """
+    keep = list(df.columns)
     doc = F.col("__doc")
-    ch_ok, channel = string_member(doc, "$.Channel")
-    v_ok, viewers = _viewers_member(doc)
-    g_ok, game = string_member(doc, "$.Game")
-    m_ok, message = string_member(doc, "$.Message")
-    t_ok, time_text = string_member(doc, "$.Time")
-    fields = df.select(
-        "*",
-        channel.alias("__channel"), viewers.alias("__viewers"), game.alias("__game"),
-        message.alias("__message"),
-        (ch_ok & v_ok & g_ok & m_ok).alias("decoded"),
-        F.coalesce(F.when(t_ok, parse_iso_utc(time_text)), F.col(arrival_col)).alias("ts"),
+    members = df.select(*keep, *[member(doc, f"$[0].{m}").alias(f"__v_{m}") for m in _MEMBERS])
+    typed = members.select(
+        *keep,
+        *[kind(F.col(f"__v_{m}")).alias(f"__k_{m}") for m in _MEMBERS],
+        *[F.try_variant_get(F.col(f"__v_{m}"), "$", "string").alias(f"__s_{m}") for m in _MEMBERS],
+        F.try_variant_get(F.col("__v_Viewers"), "$", "int").alias("__i_Viewers"),
+    )
+
+    def is_string(m: str):
+        return F.coalesce(F.col(f"__k_{m}") == F.lit("STRING"), F.lit(False))
+
+    # Viewers: a JSON number truncated toward zero, or a string of an
+    # optional sign and decimal digits; within INT.  Booleans cast to 1 by the
+    # variant functions, so the JSON type is checked first.
+    viewers = (F.when(F.col("__k_Viewers").rlike(NUMERIC_KIND), F.col("__i_Viewers"))
+               .when((F.col("__k_Viewers") == F.lit("STRING"))
+                     & F.col("__s_Viewers").rlike(r"^[+-]?[0-9]+$"), F.col("__i_Viewers")))
+    checked = typed.select(
+        *keep,
+        F.col("__s_Channel"), F.col("__s_Game"), F.col("__s_Message"), viewers.alias("__viewers"),
+        (is_string("Channel") & is_string("Game") & is_string("Message") & viewers.isNotNull())
+        .alias("decoded"),
+        F.coalesce(F.when(is_string("Time"), parse_iso_utc(F.col("__s_Time"))), F.col(arrival_col))
+        .alias("ts"),
     )
     ok = F.col("decoded")
-    return fields.select(
-        *[c for c in df.columns],
+    return checked.select(
+        *keep,
         "ts",
-        F.when(ok, F.col("__channel")).otherwise(F.lit(settings.ERROR_CHANNEL)).alias("channel"),
+        F.when(ok, F.col("__s_Channel")).otherwise(F.lit(settings.ERROR_CHANNEL)).alias("channel"),
         F.when(ok, F.col("__viewers")).otherwise(F.lit(settings.ERROR_VIEWERS)).cast("int").alias("viewers"),
-        F.when(ok, F.col("__game")).otherwise(F.lit(settings.ERROR_GAME)).alias("game"),
-        F.when(ok, F.col("__message")).otherwise(F.lit(settings.ERROR_MESSAGE)).alias("message"),
+        F.when(ok, F.col("__s_Game")).otherwise(F.lit(settings.ERROR_GAME)).alias("game"),
+        F.when(ok, F.col("__s_Message")).otherwise(F.lit(settings.ERROR_MESSAGE)).alias("message"),
         "decoded",
     )
 
@@ -86,7 +102,7 @@ def decode_envelopes(envelopes: DataFrame, on_error: str = "sentinel") -> DataFr
     missing or mistyped instead of counting them under ``'Error'`` (and then
     has no ``decoded`` column).
     """
-    parsed = parse_envelope_text(envelopes).where(F.col("reason").isNull())
+    parsed = parse_envelope_text(envelopes).where(F.col("__good")).drop("reason", "__good")
     out = decode_fields(parsed).select("seq", "ts", "channel", "viewers", "game", "message", "decoded")
     if on_error == "drop":
         return out.where("decoded").drop("decoded")
@@ -98,7 +114,7 @@ def decode_envelopes(envelopes: DataFrame, on_error: str = "sentinel") -> DataFr
 def rejected_envelopes(envelopes: DataFrame) -> DataFrame:
     """Quarantine: envelopes that are not one JSON object, raw text kept."""
     return (parse_envelope_text(envelopes)
-            .where(F.col("reason").isNotNull())
+            .where(~F.col("__good"))
             .select("seq", "slot", "slot_offset", "arrival_ts", "value", "reason"))
 
 
@@ -110,7 +126,7 @@ def split_envelopes(envelopes: DataFrame) -> DataFrame:
     record is parsed a single time.
     """
     parsed = parse_envelope_text(envelopes)
-    return decode_fields(parsed).drop("__doc")
+    return decode_fields(parsed).drop("__doc", "__good")
 
 
 def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
@@ -129,7 +145,7 @@ def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
 
 def late_envelopes(envelopes: DataFrame, delay_s: int = settings.WATERMARK_DELAY_S) -> DataFrame:
     """Decoded records whose own time lags their arrival by more than ``delay_s``."""
-    parsed = parse_envelope_text(envelopes).where(F.col("reason").isNull())
+    parsed = parse_envelope_text(envelopes).where(F.col("__good")).drop("reason", "__good")
     dec = decode_fields(parsed)
     lag_ms = F.expr("(unix_micros(arrival_ts) - unix_micros(ts)) div 1000")
     return (dec.where(F.col("ts") < F.col("arrival_ts") - F.expr(f"INTERVAL {int(delay_s)} SECONDS"))
