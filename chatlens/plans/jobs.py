@@ -67,19 +67,32 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
                        slide_s: int = settings.WINDOW_SLIDE_S) -> str:
     """The consumer job over a batch of envelopes; returns the latest-table root.
 
-    Writes under ``root``: ``quarantine`` (records that are not one JSON
-    object), ``history`` (status rows, batch ``batch_id``) and ``latest``
-    (versioned scores table).  Status is computed once, written to history,
-    and the scores are derived from the written history, so the decoding and
-    window aggregation never run twice.  A rerun with the same ``batch_id``
-    replaces its own quarantine and history partitions and writes an equal
-    new version of the latest table.
+    Writes under ``root``:
+
+    * ``records`` - every envelope of the batch parsed once, partitioned by
+      ``batch_id`` and ``kind``: ``decoded`` rows with their typed fields,
+      ``quarantine`` rows (not one JSON object) with their raw text and reason;
+    * ``history`` - status rows of the batch (partition ``batch_id``);
+    * ``latest`` - the versioned scores table.
+
+    Status is computed once from the decoded records (Parquet columns, not
+    JSON), written to history, and the scores are derived from the written
+    history.  A rerun with the same ``batch_id`` replaces its own partitions
+    and writes an equal new version of the latest table.
     """
     spark = envelopes.sparkSession
-    (E.rejected_envelopes(envelopes).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{root}/quarantine"))
-    status = W.channel_status(E.decode_envelopes(envelopes), size_s, slide_s)
+    kind = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine"))
+    records = (E.split_envelopes(envelopes)
+               .select("seq", "slot", "slot_offset", "arrival_ts",
+                       F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                       "reason", "ts", "channel", "viewers", "game", "message", "decoded",
+                       kind.alias("kind"), F.lit(int(batch_id)).cast("long").alias("batch_id")))
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "kind").parquet(f"{root}/records"))
+    decoded = (read_records(spark, root, "decoded")
+               .where(F.col("batch_id") == int(batch_id))
+               .select("seq", "ts", "channel", "viewers", "game", "message"))
+    status = W.channel_status(decoded, size_s, slide_s)
     history = store_history(status, f"{root}/history", batch_id)
     previous = store.read_current(spark, f"{root}/latest", schemas.SCORES)
     latest = S.latest_scores(history, size_s)
@@ -87,6 +100,17 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
     return f"{root}/latest"
 
 
+def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Records of the consumer job at ``root`` of one kind (all batches)."""
+    return (spark.read.schema(schemas.CONSUMER_RECORDS).option("basePath", f"{root}/records")
+            .parquet(f"{root}/records/batch_id=*/kind={kind}"))
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of the consumer job at ``root``: envelopes that were not one JSON object."""
+    return read_records(spark, root, "quarantine").select(*schemas.REJECTED_ENVELOPES.fieldNames())
+
+
 # ------------------------------------------------------------- named queries
 
 def write_history(spark: SparkSession, folder: str) -> DataFrame:

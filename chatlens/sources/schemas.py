@@ -102,3 +102,10 @@ ROSTER_STATES = _s(("poll_id", LongType()), ("poll_no", IntegerType()), ("channe
 
 UNANSWERED = _s(("request_id", LongType()), ("channel", StringType()), ("date", StringType()),
                 ("metric", StringType()), ("span", StringType()), ("reason", StringType()))
+
+# Envelopes after one parse, as the consumer job stores them.
+CONSUMER_RECORDS = _s(("seq", LongType()), ("slot", IntegerType()), ("slot_offset", LongType()),
+                      ("arrival_ts", TimestampType()), ("value", StringType()), ("reason", StringType()),
+                      ("ts", TimestampType()), ("channel", StringType()), ("viewers", IntegerType()),
+                      ("game", StringType()), ("message", StringType()), ("decoded", BooleanType()),
+                      ("batch_id", LongType()), ("kind", StringType()))

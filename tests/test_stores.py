@@ -41,9 +41,10 @@ def test_consumer_run_twice_leaves_tables_unchanged(spark, sf001):
     second = store.read_current(spark, latest_root, schemas.SCORES).collect()
     assert not diff(first, consumer.latest_scores(spark, sf001).collect())
     assert not diff(second, first)
-    quarantine = spark.read.parquet(f"{root}/quarantine").drop("batch_id")
-    assert not diff(quarantine.select(*schemas.REJECTED_ENVELOPES.fieldNames()).collect(),
-                    consumer.rejected_envelopes(spark, sf001).collect())
+    quarantine = jobs.read_quarantine(spark, root)
+    assert not diff(quarantine.collect(), consumer.rejected_envelopes(spark, sf001).collect())
+    decoded = jobs.read_records(spark, root, "decoded").select(*schemas.DECODED.fieldNames())
+    assert not diff(decoded.collect(), consumer.decode_envelopes(spark, sf001).collect())
 
 
 def test_versioned_table_keeps_readers_on_committed_version(spark):
