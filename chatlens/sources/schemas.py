@@ -109,3 +109,7 @@ CONSUMER_RECORDS = _s(("seq", LongType()), ("slot", IntegerType()), ("slot_offse
                       ("ts", TimestampType()), ("channel", StringType()), ("viewers", IntegerType()),
                       ("game", StringType()), ("message", StringType()), ("decoded", BooleanType()),
                       ("batch_id", LongType()), ("kind", StringType()))
+
+# Parsed directory pages as the roster stream stores them.
+STORED_PAGE_LISTINGS = StructType(PAGE_LISTINGS.fields + [StructField("poll_day", StringType(), True),
+                                                          StructField("batch_id", LongType(), True)])

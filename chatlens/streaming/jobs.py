@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens import settings
 from chatlens.functions.text import word_count
+from chatlens.operators import roster as R
 from chatlens.functions.timekeys import date_key, day_offset
 from chatlens.operators import boards as B
 from chatlens.operators import directory as D
@@ -157,25 +158,64 @@ def start_roster(pages: DataFrame, out: str, trigger: dict,
                  sweep_every: int = settings.SWEEP_EVERY) -> StreamingQuery:
     """Keep the versioned roster up to date from a stream of directory pages.
 
-    Each batch's pages are parsed once and stored as compact typed listings
-    (partition ``batch_id``; a poll's pages may arrive in different batches).
-    After each batch the roster and polls are rebuilt from the stored
-    listings, never from the raw page text, and written as new versions, so
-    a restart resumes from the stored listings and the checkpoint.
+    Each batch's pages are parsed once and stored as compact typed listings,
+    partitioned by poll day and batch (a poll's pages may arrive in
+    different batches, and a replayed batch rewrites its own partitions).
+    After each batch:
+
+    * polls are renumbered from the small per-page columns of all stored
+      pages (no listings are read for this);
+    * the first poll the batch touches, in poll order, fixes a cutoff: the
+      start of the epoch before it.  Versions started before the cutoff
+      cannot change, because they end by then;
+    * only listings from the cutoff on are read (pruned by poll day) and
+      their versions rebuilt; the new roster version is the kept old
+      versions plus the rebuilt ones.
+
+    In the usual case, pages arriving in time order, each batch therefore
+    reads about two epochs of listings, however long the history.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _overwrite_batch(D.page_faults(batch), f"{out}/listings", batch_id)
-        stored = (spark.read.schema(schemas.PAGE_LISTINGS).parquet(f"{out}/listings")
-                  .select(*schemas.PAGE_LISTINGS.fieldNames()))
-        d = Directory(stored, sweep_every, parsed=True)
-        store.write_version(d.versions(), f"{out}/roster")
-        store.write_version(d.polls.select("poll_id", "poll_ts", "valid", "poll_no", "epoch", "sweep"),
-                            f"{out}/polls")
+        facts = D.page_faults(batch).withColumn("poll_day", date_key("poll_ts"))
+        (facts.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("poll_day", "batch_id").parquet(f"{out}/listings"))
+        stored = (spark.read.schema(schemas.STORED_PAGE_LISTINGS).parquet(f"{out}/listings")
+                  .select(*schemas.STORED_PAGE_LISTINGS.fieldNames()))
+        polls = D.directory_polls(stored.drop("listings"), sweep_every)
+        polls = store.cut_lineage(polls)
+        cutoff_no = _roster_cutoff(polls, batch.select("poll_id").distinct(), sweep_every)
+        previous = store.read_current(spark, f"{out}/roster", schemas.ROSTER)
+        first_day = (polls.where(F.col("poll_no") >= cutoff_no)
+                     .select(F.min(date_key("poll_ts"))).scalar())
+        recent = stored.where(first_day.isNull() | (F.col("poll_day") >= first_day))
+        snaps = D.directory_snapshots(recent, polls.where(F.col("poll_no") >= cutoff_no))
+        rebuilt = R.roster_versions(R.channel_listings(snaps, sweep_every), polls)
+        kept = (previous.join(polls.select("poll_id", "poll_no"), "poll_id")
+                .where(F.col("poll_no") < cutoff_no).drop("poll_no"))
+        store.write_version(kept.unionByName(rebuilt), f"{out}/roster")
+        store.write_version(polls.select(*schemas.POLLS.fieldNames()), f"{out}/polls")
 
     return _start(pages, sink, f"{out}/_checkpoint", trigger)
 
 
+def _roster_cutoff(polls: DataFrame, touched: DataFrame, sweep_every: int) -> int:
+    """First valid-poll number whose versions a batch touching ``touched`` may change.
+
+    The first touched poll in ``(poll_ts, poll_id)`` order sits after ``k``
+    valid polls; versions of the epoch holding poll ``k`` may still be cut
+    short by it, earlier ones not.  Returns the first poll number of that
+    epoch (0 rebuilds everything).
+    """
+    hit = polls.join(touched, "poll_id", "left_semi")
+    first_ts = hit.select(F.min("poll_ts")).scalar()
+    first_id = hit.where(F.col("poll_ts") == first_ts).select(F.min("poll_id")).scalar()
+    earlier = (F.col("poll_ts") < first_ts) | ((F.col("poll_ts") == first_ts) & (F.col("poll_id") < first_id))
+    k = polls.where(F.col("valid") & earlier).count()
+    return (k // sweep_every) * sweep_every
+
+
 # ------------------------------------------------------------------ producer
 
 def build_roster(pages: DataFrame, out: str) -> None:

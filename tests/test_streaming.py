@@ -107,3 +107,15 @@ def test_replayed_batch_is_not_duplicated(spark, sf001):
     S._run(S.start_decoding(stream, out, ONCE))
     decoded = spark.read.schema(schemas.DECODED).parquet(f"{out}/decoded").select(*schemas.DECODED.fieldNames())
     assert not diff(decoded.collect(), consumer.decode_envelopes(spark, sf001).collect())
+
+
+def test_roster_stream_with_pages_out_of_order(spark, sf001):
+    base = _split(sf001, "directory_pages", 4)
+    out = store.run_folder(spark, "test_roster_stream_late")
+    os.makedirs(f"{base}/in", exist_ok=True)
+    for i in (3, 1, 2, 0):   # later polls first: each run must renumber and rebuild
+        os.link(f"{base}/part-{i:03d}.parquet", f"{base}/in/part-{i:03d}.parquet")
+        stream = tables.read_table_stream(spark, f"{base}/in", "directory_pages", max_files_per_trigger=1)
+        S._run(S.start_roster(stream, out, ONCE))
+    got = store.read_current(spark, f"{out}/roster", schemas.ROSTER).collect()
+    assert not diff(got, directory.roster_versions(spark, sf001).collect())
