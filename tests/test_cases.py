@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatlens.functions import date_key, day_offset, engagement_score, spam_score, word_count
 from chatlens.operators import boards as B
