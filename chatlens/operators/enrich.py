@@ -7,7 +7,7 @@ line's arrival; lines of unfollowed channels are dropped (and reported).
 
 The as-of lookup is an interval join bucketed on time (see
 :mod:`chatlens.operators.ordering`): a channel carrying a large share of the
-chat is spread over one join key per minute instead of one task.
+chat is spread over one join key per 20 seconds instead of one task.
 """
 
 from __future__ import annotations

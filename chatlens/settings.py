@@ -34,8 +34,10 @@ ERROR_GAME = "Error"
 ERROR_MESSAGE = ""
 
 # Width of the time buckets used to split the as-of join of chat lines with
-# roster versions, so a busy channel spreads over many join keys.
-ENRICH_BUCKET_S = 60
+# roster versions, so a busy channel spreads over many join keys.  One poll
+# interval: a roster version covers at most an epoch of buckets (19), and a
+# channel with a third of the chat is cut into three keys per minute.
+ENRICH_BUCKET_S = 20
 
 # History ranges of the dashboard graph.
 SPANS_MS = {"10m": 600_000, "1h": 3_600_000}
