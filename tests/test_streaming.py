@@ -119,3 +119,20 @@ def test_roster_stream_with_pages_out_of_order(spark, sf001):
         S._run(S.start_roster(stream, out, ONCE))
     got = store.read_current(spark, f"{out}/roster", schemas.ROSTER).collect()
     assert not diff(got, directory.roster_versions(spark, sf001).collect())
+
+
+def test_publishing_stream_survives_restart(spark, sf001):
+    from chatlens.plans import producer
+
+    base = _split(sf001, "chat_lines", 4)
+    out = store.run_folder(spark, "test_publish_stream")
+    S.build_roster(tables.directory_pages(spark, sf001), out)
+    for upto in (2, 4):
+        _feed(base, upto)
+        stream = tables.read_table_stream(spark, f"{base}/in", "chat_lines", max_files_per_trigger=1)
+        S._run(S.start_publishing(stream, out, out, ONCE))
+    published = spark.read.parquet(f"{out}/envelopes").select("seq", "value")
+    assert not diff(published.collect(), producer.publish_envelopes(spark, sf001).collect())
+    dropped = spark.read.parquet(f"{out}/dropped").drop("batch_id")
+    assert not diff(dropped.select("seq", "ts", "target", "channel", "reason").collect(),
+                    producer.dropped_chat_lines(spark, sf001).collect())
