@@ -74,12 +74,6 @@ def object_and_fault(wrapped: Column, text: Column) -> tuple[Column, Column, Col
     return F.when(good, first), good, fault
 
 
-def parse_object(text: Column) -> tuple[Column, Column]:
-    """``(doc, fault)`` of a JSON text that must be one object (see above)."""
-    doc, _, fault = object_and_fault(parse_wrapped(text), text)
-    return doc, fault
-
-
 def kind(v: Column) -> Column:
     """Variant type name: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, OBJECT<...>."""
     return F.schema_of_variant(v)
@@ -90,12 +84,6 @@ def member(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "variant")
 
 
-def string_member(doc: Column, path: str) -> tuple[Column, Column]:
-    """``(is a JSON string, its text)``."""
-    v = member(doc, path)
-    return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False)), F.try_variant_get(v, "$", "string")
-
-
 def integral_member(doc: Column, path: str) -> Column:
     """The member as INT when it is a JSON integer within INT, else null."""
     v = member(doc, path)
