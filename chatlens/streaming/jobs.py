@@ -135,19 +135,21 @@ def start_analytics(envelopes: DataFrame, out: str, trigger: dict,
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         status = batch.persist()
+        latest = None
         try:
             store.write_history(status, f"{out}/history", batch_id)
             previous = store.read_current(spark, f"{out}/latest", schemas.SCORES)
-            latest = S.newest_scores(previous.unionByName(S.latest_scores(status, size_s)))
+            latest = S.newest_scores(previous.unionByName(S.latest_scores(status, size_s))).persist()
             store.write_version(latest, f"{out}/latest")
+            if resets is not None:
+                as_of = latest.select(F.max("window_end")).scalar()
+                cut = S.last_reset_before(resets, as_of)
+                shown = latest.where(cut.isNull() | (F.col("window_end") > cut))
+                store.write_version(B.leaderboards(shown), f"{out}/boards")
         finally:
             status.unpersist()
-        if resets is not None:
-            current = store.read_current(spark, f"{out}/latest", schemas.SCORES)
-            as_of = current.select(F.max("window_end")).scalar()
-            cut = S.last_reset_before(resets, as_of)
-            shown = current.where(cut.isNull() | (F.col("window_end") > cut))
-            store.write_version(B.leaderboards(shown), f"{out}/boards")
+            if latest is not None:
+                latest.unpersist()
 
     return _start(status_stream(envelopes, **options), sink, f"{out}/_checkpoint", trigger)
 
