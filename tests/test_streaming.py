@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from chatlens.plans import consumer, directory
 from chatlens.sources import schemas, store, tables
@@ -31,7 +32,9 @@ def _feed(base, upto):
             os.link(src, dst)
 
 
-def test_decoding_stream_survives_restart(spark, sf001):
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_decoding_stream_survives_restart(spark, folder_fixture, request):
+    sf001 = request.getfixturevalue(folder_fixture)
     base = _split(sf001, "chat_envelopes", 4)
     out = store.run_folder(spark, "test_decode_stream")
     for upto in (2, 4):   # stop after half the files, then restart on the same checkpoint
