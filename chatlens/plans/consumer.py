@@ -35,7 +35,14 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ decoding
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed chat records of the envelope topic; mistyped ones as the sentinel."""
+    """Typed chat records of the envelope topic; mistyped ones as the sentinel.
+
+    Records that are not one JSON object are written, with their raw text
+    and the reason, to a quarantine table.
+    """
+    quarantine = f"{store.run_folder(spark, 'decode')}/quarantine"
+    store.write_table_version(E.rejected_envelopes(tables.chat_envelopes(spark, folder)), quarantine,
+                              schemas.REJECTED_ENVELOPES)
     return decoded(spark, folder)
 
 
