@@ -125,6 +125,11 @@ def _answerable(req: DataFrame) -> DataFrame:
                      & F.col("metric").isin(*METRICS) & F.col("span").isin(*SPANS))
 
 
+def requested_days(requests: DataFrame) -> DataFrame:
+    """Distinct ``(channel, date)`` of the answerable requests."""
+    return _answerable(_normalized_requests(requests)).select("channel", "date").distinct()
+
+
 def answer_history_requests(requests: DataFrame, history: DataFrame,
                             size_s: int = settings.WINDOW_SIZE_S) -> DataFrame:
     """Each request's series points: ``request_id, ts, value``.
@@ -138,8 +143,7 @@ def answer_history_requests(requests: DataFrame, history: DataFrame,
     # Only requested channel-days are read on: the semi-join lets a
     # date-partitioned history prune dates, and the newest-point window then
     # runs over those days alone.
-    asked = req.select("channel", "date").distinct()
-    pts = with_newest_point(history.join(asked, ["channel", "date"], "left_semi"))
+    pts = with_newest_point(history.join(requested_days(requests), ["channel", "date"], "left_semi"))
     cols = metric_columns(size_s)
     metric_value = F.when(F.col("metric") == "viewers", cols["viewers"])
     for m in METRICS[1:]:

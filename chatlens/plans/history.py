@@ -70,7 +70,11 @@ def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
     side = f"{store.run_folder(spark, 'requests')}/unanswered"
     store.write_table_version(H.unanswered_requests(requests, resolved(spark, folder)), side,
                               schemas.UNANSWERED)
-    return H.answer_history_requests(requests, resolved(spark, folder))
+    # Repeats are resolved per (channel, date, time), so the archive can be
+    # cut to the requested channel-days first: only those are deduplicated.
+    asked = tables.status_archive(spark, folder).join(H.requested_days(requests), ["channel", "date"],
+                                                      "left_semi")
+    return H.answer_history_requests(requests, H.resolve_history(asked))
 
 
 def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
