@@ -41,8 +41,7 @@ def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     and the reason, to a quarantine table.
     """
     quarantine = f"{store.run_folder(spark, 'decode')}/quarantine"
-    store.write_table_version(E.rejected_envelopes(tables.chat_envelopes(spark, folder)), quarantine,
-                              schemas.REJECTED_ENVELOPES)
+    store.write_side_output(E.rejected_envelopes(tables.chat_envelopes(spark, folder)), quarantine)
     return decoded(spark, folder)
 
 

@@ -9,7 +9,7 @@ from chatlens import settings
 from chatlens.operators import boards as B
 from chatlens.operators import history as H
 from chatlens.operators import scores as S
-from chatlens.sources import schemas, store, tables
+from chatlens.sources import store, tables
 
 
 def resolved(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,7 @@ def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
     """
     requests = tables.history_requests(spark, folder)
     side = f"{store.run_folder(spark, 'requests')}/unanswered"
-    store.write_table_version(H.unanswered_requests(requests, resolved(spark, folder)), side,
-                              schemas.UNANSWERED)
+    store.write_side_output(H.unanswered_requests(requests, resolved(spark, folder)), side)
     # Repeats are resolved per (channel, date, time), so the archive can be
     # cut to the requested channel-days first: only those are deduplicated.
     asked = tables.status_archive(spark, folder).join(H.requested_days(requests), ["channel", "date"],

@@ -57,6 +57,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_side_output(df: DataFrame, path: str) -> None:
+    """Write a side output (quarantine, unanswerable requests) to ``path``.
+
+    The path is a fresh folder of one run, so a plain write suffices; a
+    retried task or job rewrites the same folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_table_version(df: DataFrame, root: str, schema: StructType,
                         partition_by: list[str] | None = None,
                         sort_by: list[str] | None = None) -> DataFrame:
