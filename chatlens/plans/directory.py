@@ -52,7 +52,7 @@ def directory_polls(spark: SparkSession, folder: str) -> DataFrame:
     Writes the polls table, invalid polls included, and returns it.
     """
     polls = D.public_polls(directory(spark, folder).polls)
-    return store.write_table_version(polls, _table(spark, "polls"), schemas.POLLS_TABLE)
+    return store.write_run_table(polls, _table(spark, "polls"), schemas.POLLS_TABLE)
 
 
 def rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +66,8 @@ def directory_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     Writes the snapshots table, clustered by poll and position, and returns it.
     """
     snaps = D.public_snapshots(directory(spark, folder).snapshots)
-    return store.write_table_version(snaps, _table(spark, "snapshots"), schemas.SNAPSHOTS,
-                                     sort_by=["poll_id", "position"])
+    return store.write_run_table(snaps, _table(spark, "snapshots"), schemas.SNAPSHOTS,
+                                 sort_by=["poll_id", "position"])
 
 
 def distinct_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +90,8 @@ def roster_versions(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes the roster table and returns it.
     """
-    return store.write_table_version(directory(spark, folder).versions(), _table(spark, "roster"),
-                                     schemas.ROSTER, sort_by=["channel", "valid_from"])
+    return store.write_run_table(directory(spark, folder).versions(), _table(spark, "roster"),
+                                 schemas.ROSTER, sort_by=["channel", "valid_from"])
 
 
 def roster_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +119,8 @@ def roster_after_each_poll(spark: SparkSession, folder: str) -> DataFrame:
     """
     d = directory(spark, folder)
     states = R.roster_after_each_poll(d.listings, d.polls)
-    return store.write_table_version(states, _table(spark, "roster_states"), schemas.ROSTER_STATES,
-                                     sort_by=["poll_no", "channel"])
+    return store.write_run_table(states, _table(spark, "roster_states"), schemas.ROSTER_STATES,
+                                 sort_by=["poll_no", "channel"])
 
 
 def roster_churn(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,20 @@ def write_side_output(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_run_table(df: DataFrame, path: str, schema: StructType,
+                    sort_by: list[str] | None = None) -> DataFrame:
+    """Write a table into a run's own fresh folder and return it read back.
+
+    For tables that no other reader follows while they are written, so no
+    versioning is needed; a retried job rewrites the same folder.
+    """
+    out = df.select(*schema.fieldNames())
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    out.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def write_table_version(df: DataFrame, root: str, schema: StructType,
                         partition_by: list[str] | None = None,
                         sort_by: list[str] | None = None) -> DataFrame:
