@@ -1,0 +1 @@
+"""Named queries of (spark, folder) and whole batch jobs."""

@@ -1,0 +1 @@
+"""Reference SQL (DuckDB) for checking the queries; see chatlens.plans.oracle."""
