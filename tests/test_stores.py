@@ -98,3 +98,17 @@ def test_text_topic_round_trip(spark, sf001):
     assert decoded.count() == published.count()
     assert decoded.where("NOT decoded").count() == \
         producer.enrich_chat_lines(spark, sf001).where("viewers IS NULL OR game IS NULL").count()
+
+
+def test_every_request_is_answered_or_reported(spark, sf001, odd):
+    from chatlens.operators import history as Hops
+
+    for folder in (sf001, odd):
+        requests = tables.history_requests(spark, folder)
+        hist = history.read_history(spark, folder)
+        answered = {r.request_id for r in Hops.answer_history_requests(requests, hist).select("request_id").distinct().collect()}
+        reported = {r.request_id: r.reason for r in Hops.unanswered_requests(requests, hist).collect()}
+        everyone = {r.request_id for r in requests.select("request_id").collect()}
+        assert answered | set(reported) == everyone
+        assert not answered & set(reported)
+        assert set(reported.values()) <= {"no_channel", "unknown_metric", "unknown_span", "no_history"}
