@@ -112,3 +112,21 @@ def test_every_request_is_answered_or_reported(spark, sf001, odd):
         assert answered | set(reported) == everyone
         assert not answered & set(reported)
         assert set(reported.values()) <= {"no_channel", "unknown_metric", "unknown_span", "no_history"}
+
+
+def test_every_envelope_is_decoded_or_quarantined_once(spark, sf001, odd):
+    for folder in (sf001, odd):
+        envelopes = tables.chat_envelopes(spark, folder)
+        decoded = [r.seq for r in E.decode_envelopes(envelopes).select("seq").collect()]
+        rejected = [r.seq for r in E.rejected_envelopes(envelopes).select("seq").collect()]
+        everyone = [r.seq for r in envelopes.select("seq").collect()]
+        assert sorted(decoded + rejected) == sorted(everyone)
+
+
+def test_every_chat_line_is_enriched_or_dropped_once(spark, sf001, odd):
+    from chatlens.plans import producer
+
+    for folder in (sf001, odd):
+        lines = tables.chat_lines(spark, folder).count()
+        assert producer.enrich_chat_lines(spark, folder).count() + \
+            producer.dropped_chat_lines(spark, folder).count() == lines
