@@ -11,13 +11,13 @@ from chatlens.sources.store import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every linked node.
 
-    ``links`` has two columns ``a`` and ``b`` of node ids.  Alternates two
+    ``links`` has two columns of node ids.  Alternates two
     steps that keep the components and shorten the paths: every node ties its
     larger neighbours, then its smaller ones, to the smallest node it knows.
     It ends when all nodes hang on their component's smallest node; the number
     of rounds grows with the logarithm of the component size.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = cut_lineage(edges), None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -11,8 +11,9 @@ every document, so they are found where documents are close:
    within the allowed distance are linked to the pivot, and so to each other.
 3. **Rings.**  Only a document outside the pivot's ball can have links that
    are still unknown.  It is copied to the rings around the pivot that the
-   triangle inequality leaves open, and each ring is joined by itself, on the
-   few shingles in which its documents differ from the pivot.
+   triangle inequality leaves open, and compared there by bit sketches that
+   never overstate a difference.  What they cannot rule out is measured again
+   as regions of their own.
 
 No link between different texts is missed, and pairs inside a ball are never
 formed.  Regions and rings are cut into blocks, whose size is bounded.
@@ -31,9 +32,13 @@ from pyspark.sql import functions as F
 from chatlens.llm import corpus
 from chatlens.llm.components import connected_components
 from chatlens.llm.shingles import mix, shingle_set
+from chatlens.sources.store import cut_lineage
 
 # Documents of one region or ring that are handled together.
 BLOCK = 4_000
+# Documents whose ids (about 16 bytes each) are broadcast to pick out their
+# texts; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 
 
 def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
@@ -113,6 +118,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, 500).columns), strict=True)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """Parities of the set's hashes over at least four bits per element.
+
+    Two sketches differ in no more bits than the sets differ in elements.
+    """
+    bits = max(64, 1 << (4 * len(hashes)).bit_length())
+    parity = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(parity.astype(np.uint8)).tobytes()
+
+
 def _compare(words: int, percent: int):
     """A task that measures the documents of region blocks against the pivot.
 
@@ -127,10 +142,11 @@ def _compare(words: int, percent: int):
                 hashes = shingle_set(text, words)
                 if center is None:
                     center = hashes
-                apart = np.setxor1d(hashes, center, assume_unique=True)
-                union = (len(hashes) + len(center) + len(apart)) // 2
-                ring = len(apart) * 100 // ((100 - percent) * union) if union else 0
-                out.append((pivot, doc_id, len(hashes), 100 * len(apart) <= (100 - percent) * union, ring, apart.tobytes()))
+                common = len(np.intersect1d(hashes, center, assume_unique=True))
+                union = len(hashes) + len(center) - common
+                near = 100 * common >= percent * union
+                ring = 100 * (union - common) // ((100 - percent) * union) if union else 0
+                out.append((pivot, doc_id, len(hashes), near, ring, sketch(hashes)))
                 if len(out) == 2_000:
                     yield _batch(out, _MEASURED)
                     out = []
@@ -140,72 +156,57 @@ def _compare(words: int, percent: int):
 
 
 _MEASURED = pa.schema([("pivot", pa.int64()), ("doc_id", pa.int64()), ("size", pa.int64()), ("near", pa.bool_()),
-                       ("ring", pa.int64()), ("apart", pa.binary())])
-_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+                       ("ring", pa.int64()), ("sketch", pa.binary())])
+_PAIRS = pa.schema([("doc_id", pa.int64()), ("pivot", pa.int64())])
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-class _Forest:
-    """Keeps which documents are connected, so that only useful links go on."""
-
-    def __init__(self):
-        self.up: dict[int, int] = {}
-
-    def root(self, node: int) -> int:
-        while (above := self.up.get(node, node)) != node:
-            self.up[node] = node = self.up.get(above, above)
-        return node
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        self.up[a] = b
-        return a != b
+def _fold(sketches: np.ndarray) -> np.ndarray:
+    """Sketches of half the length, as if made with half the bits."""
+    half = sketches.shape[-1] // 2
+    return sketches[..., :half] ^ sketches[..., half:]
 
 
 def _join_rings(percent: int):
-    """A task that joins outside documents with the documents of ring blocks.
+    """A task that compares outside documents with the documents of ring blocks.
 
-    Rows are ``pivot, ring, block, guest, doc_id, size, near, apart``: first
-    the block's own documents, then the outside ones copied to it.  The
-    shingles in which two documents differ are those in which exactly one of
-    them differs from the pivot, so only these are compared.
+    Rows are ``pivot, ring, block, guest, doc_id, size, component, sketch``:
+    first the block's own documents, then the outside ones copied to it.
+    Gives the pairs of different components that may be similar enough.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
-        for (pivot, _, _), rows in groupby(_rows(batches), key=lambda row: row[:3]):
-            forest, own, index = _Forest(), [], None
-            for _, _, _, guest, doc_id, size, near, apart in rows:
-                differs = np.frombuffer(apart, np.uint64)
+        for _, rows in groupby(_rows(batches), key=lambda row: row[:3]):
+            own: dict[int, list[tuple]] = {}
+            tables: dict[int, tuple] = {}
+            for _, _, _, guest, doc_id, size, component, bits in rows:
                 if not guest:
-                    own.append((doc_id, size, near, differs))
-                    if near:
-                        forest.join(doc_id, pivot)
+                    own.setdefault(len(bits), []).append((doc_id, size, component, bits))
                     continue
-                if index is None:
-                    if not own:
-                        break
-                    lengths = np.array([len(o[3]) for o in own])
-                    sizes = np.array([o[1] for o in own])
-                    everything = np.concatenate([o[3] for o in own])
-                    order = np.argsort(everything, kind="stable")
-                    index, owner = everything[order], np.repeat(np.arange(len(own)), lengths)[order]
-                low, high = np.searchsorted(index, differs, "left"), np.searchsorted(index, differs, "right")
-                count = high - low
-                hits = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum()) if len(count) else low
-                common = np.bincount(owner[hits], minlength=len(own)) if len(hits) else np.zeros(len(own), np.int64)
-                distance = lengths + len(differs) - 2 * common
-                union = (sizes + size + distance) // 2
-                for i in np.flatnonzero(100 * distance <= (100 - percent) * union):
-                    if forest.join(doc_id, own[i][0]):
-                        out.append((doc_id, own[i][0]))
+                mine = np.frombuffer(bits, np.uint8)
+                for length in (len(bits) // 2, len(bits), 2 * len(bits)):
+                    if length not in own:
+                        continue
+                    if length not in tables:
+                        ids, sizes, components, sketches = zip(*own[length])
+                        tables[length] = (ids, np.array(sizes), np.array(components),
+                                          np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), length))
+                    ids, sizes, components, theirs = tables[length]
+                    fit = np.flatnonzero((components != component) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+                    if not len(fit):
+                        continue
+                    theirs = theirs[fit] if length <= len(bits) else _fold(theirs[fit])
+                    apart = np.bitwise_count(theirs ^ (_fold(mine) if length < len(bits) else mine)).sum(axis=1, dtype=np.int64)
+                    for i in fit[(100 + percent) * apart <= (100 - percent) * (sizes[fit] + size)]:
+                        out.append((max(doc_id, ids[i]), min(doc_id, ids[i])))
                 if len(out) >= 10_000:
-                    yield _batch(out, _LINKS)
+                    yield _batch(out, _PAIRS)
                     out = []
         if out:
-            yield _batch(out, _LINKS)
+            yield _batch(out, _PAIRS)
     return run
 
 
@@ -214,6 +215,21 @@ def _blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
 
+def _measure(regions: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Measures the documents of every region (``doc_id``, ``pivot``) against its pivot."""
+    sized = _blocks(regions, ["pivot"])
+    members = (regions.join(sized, "pivot")
+               .select("pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
+               .union(sized.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "pivot")))
+    ids = cut_lineage(members.select("doc_id").distinct())
+    if ids.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(ids), "doc_id")
+    placed = (members.join(texts, "doc_id").select("pivot", "block", "doc_id", "text").repartition("pivot", "block")
+              .sortWithinPartitions("pivot", "block", F.col("doc_id") != F.col("pivot")))
+    return corpus.stored(placed.mapInArrow(
+        _compare(words, percent), "pivot bigint, doc_id bigint, size bigint, near boolean, ring bigint, sketch binary"), "measured")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies of every document.
 
@@ -242,30 +258,27 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     pivots = cells.select("doc_id", F.expr("first_value(doc_id) OVER (PARTITION BY segment ORDER BY doc_id)").alias("pivot"))
     regions = corpus.stored(pivots.where("doc_id != pivot").distinct(), "regions")
 
-    sized = _blocks(regions, ["pivot"])
-    members = (regions.join(sized, "pivot")
-               .select("pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
-               .union(sized.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "pivot")))
-    placed = (members.join(texts, "doc_id").select("pivot", "block", "doc_id", "text").repartition("pivot", "block")
-              .sortWithinPartitions("pivot", "block", F.col("doc_id") != F.col("pivot")))
-    measured = corpus.stored(placed.mapInArrow(
-        _compare(words, percent), "pivot bigint, doc_id bigint, size bigint, near boolean, ring bigint, apart binary"), "measured")
-    near = measured.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-
-    outside = measured.where("not near")
-    open_regions = measured.join(outside.select("pivot").distinct(), "pivot", "left_semi")
-    rings = _blocks(open_regions, ["pivot", "ring"])
-    own = open_regions.join(rings, ["pivot", "ring"]).select(
-        "pivot", "ring", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
-        F.lit(False).alias("guest"), "doc_id", "size", "near", "apart")
-    guests = (outside.withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
+    measured = _measure(regions, texts, words, percent)
+    near = measured.where("near").select("doc_id", "pivot")
+    groups = connected_components(copies.union(near))
+
+    outside = measured.where("not near").select("pivot").distinct()
+    members = (measured.join(outside, "pivot", "left_semi")
+               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    rings = _blocks(members, ["pivot", "ring"])
+    tail = ["doc_id", "size", "component", "sketch"]
+    own = members.join(rings, ["pivot", "ring"]).select(
+        "pivot", "ring", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("guest"), *tail)
+    guests = (members.where("not near").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
               .join(rings, ["pivot", "ring"])
               .select("pivot", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                      F.lit(True).alias("guest"), "doc_id", "size", "near", "apart"))
-    across = (own.union(guests).repartition("pivot", "ring", "block")
-              .sortWithinPartitions("pivot", "ring", "block", "guest").mapInArrow(_join_rings(percent), "a bigint, b bigint"))
-
-    groups = connected_components(copies.union(near).union(across))
+                      F.lit(True).alias("guest"), *tail))
+    open_pairs = corpus.stored(
+        own.union(guests).repartition("pivot", "ring", "block").sortWithinPartitions("pivot", "ring", "block", "guest")
+        .mapInArrow(_join_rings(percent), "doc_id bigint, pivot bigint").distinct(), "open-pairs")
+    late = _measure(open_pairs, texts, words, percent).where("near").select("doc_id", "pivot")
+    groups = connected_components(groups.union(late))
     return (sets.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 

@@ -65,7 +65,7 @@ OTHER_NOTICES = [
 # Ordinary paragraphs taken to train the unknown class: those with the
 # smallest hashes in the whole corpus.
 ORDINARY = 2_000
-FEATURES = 1 << 15
+FEATURES = 1 << 13
 # Share of a notice's word pairs that the paragraph must repeat.
 REPEATED = 0.6
 
@@ -78,16 +78,19 @@ def terms(paragraph: Column) -> Column:
 
 def ngrams(words: Column) -> Column:
     """Words and pairs of neighbouring words."""
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+    def both(w: Column) -> Column:
+        later = F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1)))
+        pairs = F.zip_with(w, later, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(w, F.filter(pairs, lambda p: p.isNotNull()))
 
+    # Bound to a lambda's variable, the words are computed once however often they are used.
+    return F.transform(F.array(words), both)[0]
 
-def paragraphs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The non-blank lines of every document, numbered from 0, with their n-grams."""
-    lines = docs.select(key, F.posexplode_outer(F.split("text", r"\n")).alias("paragraph", "line"))
-    lines = lines.where(F.col("line").rlike(r"\p{L}"))
-    return lines.withColumn("words", terms(F.col("line"))).withColumn("terms", ngrams(F.col("words"))).drop("words")
+
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """The lines of every document that hold a letter, numbered from 0."""
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", r"\n")).alias("paragraph", "line"))
+    return lines.where(F.col("line").rlike(r"\p{L}"))
 
 
 def train(docs: DataFrame) -> tuple[PipelineModel, float]:
@@ -105,7 +108,8 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     shown += [(UNKNOWN, text, False) for text in OTHER_NOTICES]
     notices = (spark.createDataFrame(shown, "family string, line string, late boolean")
                .withColumn("terms", ngrams(terms(F.col("line")))).withColumn("weight", F.lit(20.0)))
-    ordinary = (paragraphs(docs).select("line", "terms").orderBy(F.xxhash64("line"), "line").limit(ORDINARY)
+    ordinary = (paragraphs(docs).select("line").orderBy(F.xxhash64("line"), "line").limit(ORDINARY)
+                .withColumn("terms", ngrams(terms(F.col("line"))))
                 .where(~F.array_contains("terms", "license") & ~F.array_contains("terms", "licensed")))
     rows = notices.unionByName(ordinary.select(
         F.lit(UNKNOWN).alias("family"), "line", (F.pmod(F.xxhash64("line"), F.lit(4)) == 0).alias("late"), "terms",
@@ -133,7 +137,7 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     """
     model, least = train(docs)
     families = [UNKNOWN, *sorted(NOTICES)]
-    found = model.transform(paragraphs(docs)).where("prediction > 0")
+    found = model.transform(paragraphs(docs).withColumn("terms", ngrams(terms(F.col("line"))))).where("prediction > 0")
     found = found.select("doc_id", "paragraph", "terms", F.array_max(vector_to_array("probability")).alias("probability"),
                          F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("family"))
     templates = docs.sparkSession.createDataFrame(
