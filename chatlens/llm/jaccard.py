@@ -39,6 +39,9 @@ BLOCK = 4_000
 # Documents whose ids (about 16 bytes each) are broadcast to pick out their
 # texts; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
+# Marks the classes of small sets.  Of two similar sets in order, the leading
+# elements have one in common: as many as may be missing in the other, and one.
+LEADING = -1
 
 
 def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
@@ -46,6 +49,8 @@ def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
 
     A class has enough segments for its smaller documents and their partners:
     sets of similarity t differ in at most (1 - t) / t of the smaller size.
+    Small sets would leave most segments empty.  Their classes have ``LEADING``
+    instead of a number of segments.
     """
     classes, low = [], 1
     while low < 1 << 31:
@@ -59,6 +64,9 @@ def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
             if spare >= needed:
                 break
             spare = needed
+            if spare > low:
+                segments = LEADING
+                break
         classes.append((low, end, segments if differ else 0, spare))
         low = end
     return classes
@@ -77,9 +85,12 @@ def segment_keys(hashes: np.ndarray, percent: int, classes: list[tuple[int, int,
             break
         if end <= smallest or not segments:
             continue
+        tag = np.uint64((number + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
+        if segments == LEADING:
+            keys.append(mix(hashes[:size - smallest + 1] + tag))
+            continue
         place = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        tag = np.uint64((number + 1) * 0xD6E8FEB86659FD93 % (1 << 64))
         keys.append(mix(np.add.reduceat(mix(hashes), starts) + mix(place[starts] + tag)))
         if segments - len(starts) > spare:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place[starts])
