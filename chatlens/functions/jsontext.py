@@ -23,18 +23,16 @@ INTEGRAL_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
 
 def _wrapped(text: Column) -> Column:
-    # The variant parser stops after the first complete value and ignores
-    # whatever follows.  Parsing "[text\n,0]" instead and requiring exactly
-    # two elements rejects trailing or stray text and truncated input.
-    return F.concat(F.lit("["), text, F.lit("\n,0]"))
+    return F.concat(F.lit("["), text, F.lit("\n,"), F.xxhash64(text).cast("string"), F.lit("]"))
 
 
 def parse_wrapped(text: Column) -> Column:
-    """The text parsed as ``[text\n,0]`` into a VARIANT (null if that fails).
+    """The text parsed as ``[text\n,hash]`` into a VARIANT (null if that fails).
 
     The variant parser stops after the first complete value and ignores what
-    follows; wrapping the text and requiring exactly two elements rejects
-    trailing or stray text and truncated input.
+    follows.  In the wrapper, the text's own hash is the second element only
+    if the text is one whole value: stray text, even with a bracket that
+    closes the wrapper early, puts something else or nothing there.
     """
     return F.try_parse_json(_wrapped(text))
 
@@ -50,13 +48,13 @@ def object_and_fault(wrapped: Column, text: Column) -> tuple[Column, Column, Col
     rejected records, and is left out entirely by plans that only need
     ``good``.
     """
-    # "[text\n,0]" holds exactly two elements when the text is one value.
-    single = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    own_hash = F.xxhash64(text).cast("string")
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == own_hash, F.lit(False))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     # The strict text reader accepts repeated member names, the variant
     # parser does not: text only the latter rejects has a duplicate name.
     syntax_ok = F.coalesce(
-        F.size(F.from_json(_wrapped(text), "array<string>", _STRICT_JSON)) == 2, F.lit(False))
+        F.get(F.from_json(_wrapped(text), "array<string>", _STRICT_JSON), F.lit(1)) == own_hash, F.lit(False))
     # Text that parses as one JSON value is an object exactly when its first
     # character after JSON white space is "{": a cheap check on the text.
     is_object = text.rlike(r"^[ \t\n\r]*\{")

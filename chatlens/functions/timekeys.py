@@ -86,5 +86,5 @@ def parse_iso_utc(text: Column | str) -> Column:
     Accepts ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction of a second.
     """
     t = _col(text)
-    shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$")
+    shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z")
     return F.when(shape, F.try_to_timestamp(t))

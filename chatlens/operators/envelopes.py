@@ -73,7 +73,7 @@ def decode_fields(df: DataFrame, arrival_col: str = "arrival_ts") -> DataFrame:
     # variant functions, so the JSON type is checked first.
     viewers = (F.when(F.col("__k_Viewers").rlike(NUMERIC_KIND), F.col("__i_Viewers"))
                .when((F.col("__k_Viewers") == F.lit("STRING"))
-                     & F.col("__s_Viewers").rlike(r"^[+-]?[0-9]+$"), F.col("__i_Viewers")))
+                     & F.col("__s_Viewers").rlike(r"^[+-]?[0-9]+\z"), F.col("__i_Viewers")))
     checked = typed.select(
         *keep,
         F.col("__s_Channel"), F.col("__s_Game"), F.col("__s_Message"), viewers.alias("__viewers"),

@@ -35,9 +35,12 @@ def channel_history(spark: SparkSession, folder: str, channel: str | None = None
                     date: str | None = None) -> DataFrame:
     """One channel's rows for one day, by time.
 
-    Without ``channel`` and ``date`` the busiest channel-day is shown.
+    Without ``channel`` and ``date`` the busiest channel-day is shown; one
+    without the other is an error.
     """
-    if channel is not None and date is not None:
+    if (channel is None) != (date is None):
+        raise ValueError("channel and date must be given together")
+    if channel is not None:
         return H.channel_history(tables.status_archive(spark, folder), channel, date)
     hist = resolved(spark, folder)
     pick = busiest_channel_day(hist)

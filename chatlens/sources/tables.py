@@ -38,20 +38,25 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def read_input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input_stream(spark: SparkSession, folder: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Input table ``name`` of ``folder`` as a stream of its files.
 
-    A table stored as a folder of files is streamed file by file; a table
-    stored as one file is picked out of its folder by name (the file stream
-    source reads folders).  Which of the two applies is found from the
+    A table stored as one file is picked out of its folder by name (the file
+    stream source reads folders).  Whether it is one file is found from the
     table's file listing, so any file system works.
+
+    All files that are there form one micro-batch, so the result does not
+    depend on how the rows are spread over files.  With
+    ``max_files_per_trigger`` the watermark moves between batches, and files
+    that are not in time order lose rows as late.
     """
     path = table_path(folder, name)
     files = read_table(spark, folder, name).inputFiles()
     single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if single:
         return read_table_stream(spark, folder, name, file_pattern=f"{name}.parquet")
-    return read_table_stream(spark, path, name, max_files_per_trigger=1)
+    return read_table_stream(spark, path, name, max_files_per_trigger=max_files_per_trigger)
 
 
 def chat_envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -266,6 +266,22 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _with_end(envelopes: DataFrame, out: str) -> DataFrame:
+    """A bounded envelope stream that closes its last windows.
+
+    Windows close when a later record arrives, so one record from the far
+    future joins the stream.  Its own window never closes.  The stream must
+    deliver all its records in one micro-batch, as anything after it is late.
+    """
+    spark, schema = envelopes.sparkSession, schemas.TABLE_SCHEMAS["chat_envelopes"]
+    value = '{"Time": "9999-01-01T00:00:00Z", "Channel": "", "Viewers": 0, "Game": "", "Message": ""}'
+    end = spark.range(1).select(F.lit(value).alias("value"),
+                                F.lit("9999-01-01T00:00:00Z").cast("timestamp").alias("arrival_ts"))
+    end.select(*[(F.col(f.name) if f.name in end.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in schema]).write.parquet(f"{out}/end")
+    return envelopes.unionByName(tables.read_table_stream(spark, f"{out}/end", "chat_envelopes"))
+
+
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
 
@@ -278,9 +294,9 @@ def decode_envelopes_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_status_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows closed by the watermark while streaming the envelope topic."""
+    """Every window of the envelope topic, streamed until the input ends."""
     out = store.run_folder(spark, "status_stream")
-    _run(start_status(tables.read_input_stream(spark, folder, "chat_envelopes"), out, ONCE))
+    _run(start_status(_with_end(tables.read_input_stream(spark, folder, "chat_envelopes"), out), out, ONCE))
     return _read_batches(spark, f"{out}/status", schemas.STATUS)
 
 
@@ -302,7 +318,7 @@ def channel_status_processing_time(spark: SparkSession, folder: str) -> DataFram
 def chat_analytics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer as a stream; returns the latest-scores table it maintains."""
     out = store.run_folder(spark, "analytics_stream")
-    _run(start_analytics(tables.read_input_stream(spark, folder, "chat_envelopes"), out, ONCE))
+    _run(start_analytics(_with_end(tables.read_input_stream(spark, folder, "chat_envelopes"), out), out, ONCE))
     return store.read_current(spark, f"{out}/latest", schemas.SCORES)
 
 
@@ -313,7 +329,7 @@ def live_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     ``trigger(processingTime="5 seconds")``.
     """
     out = store.run_folder(spark, "live_boards")
-    _run(start_analytics(tables.read_input_stream(spark, folder, "chat_envelopes"), out, ONCE,
+    _run(start_analytics(_with_end(tables.read_input_stream(spark, folder, "chat_envelopes"), out), out, ONCE,
                          resets=tables.board_resets(spark, folder)))
     return store.read_current(spark, f"{out}/boards", schemas.BOARD)
 
@@ -340,5 +356,5 @@ def raw_lines_stream_analytics(spark: SparkSession, folder: str) -> DataFrame:
     _run(start_publishing(tables.read_input_stream(spark, folder, "chat_lines"), out,
                           f"{out}/producer", ONCE))
     envelopes = tables.read_table_stream(spark, f"{out}/producer/envelopes", "chat_envelopes")
-    _run(start_analytics(envelopes, f"{out}/consumer", ONCE))
+    _run(start_analytics(_with_end(envelopes, f"{out}/consumer"), f"{out}/consumer", ONCE))
     return store.read_current(spark, f"{out}/consumer/latest", schemas.SCORES)

@@ -59,6 +59,17 @@ def test_roster_stream_survives_restart(spark, sf001):
     assert not diff(got, directory.roster_versions(spark, sf001).collect())
 
 
+def test_status_stream_equals_batch_for_any_file_layout(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/chat_envelopes.parquet")
+    os.makedirs(tmp_path / "chat_envelopes.parquet")
+    for i in range(6):   # every sixth row, newest file first
+        rows = table.take(list(range(5 - i, table.num_rows, 6)))
+        pq.write_table(rows, tmp_path / "chat_envelopes.parquet" / f"part-{i}.parquet")
+    expected = consumer.channel_status(spark, sf001).collect()
+    for folder in (sf001, str(tmp_path)):
+        assert not diff(S.channel_status_stream(spark, folder).collect(), expected)
+
+
 def test_status_stream_emits_closed_windows_once(spark, sf001):
     base = _split(sf001, "chat_envelopes", 3)
     out = store.run_folder(spark, "test_status_stream")
