@@ -279,7 +279,7 @@ def _with_end(envelopes: DataFrame, out: str) -> DataFrame:
                                 F.lit("9999-01-01T00:00:00Z").cast("timestamp").alias("arrival_ts"))
     end.select(*[(F.col(f.name) if f.name in end.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                  for f in schema]).write.parquet(f"{out}/end")
-    return envelopes.unionByName(tables.read_table_stream(spark, f"{out}/end", "chat_envelopes"))
+    return envelopes.select(*schema.fieldNames()).unionByName(tables.read_table_stream(spark, f"{out}/end", "chat_envelopes"))
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
