@@ -33,6 +33,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_ranges(df: DataFrame, order: list[str], job: str) -> DataFrame:
+    """``df`` stored in ranges of ``order``, with the number of each row's range as ``range``.
+
+    Ranges have similar sizes, so a very large group covers several of them.
+    What is computed within the ranges of a group needs only one more row per
+    range boundary to hold for the whole group.
+    """
+    return stored(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), job)
+
+
 def word_count(text: Column) -> Column:
     """Number of words; null and blank texts have none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.components import connected_components
+from chatlens.llm import corpus
 from chatlens.sources.store import cut_lineage
 
 MARKS = r"^[ \t]*((?:>[ \t]?)*)(.*)$"
@@ -28,16 +28,56 @@ def quoted_lines(text: Column) -> Column:
         F.regexp_extract(line, MARKS, 2).alias("line")))
 
 
+def conversation_starts(parents: DataFrame) -> DataFrame:
+    """The message at the start of every reply's conversation: ``message_id``, ``start``.
+
+    A reply takes over what the message above it has found, which doubles its
+    reach each time.  The number of rounds grows with the logarithm of the
+    longest chain of replies, and finished replies take no further part.
+    """
+    links = parents.select("message_id", F.col("parent_id").alias("start"))
+    replies = links.select(F.col("message_id").alias("start"), F.lit(True).alias("open"))
+    links = cut_lineage(links.join(replies, "start", "left")
+                        .select("message_id", "start", F.coalesce("open", F.lit(False)).alias("open")))
+    while not links.where("open").isEmpty():
+        above = links.select(F.col("message_id").alias("start"), F.col("start").alias("next"), F.col("open").alias("still"))
+        moved = links.where("open").join(above, "start").select("message_id", F.col("next").alias("start"), F.col("still").alias("open"))
+        links = cut_lineage(links.where("not open").union(moved))
+    return links.drop("open")
+
+
+def latest_writers(lines: DataFrame) -> DataFrame:
+    """The latest earlier writer of every quoted line: ``message_id``, ``parent_id``.
+
+    ``lines`` has ``message_id``, ``sent``, ``quoted`` and ``line``.  A line
+    that very many messages hold covers several ranges, and each range learns
+    the last writer before it.
+    """
+    lines = corpus.in_ranges(lines, ["line", "sent", "message_id"], "quoted-lines")
+    earlier = Window.unboundedPreceding, -1
+    # A message's quotes stand before its own lines, so it never answers itself.
+    inside = Window.partitionBy("line", "range").orderBy("sent", "message_id", F.desc("quoted")).rowsBetween(*earlier)
+    ends = lines.groupBy("line", "range").agg(
+        F.max_by("message_id", F.when(~F.col("quoted"), F.struct("sent", "message_id"))).alias("writer"))
+    ranges = Window.partitionBy("line").orderBy("range").rowsBetween(*earlier)
+    before = ends.select("line", "range", F.last("writer", ignorenulls=True).over(ranges).alias("before")).where("before is not null")
+    writer = F.last(F.when(~F.col("quoted"), F.col("message_id")), ignorenulls=True).over(inside)
+    # One row per range boundary at most, so the rows are safe to broadcast.
+    return (lines.withColumn("writer", writer).where("quoted").join(F.broadcast(before), ["line", "range"], "left")
+            .select("message_id", F.coalesce("writer", "before").alias("parent_id")).where("parent_id is not null"))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """Links replies to what they quote and orders the conversations.
 
     ``messages`` has ``message_id`` (distinct), ``sent`` (sortable) and
-    ``text``.  Returns ``conversation_id`` (its smallest message id),
-    ``position`` from 0, ``message_id``, ``parent_id`` and ``text`` without
-    quotes.  A message that quotes nothing known starts a conversation.  Null
-    and blank texts stay as empty messages; rows with a null id are left out;
-    of rows that share an id the first by ``sent`` and ``text`` counts.  Lines
-    are compared in lower case, with white space collapsed.
+    ``text``.  Returns ``conversation_id`` (the id of the message that starts
+    it), ``position`` from 0, ``message_id``, ``parent_id`` and ``text``
+    without quotes.  A message that quotes nothing known starts a
+    conversation.  Null and blank texts stay as empty messages; rows with a
+    null id are left out; of rows that share an id the first by ``sent`` and
+    ``text`` counts.  Lines are compared in lower case, with white space
+    collapsed.
     """
     first = Window.partitionBy("message_id").orderBy("sent", "text")
     rows = (messages.select("message_id", "sent", "text").where("message_id is not null")
@@ -49,15 +89,20 @@ def conversations(messages: DataFrame) -> DataFrame:
     plain = F.trim(F.regexp_replace(F.lower("part.line"), r"\s+", " "))
     lines = (lines.select("message_id", "sent", (F.col("part.level") == 1).alias("quoted"), plain.alias("line"))
              .where("line != ''").select("message_id", "sent", "quoted", F.xxhash64("line").alias("line")))
-    earlier = Window.partitionBy("line").orderBy("sent", "message_id").rowsBetween(Window.unboundedPreceding, -1)
-    writer = F.last(F.when(~F.col("quoted"), F.col("message_id")), ignorenulls=True).over(earlier)
-    votes = (lines.withColumn("parent_id", writer).where("quoted and parent_id is not null and parent_id != message_id")
-             .groupBy("message_id", "parent_id").count())
+    votes = latest_writers(lines).groupBy("message_id", "parent_id").count()
     parents = cut_lineage(votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("count", "parent_id")).alias("parent_id")))
 
-    groups = connected_components(parents).select(F.col("node").alias("message_id"), "component")
-    in_order = Window.partitionBy("conversation_id").orderBy("sent", "message_id")
-    return (rows.join(parents, "message_id", "left").join(groups, "message_id", "left")
-            .withColumn("conversation_id", F.coalesce("component", "message_id"))
-            .select("conversation_id", (F.row_number().over(in_order) - 1).alias("position"), "message_id", "parent_id",
-                    F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("text")))
+    text = F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"))
+    linked = (rows.select("message_id", "sent", text.alias("text"))
+              .join(parents, "message_id", "left").join(conversation_starts(parents), "message_id", "left")
+              .withColumn("conversation_id", F.coalesce("start", "message_id")).drop("start"))
+    linked = corpus.in_ranges(linked, ["conversation_id", "sent", "message_id"], "conversations")
+    ranges = Window.partitionBy("conversation_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (linked.groupBy("conversation_id", "range").count()
+              .select("conversation_id", "range", F.sum("count").over(ranges).alias("before")).where("before is not null"))
+    inside = Window.partitionBy("conversation_id", "range").orderBy("sent", "message_id")
+    # One row per range boundary at most, so the rows are safe to broadcast.
+    return (linked.withColumn("place", F.row_number().over(inside) - 1)
+            .join(F.broadcast(before), ["conversation_id", "range"], "left")
+            .select("conversation_id", (F.col("place") + F.coalesce("before", F.lit(0))).alias("position"),
+                    "message_id", "parent_id", "text"))

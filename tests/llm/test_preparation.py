@@ -45,6 +45,19 @@ def test_replies_join_what_they_quote(spark):
     assert quotes.conversations(messages.where("false")).count() == 0
 
 
+def test_long_conversations_and_common_lines_span_ranges(spark):
+    # Messages made up for the test: one chain of replies, in which every message also says hello.
+    chain = [(i, i, f"> line {i - 1}\n> hello\nline {i}\nhello" if i else "line 0\nhello") for i in range(300)]
+    messages = spark.createDataFrame([*chain, (1000, 1000, "alone")], "message_id long, sent long, text string")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")   # keeps small ranges apart
+    try:
+        found = sorted(map(tuple, quotes.conversations(messages).drop("text").collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert found == [*((0, i, i, i - 1 if i else None) for i in range(300)), (1000, 0, 1000, None)]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 50), rng.choice(["a", "a", "a", "b", "c", None]), 1) for i in range(600)]
