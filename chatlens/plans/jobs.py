@@ -69,16 +69,17 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
 
     Writes under ``root``:
 
-    * ``records`` - every envelope of the batch parsed once, partitioned by
-      ``batch_id`` and ``kind``: ``decoded`` rows with their typed fields,
-      ``quarantine`` rows (not one JSON object) with their raw text and reason;
-    * ``history`` - status rows of the batch (partition ``batch_id``);
+    * ``records`` - every envelope of the batch parsed once, by ``kind``:
+      ``decoded`` rows with their typed fields, ``quarantine`` rows (not one
+      JSON object) with their raw text and reason;
+    * ``history`` - status rows of the batch;
     * ``latest`` - the versioned scores table.
 
     Status is computed once from the decoded records (Parquet columns, not
-    JSON), written to history, and the scores are derived from the written
-    history.  A rerun with the same ``batch_id`` replaces its own partitions
-    and writes an equal new version of the latest table.
+    JSON) and written to history.  A batch newer than all stored ones is
+    folded into the latest scores.  Any other is a rerun: it replaces all that
+    the batch wrote before, and the scores are derived from the whole history,
+    so that none of a withdrawn window stays.
     """
     spark = envelopes.sparkSession
     kind = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine"))
@@ -86,24 +87,30 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
                .select("seq", "slot", "slot_offset", "arrival_ts",
                        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                        "reason", "ts", "channel", "viewers", "game", "message", "decoded",
-                       kind.alias("kind"), F.lit(int(batch_id)).cast("long").alias("batch_id")))
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "kind").parquet(f"{root}/records"))
+                       kind.alias("kind")))
+    store.write_batch(records, f"{root}/records", batch_id, "kind")
     decoded = (read_records(spark, root, "decoded")
                .where(F.col("batch_id") == int(batch_id))
                .select("seq", "ts", "channel", "viewers", "game", "message"))
     status = W.channel_status(decoded, size_s, slide_s)
-    history = store_history(status, f"{root}/history", batch_id)
-    previous = store.read_current(spark, f"{root}/latest", schemas.SCORES)
-    latest = S.latest_scores(history, size_s)
-    store.write_version(S.newest_scores(previous.unionByName(latest)), f"{root}/latest")
+    newest = store.newest_batch(spark, f"{root}/history")
+    store.write_history(status, f"{root}/history", batch_id)
+    history = store.read_history_store(spark, f"{root}/history")
+    if newest is None or batch_id > newest:
+        latest = S.latest_scores(history.where(F.col("batch_id") == int(batch_id)).select(*STATUS_COLUMNS), size_s)
+        previous = store.read_current(spark, f"{root}/latest", schemas.SCORES)
+        # A window that both hold was corrected by this batch.
+        previous = previous.join(latest, ["channel", "window_end"], "left_anti").select(*latest.columns)
+        latest = S.newest_scores(previous.unionByName(latest))
+    else:
+        latest = S.latest_scores(H.resolve_history(history).select(*STATUS_COLUMNS), size_s)
+    store.write_version(latest, f"{root}/latest")
     return f"{root}/latest"
 
 
 def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Records of the consumer job at ``root`` of one kind (all batches)."""
-    return (spark.read.schema(schemas.CONSUMER_RECORDS).option("basePath", f"{root}/records")
-            .parquet(f"{root}/records/batch_id=*/kind={kind}"))
+    return store.read_batches(spark, f"{root}/records", schemas.CONSUMER_RECORDS).where(F.col("kind") == kind)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

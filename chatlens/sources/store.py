@@ -4,10 +4,11 @@
   ``spark.checkpoint.dir``, a shared location every executor can reach.  Only
   a local-mode session without that setting gets a fresh temporary folder,
   which is then registered as its checkpoint folder.
-* **History** is Parquet partitioned by ``date`` and ``batch_id``.  A write
-  replaces exactly the partitions it produces (dynamic partition
-  overwrite), so a retried or rerun batch replaces its own output and never
-  duplicates rows.  Repeated keys across batches are resolved on read.
+* **Batches** (history, consumer records) are Parquet partitioned by
+  ``batch_id`` and attempt.  Each write of a batch is a new attempt, and
+  readers see only the newest finished one.  A retried or rerun batch thus
+  replaces all of its earlier output, also dates it no longer holds.
+  Repeated keys across batches are resolved on read.
 * **Versioned tables** (latest scores, compacted history, roster) are
   written to a new folder each time.  After the write has succeeded a line
   naming the folder is appended to the table's ``commits`` log, and readers
@@ -18,6 +19,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,28 +91,49 @@ def write_table_version(df: DataFrame, root: str, schema: StructType,
             .select(*schema.fieldNames()))
 
 
-# ----------------------------------------------------------------- history
+# ----------------------------------------------------------------- batches
+
+_ATTEMPT_SCHEMA = "batch_id LONG, attempt STRING"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str) -> None:
+    """Store ``rows`` as the whole output of one batch of the table at ``path``."""
+    spark = rows.sparkSession
+    attempt = f"a{time.time_ns():020d}_{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(partition_by).parquet(f"{path}/data/batch_id={int(batch_id)}/attempt={attempt}")
+    (spark.createDataFrame([(int(batch_id), attempt)], _ATTEMPT_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{path}/attempts"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest attempt of every batch of the table at ``path``."""
+    newest = (spark.read.schema(_ATTEMPT_SCHEMA).json(f"{path}/attempts")
+              .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    rows = spark.read.schema(StructType([*schema.fields]).add("attempt", "string")).parquet(f"{path}/data")
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """The greatest batch number stored at ``path`` (None if there is none)."""
+    try:
+        return spark.read.schema(_ATTEMPT_SCHEMA).json(f"{path}/attempts").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+
 
 def write_history(status: DataFrame, path: str, batch_id: int) -> None:
     """Store status rows as one ``batch_id`` of the history at ``path``.
 
-    Rows are hashed on ``(date, channel)`` so a day spreads over many tasks,
-    and sorted by ``channel, time`` inside each file, so one-channel-one-day
-    reads skip most row groups.
+    Rows are laid out in ranges of ``date, channel``, so a one-channel-one-day
+    read touches few files.
     """
-    (status.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .repartition("date", "channel")
-     .sortWithinPartitions("date", "channel", "time")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "batch_id")
-     .parquet(path))
+    write_batch(status.repartitionByRange("date", "channel", "time").sortWithinPartitions("date", "channel", "time"),
+                path, batch_id, "date")
 
 
 def read_history_store(spark: SparkSession, path: str) -> DataFrame:
     """Raw history rows at ``path`` (repeats not resolved), explicit schema."""
-    return (spark.read.schema(schemas.STATUS_ARCHIVE).option("basePath", path).parquet(path)
-            .select(*schemas.STATUS_ARCHIVE.fieldNames()))
+    return read_batches(spark, path, schemas.STATUS_ARCHIVE)
 
 
 def write_dated(rows: DataFrame, path: str, only_touched: bool = True) -> None:

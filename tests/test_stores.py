@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import envelopes as E
 from chatlens.operators import history as H
+from chatlens.operators import scores as S
+from chatlens.operators import windows as W
 from chatlens.plans import consumer, history, jobs
 from chatlens.sources import schemas, store, tables, topic
 from compare import diff
@@ -47,6 +49,30 @@ def test_consumer_run_twice_leaves_tables_unchanged(spark, sf001):
     assert not diff(decoded.collect(), consumer.decode_envelopes(spark, sf001).collect())
 
 
+def test_rerun_on_less_input_leaves_only_its_own_rows(spark, sf001):
+    root = store.run_folder(spark, "test_rerun")
+    envelopes = tables.chat_envelopes(spark, sf001)
+    fewer = envelopes.where("arrival_ts < '2026-03-13 23:00:00'")
+    jobs.run_consumer_batch(envelopes, root)
+    latest_root = jobs.run_consumer_batch(fewer, root)   # the batch again, on corrected input
+    status = W.channel_status(E.decode_envelopes(fewer))
+    stored = store.read_history_store(spark, f"{root}/history").select(*schemas.STATUS.fieldNames())
+    assert not diff(stored.collect(), status.select(*stored.columns).collect())
+    latest = store.read_current(spark, latest_root, schemas.SCORES)
+    assert not diff(latest.collect(), S.latest_scores(status).select(*latest.columns).collect())
+    assert not diff(jobs.read_quarantine(spark, root).collect(), E.rejected_envelopes(fewer).collect())
+
+
+def test_batches_of_only_good_or_only_bad_records(spark, sf001):
+    envelopes = tables.chat_envelopes(spark, sf001)
+    bad = E.rejected_envelopes(envelopes).select("seq")
+    for rows, kind in ((envelopes.join(bad, "seq", "left_semi"), "quarantine"), (envelopes.join(bad, "seq", "left_anti"), "decoded")):
+        root = store.run_folder(spark, "test_kinds")
+        jobs.run_consumer_batch(rows, root)
+        counts = {k: jobs.read_records(spark, root, k).count() for k in ("decoded", "quarantine")}
+        assert counts.pop(kind) == rows.count() > 0 and set(counts.values()) == {0}
+
+
 def test_versioned_table_keeps_readers_on_committed_version(spark):
     root = f"{store.run_folder(spark, 'test_versions')}/latest"
     assert store.read_current(spark, root, schemas.SCORES).count() == 0
