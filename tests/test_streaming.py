@@ -93,7 +93,7 @@ def test_analytics_stream_survives_restart(spark, sf001):
         _feed(base, upto)
         stream = tables.read_table_stream(spark, f"{base}/in", "chat_envelopes", max_files_per_trigger=1)
         S._run(S.start_analytics(stream, out, ONCE, resets=resets, delay_s=3600))
-    history_rows = spark.read.schema(schemas.HISTORY).parquet(f"{out}/history")
+    history_rows = store.read_history_store(spark, f"{out}/history")
     # every window closed so far is stored once, with the batch rows' values
     assert history_rows.groupBy("channel", "window_end").count().where("count > 1").count() == 0
     latest = store.read_current(spark, f"{out}/latest", schemas.SCORES)
