@@ -1,9 +1,10 @@
 """Web archives: write pages as WARC records, read them back, index captures.
 
 * **Writing.**  Each task writes one archive with the text writer, whose line
-  separator closes a record and opens the next one.  The separator carries
+  separator is the blank lines that close a record.  Every record opens with
   the id of the run's warcinfo record, which is new for each run, so no
-  payload can contain it and the archive can be split at it when it is read.
+  payload can contain that opening and the archive is split at it when it is
+  read.  The warcinfo record has an archive of its own.
 * **Repeats.**  Of records with equal payloads, the one with the smallest id
   is a ``response``; the others are ``revisit`` records that name it and carry
   no payload.
@@ -29,6 +30,9 @@ REVISIT_BYTES = 100
 # Capture time of pages that come without one.
 CAPTURED_AT = "2026-01-01T00:00:00Z"
 
+VERSION = "WARC/1.1\r\n"
+# Closes every record.
+CLOSING = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -63,8 +67,13 @@ def plan_records(pages: DataFrame) -> DataFrame:
             .withColumn("refers_to", F.when(revisit, F.col("first_id"))).drop("first_id"))
 
 
-def _separator(run: str) -> str:
-    return f"\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <urn:uuid:{run}>\r\n"
+def _opening(run: str) -> str:
+    """The first lines of every record but the warcinfo record.
+
+    A reader that splits at them cannot miss one: what stands before them ends
+    in blank lines, and no part of them does.
+    """
+    return f"{VERSION}WARC-Warcinfo-ID: <urn:uuid:{run}>\r\n"
 
 
 def write_archives(pages: DataFrame, path: str, run: str, captured_at: str = CAPTURED_AT) -> None:
@@ -77,10 +86,11 @@ def write_archives(pages: DataFrame, path: str, run: str, captured_at: str = CAP
         return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
 
     record = F.concat(
-        header("WARC-Type", F.col("record_type")),
+        F.lit(_opening(run)), header("WARC-Type", F.col("record_type")),
         F.when(F.col("url").isNotNull(), header("WARC-Target-URI", one_line)).otherwise(""),
         header("WARC-Date", F.lit(captured_at)),
-        F.when(F.col("page_id").isNotNull(), header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">")))).otherwise(""),
+        header("WARC-Record-ID", F.coalesce(F.concat(F.lit("<urn:page:"), "page_id", F.lit(">")),
+                                            F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "payload_digest")),
         header("X-Payload-Length", F.col("payload_bytes")),
         F.when(full, "").otherwise(F.concat(
@@ -89,8 +99,11 @@ def write_archives(pages: DataFrame, path: str, run: str, captured_at: str = CAP
         header("Content-Type", F.lit("text/html; charset=utf-8")),
         header("Content-Length", F.when(full, F.col("payload_bytes")).otherwise(0)),
         F.lit("\r\n"), F.when(full, F.coalesce("html", F.lit(""))).otherwise(""))
-    (rows.select(record.alias("value")).write.option("lineSep", _separator(run))
-     .option("compression", "gzip").text(path))
+    about = "software: chatlens\r\nformat: WARC File Format 1.1\r\n"
+    info = (f"{VERSION}WARC-Type: warcinfo\r\nWARC-Date: {captured_at}\r\nWARC-Record-ID: <urn:uuid:{run}>\r\n"
+            f"Content-Type: application/warc-fields\r\nContent-Length: {len(about)}\r\n\r\n{about}")
+    (pages.sparkSession.range(1, numPartitions=1).select(F.lit(info).alias("value")).union(rows.select(record.alias("value")))
+     .write.option("lineSep", CLOSING).option("compression", "gzip").text(path))
 
 
 def read_archives(spark: SparkSession, path: str, run: str) -> DataFrame:
@@ -99,10 +112,11 @@ def read_archives(spark: SparkSession, path: str, run: str) -> DataFrame:
     ``archive`` names the file.  ``intact`` says whether the payload has the
     length and, for full records, the digest that the headers give.
     """
-    text = spark.read.option("lineSep", _separator(run)).text(path).where("value != ''")
+    # What stands before an archive's first opening is nothing or the warcinfo record.
+    text = spark.read.option("lineSep", _opening(run)).text(path).where((F.col("value") != "") & ~F.col("value").startswith(VERSION))
     cut = F.locate("\r\n\r\n", F.col("value"))
     parts = text.select(F.input_file_name().alias("archive"), F.substring("value", F.lit(1), cut + 1).alias("head"),
-                        F.substring("value", cut + 4, F.length("value")).alias("html"))
+                        F.substring("value", cut + 4, F.length("value") - cut - 3 - len(CLOSING)).alias("html"))
 
     def header(name: str) -> Column:
         found = F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r]*)\r\n", 1)

@@ -1,7 +1,9 @@
 """Main text, conversations, mixing, archives, shards, licences and quality."""
 
+import gzip
 import os
 import random
+from collections import Counter
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -89,6 +91,31 @@ def test_archives_give_back_every_page(spark):
     assert len(index) == len(texts) and index == sorted(index)
 
 
+def test_archives_with_many_repeats_are_whole_and_valid(spark):
+    # Records without payload end in the same bytes as their closing lines; some of them straddle read buffers.
+    pages = spark.range(150_000, numPartitions=2).select(
+        F.when(F.col("id") != 7, F.col("id")).alias("page_id"), F.concat(F.lit("http://example.com/"), "id").alias("url"), F.lit("x" * 200).alias("html"))
+    path, run = corpus.run_folder(spark, "archive-test"), "made-up-run"
+    warc.write_archives(pages, path, run)
+    records = warc.read_archives(spark, path, run)
+    assert records.agg(F.count("*"), F.countDistinct("page_id"), F.count_if("intact")).first() == (150_000, 149_999, 150_000)
+
+    # Read the way other tools do: a version line, headers, as many bytes as they say, two line ends.
+    kinds = Counter()
+    for _, data in spark.sparkContext.binaryFiles(f"{path}/*.gz").collect():
+        data, at = gzip.decompress(data), 0
+        while at < len(data):
+            end = data.index(b"\r\n\r\n", at)
+            version, *lines = data[at:end].decode().split("\r\n")
+            headers = dict(line.split(": ", 1) for line in lines)
+            at = end + 4 + int(headers["Content-Length"]) + 4
+            assert version == "WARC/1.1" and data[at - 4:at] == b"\r\n\r\n" and headers["WARC-Date"]
+            info = headers["WARC-Record-ID"] if headers["WARC-Type"] == "warcinfo" else headers["WARC-Warcinfo-ID"]
+            assert info == f"<urn:uuid:{run}>" and headers["WARC-Record-ID"]
+            kinds[headers["WARC-Type"]] += 1
+    assert kinds == {"warcinfo": 1, "response": 1, "revisit": 149_999}
+
+
 def test_loser_tree_merges_sorted_runs():
     rng = random.Random(6)
     for count in range(9):
