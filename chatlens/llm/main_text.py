@@ -6,6 +6,10 @@ being called boilerplate.  These are the capacities from the source and to
 the sink of a flow network; neighbours in the page, and blocks under the same
 parent, are tied by smoothness edges.  The minimum cut is the cheapest
 labelling of the whole page, and the blocks on the source side are its text.
+
+Class names and forms mark sections that are rarely part of the article.  Such
+a mark says little when it stands around the whole article, so only sections
+marked more often than the page's prose count as marked.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+[^>]*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-UNSEEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+# The attribute hidden, but not a value such as "overflow-hidden".
+UNSEEN = re.compile(r"^(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?![\w-])(?!\s*=\s*[\"']?false)"
+                    r"|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -37,7 +43,7 @@ BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Sections that are not the article, wherever they stand.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 # Words in class, id and role attributes of such sections.
 BOILERPLATE = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs byline comment comments consent cookie "
@@ -45,9 +51,16 @@ BOILERPLATE = frozenset(
     "pager pagination paywall popup promo promoted recommended related search share sharing sidebar signup social "
     "sponsor sponsored subscribe subscription tags toolbar widget".split())
 ARTICLE = frozenset("article content entry main post story text".split())
+# Sections that show parts of other articles, or answers, as articles of their own.
+OTHERS = frozenset("comment comments disqus related recommended sidebar".split())
+# Names such as has-sidebar or comments-open tell the state of a page, not what a section is.
+STATES = frozenset("closed disabled enabled has no off on open with without".split())
 
-# Costs: a block in a section that is no article, in an article, and the ties.
-SURE, LIKELY, TIE, PARENT_TIE = 400, 80, 12, 6
+# Costs: a block in a section that is no article, in an article, in a section
+# that may be none, and the ties.
+SURE, LIKELY, HINT, TIE, PARENT_TIE = 400, 80, 40, 12, 6
+# Unlinked sentences of this many characters are prose wherever they stand.
+PROSE = 200
 
 
 @dataclass
@@ -58,11 +71,32 @@ class Block:
     boilerplate: int     # capacity to the sink: cost of calling it content
 
 
+@dataclass
+class Section:
+    """An open element, with what it takes over from those around it."""
+
+    tag: str
+    number: int
+    aside: bool = False      # in a section that is never the article
+    article: bool = False
+    marks: int = 0           # sections around it whose name is that of boilerplate
+    hints: int = 0           # forms, and sections with such a word in their name
+    others: bool = False     # among parts of other articles
+
+
+def name_marks(names: str) -> tuple[bool, bool, bool, bool]:
+    """Whether class names say boilerplate, hint at it, or say article or other articles."""
+    whole = set(names.lower().split())
+    compound = [set(re.split(r"[^a-z]+", name)) for name in whole - BOILERPLATE]
+    hint = any(words & BOILERPLATE and not words & STATES for words in compound)
+    return bool(whole & BOILERPLATE), hint, any(words & ARTICLE for words in [whole, *compound]), bool(whole & OTHERS)
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page, with the classifier's costs."""
     blocks: list[Block] = []
-    # Open elements: tag, number, inside boilerplate, inside an article.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    marked: list[tuple[int, int, bool]] = []  # marks and hints of every block, and whether it is prose
+    stack = [Section("", 0)]
     parts: list[str] = []
     number, linked, link = 0, 0, False
 
@@ -70,12 +104,15 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            tag, parent, aside, article = stack[-1]
+            top = stack[-1]
             share = min(1.0, linked / len(text))
-            content = min(60, len(text) // 4) + (30 if tag in HEADINGS or text[-1] in ".!?…:\"”»" else 0)
-            content = int(content * (1 - share)) + (LIKELY if article else 0)
-            other = int(LIKELY * share) + (SURE if aside else 0) + (0 if article else 25)
-            blocks.append(Block(text, stack[-2][1] if len(stack) > 1 else parent, content, other))
+            sentence = text[-1] in ".!?…:\"”»"
+            content = min(60, len(text) // 4) + (30 if top.tag in HEADINGS or sentence else 0)
+            content = int(content * (1 - share)) + (LIKELY if top.article else 0)
+            other = int(LIKELY * share) + (SURE if top.aside else 0) + (0 if top.article else 25)
+            blocks.append(Block(text, stack[-2].number if len(stack) > 1 else top.number, content, other))
+            prose = sentence and share < 0.5 and not top.aside and (top.article or len(text) >= PROSE)
+            marked.append((top.marks, top.hints, prose))
         parts.clear()
         linked = 0
 
@@ -99,25 +136,38 @@ def page_blocks(html: str) -> list[Block]:
         flush()
         if found["close"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
-        if stack[-1][0] == "p" or stack[-1][0] == tag == "li" or (tag in HEADINGS and stack[-1][0] in HEADINGS):
+        if stack[-1].tag == "p" or stack[-1].tag == tag == "li" or (tag in HEADINGS and stack[-1].tag in HEADINGS):
             stack.pop()  # these end where the next one begins
         if tag == "hr":
             continue
-        _, _, aside, article = stack[-1]
+        number += 1
+        top = stack[-1]
+        section = Section(tag, number, top.aside, top.article, top.marks, top.hints, top.others)
+        if tag == "main" or tag == "article" and not section.article and not section.others:
+            section.marks = section.hints = 0
         more = found["more"]
         if more:
-            words = {w for groups in NAMES.findall(more) for w in re.split(r"[^a-z]+", " ".join(groups).lower())}
-            aside = aside or bool(words & BOILERPLATE) and not tag == "body" or bool(UNSEEN.search(more))
-            article = article or bool(words & ARTICLE)
-        aside = aside or tag in ASIDE or tag == "header" and not article
-        number += 1
-        stack.append((tag, number, aside, article or tag in ("article", "main")))
+            mark, hint, article, others = name_marks(" ".join("".join(groups) for groups in NAMES.findall(more)))
+            section.marks += (mark and tag != "body") + bool(UNSEEN.search(more))
+            section.hints += hint and tag != "body"
+            section.article |= article
+            section.others |= others
+        section.hints += tag == "form"
+        section.aside |= tag in ASIDE or tag == "header" and not section.article
+        section.article |= tag in ("article", "main")
+        stack.append(section)
     parts.append(html[at:])
     flush()
+
+    # The marks that stand around all prose of the page do not count.
+    marks = min((m for m, _, prose in marked if prose), default=0)
+    hints = min((h for m, h, prose in marked if prose and m == marks), default=0)
+    for block, (m, h, _) in zip(blocks, marked, strict=True):
+        block.boilerplate += SURE if m > marks else HINT if h > hints else 0
     return blocks
 
 

@@ -36,6 +36,22 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[2] == found[3] == ""
 
 
+def test_articles_in_marked_wrappers_are_kept():
+    # Pages made up for the test.
+    text = ["Rain and wind", "It rained all day, and the wind blew from the west. " * 5, "Then it stopped.", "The river rose by a metre. " * 9]
+    story = f"<h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:])
+    around = ('<nav><a href="/">Home</a></nav>%s<div class="comments"><article><p>' + "Great article, thank you for it. " * 9
+              + '</p></article></div><div class="cookie-banner">We use cookies.</div><footer>Contact us.</footer>')
+    wrappers = ["<div class='page has-sidebar'><article>%s</article></div>", "<div class='no-sidebar'>%s</div>",
+                "<div class='post comments-open'>%s</div>", "<div class='overflow-hidden'>%s</div>",
+                "<div class='social'><article>%s</article></div>", "<div class='widget'><main>%s</main></div>", "<div>%s</div>"]
+    expected = "\n".join(t.strip() for t in text)
+    for wrapper in wrappers:
+        assert main_text.main_text("<body>" + around % (wrapper % story) + "</body>") == expected, wrapper
+        for outer in ("<form id='aspnetForm'>%s</form>", "<div class='search'>%s</div>", "<div style='display:none'>%s</div>"):
+            assert main_text.main_text("<body>" + outer % (around % (wrapper % story)) + "</body>") == expected, (outer, wrapper)
+
+
 def test_replies_join_what_they_quote(spark):
     # Messages made up for the test.
     rows = [(1, 10, "Shall we meet?"), (2, 20, "On Monday Ann wrote:\n> Shall we  meet?\nYes, at noon."),
