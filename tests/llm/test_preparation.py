@@ -63,6 +63,19 @@ def test_replies_join_what_they_quote(spark):
     assert quotes.conversations(messages.where("false")).count() == 0
 
 
+def test_interleaved_conversations_stay_apart(spark):
+    # Messages made up for the test.  Others write the same lines before the replies come.
+    rows = [(1, "Lunch?"), (2, "Tennis?"), (3, "> Lunch?\nThanks\nSee you Monday"), (4, "> Tennis?\nThanks"), (5, "See you Monday"),
+            (6, "> Thanks\nWelcome\n> See you Monday\nFine"),              # quotes both lines of 3
+            (7, ">> Lunch?\n> Thanks\nAt noon"),                          # one line of 3, and what 3 quoted
+            (8, ">> Tennis?\n> Thanks\nAt six"),                          # 4
+            (9, ">> Lunch?\n> No, a message that is missing\nPity"),       # bridged to 1
+            (10, ">>> Tennis?\n>> Thanks\n> Lost as well\nPity")]          # bridged to 4
+    messages = spark.createDataFrame([(i, i, text) for i, text in rows], "message_id long, sent long, text string")
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in quotes.conversations(messages).collect()}
+    assert found == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (2, 2), 5: (5, None), 6: (1, 3), 7: (1, 3), 8: (2, 4), 9: (1, 1), 10: (2, 4)}
+
+
 def test_long_conversations_and_common_lines_span_ranges(spark):
     # Messages made up for the test: one chain of replies, in which every message also says hello.
     chain = [(i, i, f"> line {i - 1}\n> hello\nline {i}\nhello" if i else "line 0\nhello") for i in range(300)]
