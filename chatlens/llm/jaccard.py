@@ -105,14 +105,14 @@ def _describe(words: int, percent: int):
         seen: set[bytes] = set()
         for batch in batches:
             sizes, names, keys = [], [], []
-            for text in batch.column(1).to_pylist():
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 hashes = shingle_set(text, words)
                 name = np.array([mix(hashes).sum(), mix(hashes ^ np.uint64(0x5555)).sum()], np.uint64).tobytes()
                 sizes.append(len(hashes))
                 names.append(name)
-                # One of the copies that a task meets is enough to find links.
-                keys.append(np.zeros(0, np.uint64) if name in seen else segment_keys(hashes, percent, classes))
-                if len(seen) < 1_000_000:
+                # One of the copies that a task meets is enough to find links, but rows without an id have none.
+                keys.append(np.zeros(0, np.uint64) if doc_id is None or name in seen else segment_keys(hashes, percent, classes))
+                if doc_id is not None and len(seen) < 1_000_000:
                     seen.add(name)
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)

@@ -49,6 +49,12 @@ def test_near_copies_equal_brute_force(spark):
         assert found == brute_groups(rows, size, percent)
 
 
+def test_copies_without_an_id_hide_no_links(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, f"{text} more")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard.near_copies(docs).collect()} == {None: None, 1: 1, 2: 1}
+
+
 def test_every_similar_pair_shares_a_segment():
     rng = jaccard.np.random.default_rng(3)
     for percent in (80, 85):
