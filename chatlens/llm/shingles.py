@@ -18,12 +18,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span ``[start, end)`` of the bytes ``raw``.
+
+    All spans are hashed at once: a running polynomial over the bytes, cut at
+    the spans and shifted back to their starts.
+    """
+    ones = np.full(len(raw), _BASE)
+    ones[:1] = 1
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * np.cumprod(ones))))
+    ones = np.full(len(raw), _INVERSE)
+    ones[:1] = 1
+    return mix((total[end] - total[start]) * np.cumprod(ones)[start] + (end - start).astype(np.uint64))
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each word, with A to Z in lower case.
 
-    Words are separated by the six ASCII white-space characters.  All words
-    are hashed at once: a running polynomial over the bytes, cut at the words
-    and shifted back to their starts.
+    Words are separated by the six ASCII white-space characters.
     """
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if not len(raw):
@@ -34,12 +46,7 @@ def word_hashes(text: str | None) -> np.ndarray:
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return np.zeros(0, np.uint64)
-    ones = np.full(len(raw), _BASE)
-    ones[0] = 1
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[raw + np.uint8(32) * capital] * np.cumprod(ones))))
-    ones = np.full(len(raw), _INVERSE)
-    ones[0] = 1
-    return mix((total[end] - total[start]) * np.cumprod(ones)[start] + (end - start).astype(np.uint64))
+    return span_hashes(raw + np.uint8(32) * capital, start, end)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
