@@ -2,22 +2,26 @@
 
 Phrases of up to five words are counted by dynamic itemset counting.  The
 corpus is cut into shards that are scanned in turn, over and over.  The first
-round counts all words.  A longer phrase is counted from the moment when both
-phrases that are one word shorter (without its last and without its first
-word) have reached the threshold, beside all shorter ones.  It is complete when
-it has been counted in every shard once.  Lengths so share their scans instead
-of taking one pass over the corpus each.
-
-The phrases that have reached the threshold are kept as bits of a filter of
-fixed size, which every task gets.  A phrase may pass it by mistake and is then
-counted in vain; none is missed.  A shard keeps the filter of its last scan, so
-each phrase is counted in it exactly once.
+round counts all words.  A longer phrase is counted, beside all shorter ones,
+as soon as both phrases that are one word shorter (without its last and
+without its first word) look frequent: they have a good part of their share of
+the threshold in some shard.  A phrase is complete when it has been counted in
+every shard once.  The scans end when this holds for all phrases whose shorter
+ones have reached the threshold.  Lengths so share their scans instead of
+taking one pass over the corpus each.
+
+The scans count hashes.  Those that look frequent are kept as bits of a filter
+of fixed size, which every task gets.  A phrase may pass it by mistake and is
+then counted in vain; none is missed.  A shard keeps the filter of its last scan,
+so each phrase is counted in it exactly once.  A last scan counts what has
+reached the threshold again, by its text, so equal hashes change no result.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +36,12 @@ from chatlens.sources.store import run_folder
 
 LONGEST = 5
 SHARDS = 4
+# Part of its even share of the threshold with which a phrase looks frequent.
+EARLY = 1 / 3
 # Bits of the filter, 16 MB.
 FILTER_BITS = 1 << 27
-# Bytes of text that a task counts at a time.
-WINDOW = 1 << 21
+# Bytes of text that a task counts at a time, and that it names phrases of.
+WINDOW, NAMING_WINDOW = 1 << 19, 1 << 22
 
 # Spaces and tabs part words; these marks and line ends part pieces, over which no phrase reaches.
 _SPACES = b" \t"
@@ -45,7 +51,8 @@ _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 _IS_WORD = ~_IS_BREAK & ~np.isin(np.arange(256), list(_SPACES))
 _PLACES = np.random.default_rng(5).integers(1, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
 
-COUNTED = "lang string, words int, phrase string, n bigint"
+HASHED = "hash bigint, n int"
+NAMED = "lang string, words int, phrase string, n bigint"
 
 
 class Words:
@@ -71,7 +78,8 @@ class Words:
         total = tags[:n] + np.uint64(length)
         for i in range(length):
             total = total + self.hashes[i:i + n] * _PLACES[i]
-        return mix(total)
+        # The sign of the longest ones' hashes tells them apart: no phrase grows from them.
+        return mix(total) >> np.uint64(1) | np.uint64((length == LONGEST) << 63)
 
     def slices(self, at: np.ndarray, length: int) -> pa.Array:
         """The text of the phrases of ``length`` words that start at the words ``at``."""
@@ -91,67 +99,94 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[Words, int, np.ndarray, np.ndarray, list[str]]]:
+    """The words of ``text, lang`` rows, a window at a time.
+
+    Each comes with the number of leading words that the window before it has
+    shown already, as phrases may start in them, the place of each word's
+    language in a list, its tag, and the list.
+    """
+    for batch in batches:
+        names = pc.fill_null(batch.column(1), "und").dictionary_encode()
+        langs, codes = names.dictionary.to_pylist(), names.indices.to_numpy()
+        tags = np.array([_language_tag(lang) for lang in langs], np.uint64)
+        texts = [text or b"" for text in batch.column(0).cast(pa.binary()).to_pylist()]
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        joined = b"\n".join(texts)
+        at, end, known = 0, 0, 0
+        while end < len(joined):
+            cut = _PARTS.search(joined, end + size)
+            end = cut.start() if cut else len(joined)
+            words = Words(np.frombuffer(joined, np.uint8, end - at, at))
+            if len(words.first) > known:
+                lang = codes[np.searchsorted(starts, words.first + at, "right") - 1]
+                yield words, known, lang, tags[lang], langs
+            known = min(LONGEST - 1, len(words.first))
+            at = at + int(words.first[-known]) if known else end
+
+
 def _count(now: Broadcast, before: Broadcast | None):
     """A task that counts the phrases which ``now`` lets through and ``before`` did not.
 
     ``before`` is None for the first scan, which counts the words, too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = pc.fill_null(batch.column(1), "und").dictionary_encode()
-            langs, codes = names.dictionary.to_pylist(), names.indices.to_numpy()
-            tags = np.array([_language_tag(lang) for lang in langs], np.uint64)
-            texts = [text or b"" for text in batch.column(0).cast(pa.binary()).to_pylist()]
-            starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-            joined = b"\n".join(texts)
-            at, end, known = 0, 0, 0
-            while end < len(joined):
-                cut = _PARTS.search(joined, end + WINDOW)
-                end = cut.start() if cut else len(joined)
-                words = Words(np.frombuffer(joined, np.uint8, end - at, at))
-                if len(words.first) > known:
-                    lang = codes[np.searchsorted(starts, words.first + at, "right") - 1]
-                    yield from _counted(words, lang, tags[lang], langs, known, now, before)
-                # The last words are read again, as phrases may start in them.
-                known = min(LONGEST - 1, len(words.first))
-                at = at + int(words.first[-known]) if known else end
+        for words, known, _, tags, _ in _windows(batches, WINDOW):
+            found, shorter = [], None
+            for length in range(1, LONGEST + 1):
+                hashes = words.phrases(length, tags)
+                if not len(hashes):
+                    break
+                if shorter is None:
+                    counts = np.full(len(hashes), before is None)
+                else:
+                    frequent = _passes(now.value, shorter)
+                    counts = frequent[:-1] & frequent[1:] & (words.piece[:len(hashes)] == words.piece[length - 1:])
+                    if before is not None and counts.any():
+                        frequent = _passes(before.value, shorter)
+                        counts &= ~(frequent[:-1] & frequent[1:])
+                counts[:max(0, known - length + 1)] = False
+                found.append(hashes[counts])
+                shorter = hashes
+            hashes, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int32))], names=["hash", "n"])
     return run
 
 
-def _counted(words: Words, lang: np.ndarray, tags: np.ndarray, langs: list[str], known: int,
-             now: Broadcast, before: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    shorter = None
-    for length in range(1, LONGEST + 1):
-        hashes = words.phrases(length, tags)
-        if not len(hashes):
-            return
-        if shorter is None:
-            counts = np.full(len(hashes), before is None)
-        else:
-            counts = words.piece[:len(hashes)] == words.piece[length - 1:]
-            frequent = _passes(now.value, shorter)
-            counts &= frequent[:-1] & frequent[1:]
-            if before is not None:
-                frequent = _passes(before.value, shorter)
-                counts &= ~(frequent[:-1] & frequent[1:])
-        counts[:max(0, known - length + 1)] = False
-        at = np.flatnonzero(counts)
-        if len(at):
-            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.record_batch([pa.array(langs).take(pa.array(lang[at])), pa.array(np.full(len(at), length, np.int32)),
-                                   words.slices(at, length), pa.array(n)], names=["lang", "words", "phrase", "n"])
-        shorter = hashes
-
-
-def _filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives the place in the filter of each phrase (``lang``, ``words``, ``phrase``)."""
-    for batch in batches:
-        places = []
-        for lang, length, phrase in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            words = Words(np.frombuffer(phrase.encode(), np.uint8))
-            places.append(int(words.phrases(length, np.full(length, _language_tag(lang)))[0] % np.uint64(FILTER_BITS)))
-        yield pa.record_batch([pa.array(places, pa.int64())], names=["place"])
+def _name(reached: Broadcast):
+    """A task that counts the phrases which ``reached`` lets through, by their text.
+
+    A row of 0 words tells how many words a language has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, known, lang, tags, langs in _windows(batches, NAMING_WINDOW):
+            names, totals = pa.array(langs), np.bincount(lang[known:], minlength=len(langs))
+            yield pa.record_batch([names, pa.array(np.zeros(len(langs), np.int32)), pa.array([""] * len(langs)), pa.array(totals)],
+                                  names=["lang", "words", "phrase", "n"])
+            for length in range(1, LONGEST + 1):
+                hashes = words.phrases(length, tags)
+                counts = _passes(reached.value, hashes) & (words.piece[:len(hashes)] == words.piece[length - 1:])
+                counts[:max(0, known - length + 1)] = False
+                at = np.flatnonzero(counts)
+                if len(at):
+                    _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    yield pa.record_batch([names.take(pa.array(lang[at])), pa.array(np.full(len(at), length, np.int32)),
+                                           words.slices(at, length), pa.array(n)], names=["lang", "words", "phrase", "n"])
+    return run
+
+
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """The filter that lets ``hash`` through.
+
+    At most one row for each 64 bits of the filter comes to the driver.
+    """
+    place = F.col("hash").bitwiseAND(FILTER_BITS - 1)
+    rows = (hashes.groupBy(F.shiftright(place, 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")).alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -162,47 +197,44 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) ->
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
-    (docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"), F.pmod(F.xxhash64("text", "doc_id"), F.lit(shards)).alias("shard"))
+    (docs.select("text", "lang", F.pmod(F.xxhash64("text", "doc_id"), F.lit(shards)).alias("shard"))
      .write.partitionBy("shard").parquet(f"{folder}/texts"))
     texts = spark.read.schema("text string, lang string, shard int").parquet(f"{folder}/texts")
 
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    now = spark.sparkContext.broadcast(bits)
     scanned: dict[int, Broadcast] = {}  # the filter of each shard's last scan
-    scan = 0
-    while len(scanned) < shards or any(last is not now for last in scanned.values()):
-        shard = scan % shards
-        if scanned.get(shard) is not now:
-            counted = texts.where(F.col("shard") == shard).select("text", "lang").mapInArrow(_count(now, scanned.get(shard)), COUNTED)
-            (counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-             .write.parquet(f"{folder}/counts/scan={scan}"))
-            scanned[shard] = now
-            frequent = _reached(spark.read.schema(COUNTED).parquet(f"{folder}/counts"), least, shards)
-            places = frequent.where(F.col("words") < LONGEST).select("lang", "words", "phrase").mapInArrow(_filter_bits, "place bigint")
-            # At most one row for each 64 bits of the filter comes to the driver.
-            rows = (places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits"))
-                    .toArrow())
-            fresh = np.zeros(FILTER_BITS // 64, np.int64)
-            fresh[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-            fresh = fresh.view(np.uint8) | bits
-            if not np.array_equal(fresh, bits):
-                bits = fresh
-                now = spark.sparkContext.broadcast(bits)
-        scan += 1
-    counts = spark.read.schema(COUNTED).parquet(f"{folder}/counts")
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    return corpus.stored(frequent, "frequent-phrases"), totals
-
-
-def _reached(counts: DataFrame, least: int, shards: int) -> DataFrame:
-    """The phrases whose counts add up to ``least``.
-
-    These have at least their share of it in some shard, which few phrases
-    have, so only the counts of those few are added up.
-    """
-    keys = ["lang", "words", "phrase"]
-    likely = counts.where(F.col("n") >= -(-least // shards)).select(*keys).distinct()
-    return counts.join(likely, keys, "left_semi").groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    now = spark.sparkContext.broadcast(np.zeros(FILTER_BITS // 8, np.uint8))
+    number = 0
+
+    def scan(shard: int) -> None:
+        nonlocal number, now
+        counted = texts.where(F.col("shard") == shard).select("text", "lang").mapInArrow(_count(now, scanned.get(shard)), HASHED)
+        path = f"{folder}/counts/scan={number}"
+        counted.groupBy("hash").agg(F.sum("n").cast("int").alias("n")).write.parquet(path)
+        scanned[shard] = now
+        number += 1
+        frequent = spark.read.schema(HASHED).parquet(path).where((F.col("n") >= EARLY * least / shards) & (F.col("hash") >= 0))
+        now = spark.sparkContext.broadcast(now.value | _filter(frequent))
+
+    for shard in [*range(shards), *range(shards)]:
+        scan(shard)
+    while True:
+        counts = spark.read.schema(HASHED).parquet(f"{folder}/counts")
+        # What reaches the threshold has its even share in some shard, which
+        # few phrases have, so only the counts of those few are added up.
+        likely = counts.where(F.col("n") >= least / shards).select("hash").distinct()
+        reached = corpus.stored(counts.join(likely, "hash", "left_semi").groupBy("hash").agg(F.sum("n").alias("n"))
+                                .where(F.col("n") >= least), "reached-phrases")
+        growing = _filter(reached.where("hash >= 0"))
+        late = [shard for shard, last in scanned.items() if np.any(growing & ~last.value)]
+        if not late:
+            break
+        now = spark.sparkContext.broadcast(now.value | growing)
+        for shard in late:
+            scan(shard)
+    reached = spark.sparkContext.broadcast(_filter(reached))
+    named = texts.select("text", "lang").mapInArrow(_name(reached), NAMED).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    named = corpus.stored(named.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
+    return named.where("words > 0"), named.where("words = 0").select("lang", F.col("n").alias("total"))
 
 
 def _part(first: Column, length: Column) -> Column:

@@ -51,8 +51,9 @@ def made_up_texts():
 def test_collocations_equal_brute_force(spark, monkeypatch):
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
-    for window in (1 << 21, 50):  # a text is counted alike when its windows are tiny
+    for window in (1 << 20, 50):  # a text is counted alike when its windows are tiny
         monkeypatch.setattr(phrases, "WINDOW", window)
+        monkeypatch.setattr(phrases, "NAMING_WINDOW", window)
         found = phrases.collocations(docs, least=20, places=60).collect()
         assert sorted(tuple(r) for r in found) == brute_collocations(rows, 20, 60)
 
