@@ -38,8 +38,9 @@ LONGEST = 5
 SHARDS = 4
 # Part of its even share of the threshold with which a phrase looks frequent.
 EARLY = 1 / 3
-# Bits of the filter, 16 MB.
-FILTER_BITS = 1 << 27
+# Bits of the filter, 2 MB.  Several times the number of frequent phrases keeps
+# mistaken ones rare; a smaller filter only costs time.
+FILTER_BITS = 1 << 24
 # Bytes of text that a task counts at a time, and that it names phrases of.
 WINDOW, NAMING_WINDOW = 1 << 19, 1 << 22
 
@@ -176,24 +177,24 @@ def _name(reached: Broadcast):
     return run
 
 
-def _filter(hashes: DataFrame) -> np.ndarray:
+def _filter(hashes: DataFrame, size: int) -> np.ndarray:
     """The filter that lets ``hash`` through.
 
     At most one row for each 64 bits of the filter comes to the driver.
     """
-    place = F.col("hash").bitwiseAND(FILTER_BITS - 1)
+    place = F.col("hash").bitwiseAND(size - 1)
     rows = (hashes.groupBy(F.shiftright(place, 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")).alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits = np.zeros(size // 64, np.int64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits.view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to five words that occur ``least`` times in a language.
 
     Returns them as ``lang, words, phrase, n``, and the number of words of
-    every language as ``lang, total``.
+    every language as ``lang, total``.  ``filter_bits`` is a power of two.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "phrases")
@@ -202,7 +203,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) ->
     texts = spark.read.schema("text string, lang string, shard int").parquet(f"{folder}/texts")
 
     scanned: dict[int, Broadcast] = {}  # the filter of each shard's last scan
-    now = spark.sparkContext.broadcast(np.zeros(FILTER_BITS // 8, np.uint8))
+    now = spark.sparkContext.broadcast(np.zeros(filter_bits // 8, np.uint8))
     number = 0
 
     def scan(shard: int) -> None:
@@ -210,10 +211,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) ->
         counted = texts.where(F.col("shard") == shard).select("text", "lang").mapInArrow(_count(now, scanned.get(shard)), HASHED)
         path = f"{folder}/counts/scan={number}"
         counted.groupBy("hash").agg(F.sum("n").cast("int").alias("n")).write.parquet(path)
-        scanned[shard] = now
+        outdated, scanned[shard] = scanned.get(shard), now
+        if outdated is not None and outdated not in scanned.values():
+            outdated.destroy()
         number += 1
         frequent = spark.read.schema(HASHED).parquet(path).where((F.col("n") >= EARLY * least / shards) & (F.col("hash") >= 0))
-        now = spark.sparkContext.broadcast(now.value | _filter(frequent))
+        now = spark.sparkContext.broadcast(now.value | _filter(frequent, filter_bits))
 
     for shard in [*range(shards), *range(shards)]:
         scan(shard)
@@ -224,14 +227,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, shards: int = SHARDS) ->
         likely = counts.where(F.col("n") >= least / shards).select("hash").distinct()
         reached = corpus.stored(counts.join(likely, "hash", "left_semi").groupBy("hash").agg(F.sum("n").alias("n"))
                                 .where(F.col("n") >= least), "reached-phrases")
-        growing = _filter(reached.where("hash >= 0"))
+        growing = _filter(reached.where("hash >= 0"), filter_bits)
         late = [shard for shard, last in scanned.items() if np.any(growing & ~last.value)]
         if not late:
             break
         now = spark.sparkContext.broadcast(now.value | growing)
         for shard in late:
             scan(shard)
-    reached = spark.sparkContext.broadcast(_filter(reached))
+    reached = spark.sparkContext.broadcast(_filter(reached, filter_bits))
     named = texts.select("text", "lang").mapInArrow(_name(reached), NAMED).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     named = corpus.stored(named.where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
     return named.where("words > 0"), named.where("words = 0").select("lang", F.col("n").alias("total"))
