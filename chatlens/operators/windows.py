@@ -20,14 +20,16 @@ not once per window; partial aggregation before the shuffle collapses a busy
 channel's pane on each map task, and hashing ``(channel, pane)`` spreads a
 hot channel over many reducers.  The much smaller pane rows are then
 fanned out to their ``size / gcd`` windows and summed per
-``(channel, window_end)``.  With tumbling windows the second step vanishes.
+``(channel, window_end)``.  Panes can also be stored and summed later, together
+with those of other batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens import settings
@@ -61,47 +63,41 @@ def window_membership(messages: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
                     F.timestamp_micros(F.col("end_idx") * slide_us).alias("window_end")))
 
 
-def _last_attributes():
-    return F.max_by(F.struct("viewers", "game"), F.struct("ts", "seq"))
+def message_panes(messages: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
+                  slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Messages folded into panes: ``channel, pane, count, messageLength, last``.
 
-
-def channel_status(messages: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
-                   slide_s: int = settings.WINDOW_SLIDE_S, clock: str = "24h") -> DataFrame:
-    """Decoded messages -> status rows, one per channel and non-empty window.
-
-    Input columns: ``seq, ts, channel, viewers, game, message``.  Output:
-    ``channel, date, time, count, viewers, game, messageLength, window_end``.
+    ``pane`` numbers the panes of ``gcd(size, slide)`` seconds since the epoch.
+    ``last`` holds ``ts, seq, viewers, game`` of the pane's last message.  Panes
+    of several sets of messages add up to the status of all of them, see
+    :func:`status_of_panes`.
     """
     check_window(size_s, slide_s)
-    pane_s = gcd(size_s, slide_s)
-    pane_us = pane_s * _US
-    panes = (messages
-             .select("channel", "ts", "seq", "viewers", "game",
-                     word_count("message").cast("long").alias("words"),
-                     floor_div(F.unix_micros("ts"), pane_us).alias("pane"))
-             .groupBy("channel", "pane")
-             .agg(F.count(F.lit(1)).alias("count"),
-                  F.sum("words").alias("messageLength"),
-                  _last_attributes().alias("last")))
-    if pane_s == size_s:  # tumbling: each pane is a window
-        windows = panes.select("channel", "count", "messageLength", "last",
-                               F.timestamp_micros((F.col("pane") + 1) * pane_us).alias("window_end"))
-    else:
-        # pane [p, p + g) lies in the windows whose end e is a multiple of
-        # slide with p < e <= p + size.
-        slide_us = slide_s * _US
-        start_us = F.col("pane") * pane_us
-        first = floor_div(start_us, slide_us) + 1
-        last = floor_div(start_us + F.lit(size_s * _US), slide_us)
-        windows = (panes
-                   .select("channel", "pane", "count", "messageLength", "last",
-                           F.explode(F.sequence(first, last)).alias("end_idx"))
-                   .groupBy("channel", "end_idx")
-                   .agg(F.sum("count").alias("count"),
-                        F.sum("messageLength").alias("messageLength"),
-                        F.max_by("last", "pane").alias("last"))
-                   .select("channel", "count", "messageLength", "last",
-                           F.timestamp_micros(F.col("end_idx") * slide_us).alias("window_end")))
+    return (messages
+            .select("channel", F.struct("ts", "seq", "viewers", "game").alias("last"),
+                    word_count("message").cast("long").alias("words"),
+                    floor_div(F.unix_micros("ts"), gcd(size_s, slide_s) * _US).alias("pane"))
+            .groupBy("channel", "pane")
+            .agg(F.count(F.lit(1)).alias("count"), F.sum("words").alias("messageLength"), F.max("last").alias("last")))
+
+
+def pane_windows(panes: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
+                 slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Each pane with every window that holds it, as ``window_no``: its end in slides."""
+    # Pane [p, p + g) lies in the windows whose end e is a multiple of slide with p < e <= p + size.
+    start_us = F.col("pane") * (gcd(size_s, slide_s) * _US)
+    first = floor_div(start_us, slide_s * _US) + 1
+    last = floor_div(start_us + F.lit(size_s * _US), slide_s * _US)
+    return panes.withColumn("window_no", F.explode(F.sequence(first, last)))
+
+
+def window_status(placed: DataFrame, slide_s: int = settings.WINDOW_SLIDE_S, clock: str = "24h",
+                  extra: Sequence[Column] = ()) -> DataFrame:
+    """Status rows of panes placed by :func:`pane_windows`, with ``extra`` aggregates."""
+    windows = (placed.groupBy("channel", "window_no")
+               .agg(F.sum("count").alias("count"), F.sum("messageLength").alias("messageLength"), F.max("last").alias("last"), *extra)
+               .withColumn("window_end", F.timestamp_micros(F.col("window_no") * (slide_s * _US))))
+    known = {"channel", "window_no", "count", "messageLength", "last", "window_end"}
     return windows.select(
         "channel",
         date_key("window_end").alias("date"),
@@ -111,9 +107,20 @@ def channel_status(messages: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
         F.col("last.game").alias("game"),
         F.col("messageLength").cast("long").alias("messageLength"),
         "window_end",
+        *[c for c in windows.columns if c not in known],
     )
 
 
+def channel_status(messages: DataFrame, size_s: int = settings.WINDOW_SIZE_S,
+                   slide_s: int = settings.WINDOW_SLIDE_S, clock: str = "24h") -> DataFrame:
+    """Decoded messages -> status rows, one per channel and non-empty window.
+
+    Input columns: ``seq, ts, channel, viewers, game, message``.  Output:
+    ``channel, date, time, count, viewers, game, messageLength, window_end``.
+    """
+    return window_status(pane_windows(message_panes(messages, size_s, slide_s), size_s, slide_s), slide_s, clock)
+
+
 def legacy_store_view(legacy_status: DataFrame) -> DataFrame:
     """What a store keyed ``(channel, date, time)`` keeps of 12-hour-clock rows.
 

@@ -7,10 +7,14 @@ working root and return what the job wrote, read back.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import settings
+from chatlens.functions.arith import MICROS, floor_div
+from chatlens.functions.timekeys import date_key
 from chatlens.operators import envelopes as E
 from chatlens.operators import history as H
 from chatlens.operators import scores as S
@@ -72,14 +76,15 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
     * ``records`` - every envelope of the batch parsed once, by ``kind``:
       ``decoded`` rows with their typed fields, ``quarantine`` rows (not one
       JSON object) with their raw text and reason;
-    * ``history`` - status rows of the batch;
+    * ``panes`` - the decoded messages of the batch folded per channel and
+      pane.  The panes of all batches add up to the history, so a window whose
+      messages come in several batches counts all of them (:func:`read_status`);
     * ``latest`` - the versioned scores table.
 
-    Status is computed once from the decoded records (Parquet columns, not
-    JSON) and written to history.  A batch newer than all stored ones is
-    folded into the latest scores.  Any other is a rerun: it replaces all that
-    the batch wrote before, and the scores are derived from the whole history,
-    so that none of a withdrawn window stays.
+    A batch newer than all stored ones only touches the windows that hold its
+    messages; their scores are folded into the latest ones.  Any other is a
+    rerun: it replaces all that the batch wrote before, and the scores are
+    derived from the whole history, so that none of a withdrawn window stays.
     """
     spark = envelopes.sparkSession
     kind = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine"))
@@ -88,26 +93,58 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
                        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                        "reason", "ts", "channel", "viewers", "game", "message", "decoded",
                        kind.alias("kind")))
+    newest = store.newest_batch(spark, f"{root}/records")
     store.write_batch(records, f"{root}/records", batch_id, "kind")
-    decoded = (read_records(spark, root, "decoded")
-               .where(F.col("batch_id") == int(batch_id))
-               .select("seq", "ts", "channel", "viewers", "game", "message"))
-    status = W.channel_status(decoded, size_s, slide_s)
-    newest = store.newest_batch(spark, f"{root}/history")
-    store.write_history(status, f"{root}/history", batch_id)
-    history = store.read_history_store(spark, f"{root}/history")
+    decoded = read_records(spark, root, "decoded").where(F.col("batch_id") == int(batch_id))
+    add_messages(decoded, root, batch_id, size_s, slide_s)
     if newest is None or batch_id > newest:
-        latest = S.latest_scores(history.where(F.col("batch_id") == int(batch_id)).select(*STATUS_COLUMNS), size_s)
+        latest = S.latest_scores(batch_status(spark, root, batch_id, size_s, slide_s), size_s)
         previous = store.read_current(spark, f"{root}/latest", schemas.SCORES)
-        # A window that both hold was corrected by this batch.
+        # A window that both hold has new messages in this batch.
         previous = previous.join(latest, ["channel", "window_end"], "left_anti").select(*latest.columns)
         latest = S.newest_scores(previous.unionByName(latest))
     else:
-        latest = S.latest_scores(H.resolve_history(history).select(*STATUS_COLUMNS), size_s)
+        latest = S.latest_scores(read_status(spark, root, size_s, slide_s), size_s)
     store.write_version(latest, f"{root}/latest")
     return f"{root}/latest"
 
 
+def add_messages(messages: DataFrame, root: str, batch_id: int, size_s: int = settings.WINDOW_SIZE_S,
+                 slide_s: int = settings.WINDOW_SLIDE_S) -> None:
+    """Store decoded messages, folded into panes, as one batch of the history at ``root``."""
+    panes = W.message_panes(messages, size_s, slide_s)
+    starts = F.timestamp_seconds(F.col("pane") * gcd(size_s, slide_s))
+    panes = panes.withColumn("date", date_key(starts)).repartitionByRange("date", "channel", "pane")
+    store.write_batch(panes.sortWithinPartitions("date", "channel", "pane"), f"{root}/panes", batch_id, "date")
+
+
+def read_status(spark: SparkSession, root: str, size_s: int = settings.WINDOW_SIZE_S,
+                slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """The history at ``root``: status over the messages of all batches.
+
+    ``last_batch`` is the greatest batch that added a message to the window.
+    """
+    panes = store.read_batches(spark, f"{root}/panes", schemas.PANES)
+    return W.window_status(W.pane_windows(panes, size_s, slide_s), slide_s, extra=[F.max("batch_id").alias("last_batch")])
+
+
+def batch_status(spark: SparkSession, root: str, batch_id: int, size_s: int = settings.WINDOW_SIZE_S,
+                 slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Status of the windows that hold messages of one batch, over all batches.
+
+    Of the stored panes only those near the batch's are read.
+    """
+    panes = store.read_batches(spark, f"{root}/panes", schemas.PANES)
+    mine = panes.where(F.col("batch_id") == int(batch_id))
+    reach = size_s // gcd(size_s, slide_s)
+    first, last = (mine.select(f(F.struct("pane", "date"))).scalar() for f in (F.min, F.max))
+    day_before = F.date_format(F.date_sub(F.to_date(first["date"], "yyyyMMdd"), 1), "yyyyMMdd")
+    day_after = F.date_format(F.date_add(F.to_date(last["date"], "yyyyMMdd"), 1), "yyyyMMdd")
+    near = panes.where(F.col("date").between(day_before, day_after) & F.col("pane").between(first["pane"] - reach, last["pane"] + reach))
+    touched = W.pane_windows(mine, size_s, slide_s).select("channel", "window_no").distinct()
+    return W.window_status(W.pane_windows(near, size_s, slide_s).join(touched, ["channel", "window_no"], "left_semi"), slide_s)
+
+
 def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Records of the consumer job at ``root`` of one kind (all batches)."""
     return store.read_batches(spark, f"{root}/records", schemas.CONSUMER_RECORDS).where(F.col("kind") == kind)
@@ -145,6 +182,23 @@ def merge_status_into_history(spark: SparkSession, folder: str) -> DataFrame:
         *schemas.MERGED_HISTORY.fieldNames())
 
 
+def scheduled_consumer_runs(spark: SparkSession, folder: str, every_s: int = 600) -> DataFrame:
+    """The consumer as a scheduled job: one run for each interval of arrivals.
+
+    Every run reads only the records that arrived in its interval.  Returns
+    the history after the last one; ``last_run`` is the start of the latest
+    run that added a message to the window.
+    """
+    envelopes = tables.chat_envelopes(spark, folder)
+    root = store.run_folder(spark, "scheduled")
+    start = floor_div(F.unix_micros("arrival_ts"), every_s * MICROS) * every_s
+    # One row per run: the schedule, not the data.
+    for run in sorted(row.run for row in envelopes.select(start.alias("run")).distinct().collect()):
+        begin, end = (F.timestamp_seconds(F.lit(second)) for second in (run, run + every_s))
+        run_consumer_batch(envelopes.where((F.col("arrival_ts") >= begin) & (F.col("arrival_ts") < end)), root, run)
+    return read_status(spark, root).select(*STATUS_COLUMNS, F.timestamp_seconds("last_batch").alias("last_run"))
+
+
 def analytics_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole consumer job in batch; returns the latest-scores table it wrote."""
     latest_root = run_consumer_batch(tables.chat_envelopes(spark, folder),

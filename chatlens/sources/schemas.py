@@ -110,6 +110,11 @@ CONSUMER_RECORDS = _s(("seq", LongType()), ("slot", IntegerType()), ("slot_offse
                       ("game", StringType()), ("message", StringType()), ("decoded", BooleanType()),
                       ("batch_id", LongType()), ("kind", StringType()))
 
+# Messages of one batch folded per channel and pane; they add up to channel status.
+PANES = _s(("channel", StringType()), ("pane", LongType()), ("count", LongType()), ("messageLength", LongType()),
+           ("last", _s(("ts", TimestampType()), ("seq", LongType()), ("viewers", IntegerType()), ("game", StringType()))),
+           ("date", StringType()), ("batch_id", LongType()))
+
 # Parsed directory pages as the roster stream stores them.
 STORED_PAGE_LISTINGS = StructType(PAGE_LISTINGS.fields + [StructField("poll_day", StringType(), True),
                                                           StructField("batch_id", LongType(), True)])

@@ -56,13 +56,45 @@ def test_rerun_on_less_input_leaves_only_its_own_rows(spark, sf001):
     jobs.run_consumer_batch(envelopes, root)
     latest_root = jobs.run_consumer_batch(fewer, root)   # the batch again, on corrected input
     status = W.channel_status(E.decode_envelopes(fewer))
-    stored = store.read_history_store(spark, f"{root}/history").select(*schemas.STATUS.fieldNames())
+    stored = jobs.read_status(spark, root).select(*schemas.STATUS.fieldNames())
     assert not diff(stored.collect(), status.select(*stored.columns).collect())
     latest = store.read_current(spark, latest_root, schemas.SCORES)
     assert not diff(latest.collect(), S.latest_scores(status).select(*latest.columns).collect())
     assert not diff(jobs.read_quarantine(spark, root).collect(), E.rejected_envelopes(fewer).collect())
 
 
+def test_windows_that_span_batches_count_all_messages(spark):
+    root = store.run_folder(spark, "test_spans")
+
+    def batch(first, last, viewers):   # made-up messages, one a second, around midnight
+        start = dt.datetime(2024, 1, 1, 23, 59, 50)
+        rows = [(i, 0, i, start, f'{{"Time": "{(start + dt.timedelta(seconds=i)).isoformat()}.000Z", "Channel": "a", '
+                 f'"Viewers": {viewers}, "Game": "g", "Message": "one two"}}') for i in range(first, last)]
+        return spark.createDataFrame(rows, schemas.CHAT_ENVELOPES)
+
+    early, late = batch(0, 13, 5), batch(13, 25, 9)
+    expected = W.channel_status(E.decode_envelopes(early.union(late))).collect()
+    for number, rows in ((1, early), (2, late), (1, early), (2, late)):   # the last two repeat the runs
+        latest_root = jobs.run_consumer_batch(rows, root, number)
+        if number == 2:
+            assert not diff(jobs.read_status(spark, root).drop("last_batch").collect(), expected)
+            scores = S.latest_scores(spark.createDataFrame(expected, schemas.STATUS)).collect()
+            assert not diff(store.read_current(spark, latest_root, schemas.SCORES).collect(), scores)
+    jobs.run_consumer_batch(batch(0, 0, 0), root, 3)   # an empty run
+    assert not diff(jobs.read_status(spark, root).drop("last_batch").collect(), expected)
+
+
+def test_latest_scores_follow_every_scheduled_run(spark, sf001):
+    envelopes = tables.chat_envelopes(spark, sf001)
+    root = store.run_folder(spark, "test_runs")
+    cuts = ["2026-03-13", "2026-03-13 23:00:05", "2026-03-13 23:40:00", "2026-03-15"]
+    for number in range(3):
+        latest_root = jobs.run_consumer_batch(envelopes.where(f"arrival_ts >= '{cuts[number]}' AND arrival_ts < '{cuts[number + 1]}'"), root, number)
+        so_far = W.channel_status(E.decode_envelopes(envelopes.where(f"arrival_ts < '{cuts[number + 1]}'")))
+        latest = store.read_current(spark, latest_root, schemas.SCORES)
+        assert not diff(latest.collect(), S.latest_scores(so_far).select(*latest.columns).collect())
+
+
 def test_batches_of_only_good_or_only_bad_records(spark, sf001):
     envelopes = tables.chat_envelopes(spark, sf001)
     bad = E.rejected_envelopes(envelopes).select("seq")
