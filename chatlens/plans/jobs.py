@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import settings
@@ -94,11 +94,10 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
                        "reason", "ts", "channel", "viewers", "game", "message", "decoded",
                        kind.alias("kind")))
     newest = store.newest_batch(spark, f"{root}/records")
-    store.write_batch(records, f"{root}/records", batch_id, "kind")
-    decoded = read_records(spark, root, "decoded").where(F.col("batch_id") == int(batch_id))
-    add_messages(decoded, root, batch_id, size_s, slide_s)
+    records = store.write_batch(records, f"{root}/records", batch_id, "kind", schemas.CONSUMER_RECORDS)
+    panes = add_messages(records.where("kind = 'decoded'"), root, batch_id, size_s, slide_s)
     if newest is None or batch_id > newest:
-        latest = S.latest_scores(batch_status(spark, root, batch_id, size_s, slide_s), size_s)
+        latest = S.latest_scores(status_around(panes, root, size_s, slide_s), size_s)
         previous = store.read_current(spark, f"{root}/latest", schemas.SCORES)
         # A window that both hold has new messages in this batch.
         previous = previous.join(latest, ["channel", "window_end"], "left_anti").select(*latest.columns)
@@ -110,12 +109,15 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
 
 
 def add_messages(messages: DataFrame, root: str, batch_id: int, size_s: int = settings.WINDOW_SIZE_S,
-                 slide_s: int = settings.WINDOW_SLIDE_S) -> None:
-    """Store decoded messages, folded into panes, as one batch of the history at ``root``."""
+                 slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Store decoded messages, folded into panes, as one batch of the history at ``root``; return the panes."""
     panes = W.message_panes(messages, size_s, slide_s)
-    starts = F.timestamp_seconds(F.col("pane") * gcd(size_s, slide_s))
-    panes = panes.withColumn("date", date_key(starts)).repartitionByRange("date", "channel", "pane")
-    store.write_batch(panes.sortWithinPartitions("date", "channel", "pane"), f"{root}/panes", batch_id, "date")
+    panes = panes.withColumn("date", date_key(_pane_start(F.col("pane"), size_s, slide_s)))
+    return store.write_batch(panes.sortWithinPartitions("date", "channel", "pane"), f"{root}/panes", batch_id, "date", schemas.PANES)
+
+
+def _pane_start(pane: Column, size_s: int, slide_s: int) -> Column:
+    return F.timestamp_seconds(pane * gcd(size_s, slide_s))
 
 
 def read_status(spark: SparkSession, root: str, size_s: int = settings.WINDOW_SIZE_S,
@@ -128,20 +130,19 @@ def read_status(spark: SparkSession, root: str, size_s: int = settings.WINDOW_SI
     return W.window_status(W.pane_windows(panes, size_s, slide_s), slide_s, extra=[F.max("batch_id").alias("last_batch")])
 
 
-def batch_status(spark: SparkSession, root: str, batch_id: int, size_s: int = settings.WINDOW_SIZE_S,
-                 slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
-    """Status of the windows that hold messages of one batch, over all batches.
+def status_around(panes: DataFrame, root: str, size_s: int = settings.WINDOW_SIZE_S,
+                  slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Status of the windows that hold ``panes`` of one batch, over all batches at ``root``.
 
-    Of the stored panes only those near the batch's are read.
+    Of the stored panes only the dates and times around these are read.
     """
-    panes = store.read_batches(spark, f"{root}/panes", schemas.PANES)
-    mine = panes.where(F.col("batch_id") == int(batch_id))
     reach = size_s // gcd(size_s, slide_s)
-    first, last = (mine.select(f(F.struct("pane", "date"))).scalar() for f in (F.min, F.max))
-    day_before = F.date_format(F.date_sub(F.to_date(first["date"], "yyyyMMdd"), 1), "yyyyMMdd")
-    day_after = F.date_format(F.date_add(F.to_date(last["date"], "yyyyMMdd"), 1), "yyyyMMdd")
-    near = panes.where(F.col("date").between(day_before, day_after) & F.col("pane").between(first["pane"] - reach, last["pane"] + reach))
-    touched = W.pane_windows(mine, size_s, slide_s).select("channel", "window_no").distinct()
+    low, high = F.min("pane") - reach, F.max("pane") + reach
+    first, last, first_day, last_day = panes.select(
+        low, high, date_key(_pane_start(low, size_s, slide_s)), date_key(_pane_start(high, size_s, slide_s))).first()
+    near = store.read_batches(panes.sparkSession, f"{root}/panes", schemas.PANES)
+    near = near.where(F.col("date").between(first_day, last_day) & F.col("pane").between(first, last))
+    touched = W.pane_windows(panes, size_s, slide_s).select("channel", "window_no").distinct()
     return W.window_status(W.pane_windows(near, size_s, slide_s).join(touched, ["channel", "window_no"], "left_semi"), slide_s)
 
 

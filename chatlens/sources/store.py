@@ -96,13 +96,19 @@ def write_table_version(df: DataFrame, root: str, schema: StructType,
 _ATTEMPT_SCHEMA = "batch_id LONG, attempt STRING"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str) -> None:
-    """Store ``rows`` as the whole output of one batch of the table at ``path``."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: str, schema: StructType | None = None) -> DataFrame | None:
+    """Store ``rows`` as the whole output of one batch of the table at ``path``.
+
+    With the table's ``schema``, returns what was stored, read back.
+    """
     spark = rows.sparkSession
     attempt = f"a{time.time_ns():020d}_{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy(partition_by).parquet(f"{path}/data/batch_id={int(batch_id)}/attempt={attempt}")
+    folder = f"{path}/data/batch_id={int(batch_id)}/attempt={attempt}"
+    rows.write.partitionBy(partition_by).parquet(folder)
     (spark.createDataFrame([(int(batch_id), attempt)], _ATTEMPT_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{path}/attempts"))
+    if schema is not None:
+        return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(folder).select(*schema.fieldNames())
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
