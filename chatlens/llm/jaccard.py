@@ -10,10 +10,14 @@ every document, so they are found where documents are close:
 2. **Regions.**  The documents of a pivot's cells are its region.  Those
    within the allowed distance are linked to the pivot, and so to each other.
 3. **Rings.**  Only a document outside the pivot's ball can have links that
-   are still unknown.  It is copied to the rings around the pivot that the
-   triangle inequality leaves open, and compared there by bit sketches that
-   never overstate a difference.  What they cannot rule out is measured again
-   as regions of their own.
+   are still unknown.  By the triangle inequality, it can be close only to
+   documents at a similar distance from a fixed point, for which the empty set
+   serves: that distance is the size.  The document is copied to the rings of
+   sizes around its own and compared there.
+
+Documents are compared by bit sketches first, which never overstate a
+difference.  Only for pairs that the sketches cannot rule out do the texts
+travel and decide.  Equal sets are one document.
 
 No link between different texts is missed, and pairs inside a ball are never
 formed.  Regions and rings are cut into blocks, whose size is bounded.
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -99,17 +104,18 @@ def segment_keys(hashes: np.ndarray, percent: int, classes: list[tuple[int, int,
 
 
 def _describe(words: int, percent: int):
-    """A task that gives each text its set size, set hash and segment keys."""
+    """A task that gives each text its set size, set hash, segment keys and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(percent)
         seen: set[bytes] = set()
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, keys, sketches = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 hashes = shingle_set(text, words)
                 name = np.array([mix(hashes).sum(), mix(hashes ^ np.uint64(0x5555)).sum()], np.uint64).tobytes()
                 sizes.append(len(hashes))
                 names.append(name)
+                sketches.append(sketch(hashes))
                 # One of the copies that a task meets is enough to find links, but rows without an id have none.
                 keys.append(np.zeros(0, np.uint64) if doc_id is None or name in seen else segment_keys(hashes, percent, classes))
                 if doc_id is not None and len(seen) < 1_000_000:
@@ -118,8 +124,8 @@ def _describe(words: int, percent: int):
             values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                names=["doc_id", "n_shingles", "set_hash", "segments"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_hash", "segments", "sketch"])
     return run
 
 
@@ -139,35 +145,48 @@ def sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(parity.astype(np.uint8)).tobytes()
 
 
-def _compare(words: int, percent: int):
-    """A task that measures the documents of region blocks against the pivot.
+def _region_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple, Iterator[tuple]]]:
+    """The pivot of each region block, its own row, and the rows of the block.
 
-    Rows are ``pivot, block, doc_id, text``, sorted so that the pivot's own
-    row leads its block.
+    Rows are ``pivot, block, doc_id`` and more, sorted so that the pivot's row leads its block.
     """
+    for (pivot, _), rows in groupby(_rows(batches), key=lambda row: row[:2]):
+        yield pivot, next(rows), rows
+
+
+def _compare_sketches(percent: int):
+    """A task that finds the documents of region blocks that may be close to the pivot (``size, sketch`` rows)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
-        for (pivot, _), rows in groupby(_rows(batches), key=lambda row: row[:2]):
-            center = None
+        for pivot, center, rows in _region_blocks(batches):
+            for _, _, doc_id, size, bits in rows:
+                possible = (100 + percent) * bits_apart(bits, center[4]) <= (100 - percent) * (size + center[3])
+                out.append((pivot, doc_id, possible))
+                if len(out) == 10_000:
+                    yield _batch(out, _COMPARED)
+                    out = []
+        if out:
+            yield _batch(out, _COMPARED)
+    return run
+
+
+def _compare_texts(words: int, percent: int):
+    """A task that gives the documents of region blocks that are close to the pivot (``text`` rows)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        for pivot, center, rows in _region_blocks(batches):
+            known = shingle_set(center[3], words)
             for _, _, doc_id, text in rows:
                 hashes = shingle_set(text, words)
-                if center is None:
-                    center = hashes
-                common = len(np.intersect1d(hashes, center, assume_unique=True))
-                union = len(hashes) + len(center) - common
-                near = 100 * common >= percent * union
-                ring = 100 * (union - common) // ((100 - percent) * union) if union else 0
-                out.append((pivot, doc_id, len(hashes), near, ring, sketch(hashes)))
-                if len(out) == 2_000:
-                    yield _batch(out, _MEASURED)
-                    out = []
+                common = len(np.intersect1d(hashes, known, assume_unique=True))
+                if 100 * common >= percent * (len(hashes) + len(known) - common):
+                    out.append((doc_id, pivot))
         if out:
-            yield _batch(out, _MEASURED)
+            yield _batch(out, _PAIRS)
     return run
 
 
-_MEASURED = pa.schema([("pivot", pa.int64()), ("doc_id", pa.int64()), ("size", pa.int64()), ("near", pa.bool_()),
-                       ("ring", pa.int64()), ("sketch", pa.binary())])
+_COMPARED = pa.schema([("pivot", pa.int64()), ("doc_id", pa.int64()), ("possible", pa.bool_())])
 _PAIRS = pa.schema([("doc_id", pa.int64()), ("pivot", pa.int64())])
 
 
@@ -175,6 +194,16 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def bits_apart(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, at the length of the shorter one."""
+    first, second = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(first) > len(second):
+        first = _fold(first)
+    while len(second) > len(first):
+        second = _fold(second)
+    return int(np.bitwise_count(first ^ second).sum(dtype=np.int64))
+
+
 def _fold(sketches: np.ndarray) -> np.ndarray:
     """Sketches of half the length, as if made with half the bits."""
     half = sketches.shape[-1] // 2
@@ -226,19 +255,23 @@ def _blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
 
-def _measure(regions: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Measures the documents of every region (``doc_id``, ``pivot``) against its pivot."""
+def _in_regions(regions: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` in the blocks of every region (``doc_id``, ``pivot``), the pivot's row first."""
     sized = _blocks(regions, ["pivot"])
     members = (regions.join(sized, "pivot")
                .select("pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
                .union(sized.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "pivot")))
     ids = cut_lineage(members.select("doc_id").distinct())
     if ids.count() <= BROADCAST_IDS:
-        texts = texts.join(F.broadcast(ids), "doc_id")
-    placed = (members.join(texts, "doc_id").select("pivot", "block", "doc_id", "text").repartition("pivot", "block")
-              .sortWithinPartitions("pivot", "block", F.col("doc_id") != F.col("pivot")))
-    return corpus.stored(placed.mapInArrow(
-        _compare(words, percent), "pivot bigint, doc_id bigint, size bigint, near boolean, ring bigint, sketch binary"), "measured")
+        documents = documents.join(F.broadcast(ids), "doc_id")
+    columns = [c for c in documents.columns if c != "doc_id"]
+    return (members.join(documents, "doc_id").select("pivot", "block", "doc_id", *columns).repartition("pivot", "block")
+            .sortWithinPartitions("pivot", "block", F.col("doc_id") != F.col("pivot")))
+
+
+def _close(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``doc_id``, ``pivot``) whose texts are similar enough."""
+    return corpus.stored(_in_regions(pairs, texts).mapInArrow(_compare_texts(words, percent), "doc_id bigint, pivot bigint"), "close-pairs")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -256,7 +289,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = corpus.stored(texts.mapInArrow(
-        _describe(words, percent), "doc_id bigint, n_shingles bigint, set_hash binary, segments array<bigint>"), "shingles")
+        _describe(words, percent), "doc_id bigint, n_shingles bigint, set_hash binary, segments array<bigint>, sketch binary"), "shingles")
     known = sets.where("doc_id is not null and n_shingles > 0")
 
     first = known.groupBy("set_hash").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")).where("copies > 1")
@@ -267,16 +300,29 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # one cell are well under a hundredth of the rows.
     cells = known.select("doc_id", F.explode("segments").alias("segment"))
     pivots = cells.select("doc_id", F.expr("first_value(doc_id) OVER (PARTITION BY segment ORDER BY doc_id)").alias("pivot"))
-    regions = corpus.stored(pivots.where("doc_id != pivot").distinct(), "regions")
-
-    measured = _measure(regions, texts, words, percent)
-    near = measured.where("near").select("doc_id", "pivot")
+    regions = pivots.where("doc_id != pivot").distinct()
+    # Of equal sets, only the smallest document stays in the regions.
+    for column in ("doc_id", "pivot"):
+        regions = (regions.join(copies.toDF(column, "first"), column, "left")
+                   .withColumn(column, F.coalesce("first", column)).drop("first"))
+    regions = corpus.stored(regions.where("doc_id != pivot").distinct(), "regions")
+
+    # Rows that share an id are one document, which its largest set stands for here.
+    sketches = known.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "sketch")).alias("s")).select("doc_id", "s.*")
+    compared = corpus.stored(_in_regions(regions, sketches).mapInArrow(
+        _compare_sketches(percent), "pivot bigint, doc_id bigint, possible boolean"), "compared")
+    near = _close(compared.where("possible").select("doc_id", "pivot"), texts, words, percent)
     groups = connected_components(copies.union(near))
 
-    outside = measured.where("not near").select("pivot").distinct()
-    members = (measured.join(outside, "pivot", "left_semi")
+    outside = compared.join(near, ["doc_id", "pivot"], "left_anti").select("pivot", "doc_id", F.lit(False).alias("near"))
+    pivots = outside.select("pivot").distinct()
+    inside = near.join(pivots, "pivot", "left_semi").select("pivot", "doc_id", F.lit(True))
+    # Sizes of similar sets are less than two of these steps apart.
+    ring = F.floor(F.log("n_shingles") / (1.001 * log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    members = (outside.union(inside).union(pivots.select("pivot", "pivot", F.lit(True))).join(sketches, "doc_id")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
+               .select("pivot", "doc_id", "near", F.col("n_shingles").alias("size"), ring.cast("long").alias("ring"), "sketch",
+                       F.coalesce("component", "doc_id").alias("component")))
     rings = _blocks(members, ["pivot", "ring"])
     tail = ["doc_id", "size", "component", "sketch"]
     own = members.join(rings, ["pivot", "ring"]).select(
@@ -288,7 +334,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     open_pairs = corpus.stored(
         own.union(guests).repartition("pivot", "ring", "block").sortWithinPartitions("pivot", "ring", "block", "guest")
         .mapInArrow(_join_rings(percent), "doc_id bigint, pivot bigint").distinct(), "open-pairs")
-    late = _measure(open_pairs, texts, words, percent).where("near").select("doc_id", "pivot")
+    late = _close(open_pairs, texts, words, percent)
     groups = connected_components(groups.union(late))
     return (sets.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
