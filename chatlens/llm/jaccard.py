@@ -103,29 +103,32 @@ def segment_keys(hashes: np.ndarray, percent: int, classes: list[tuple[int, int,
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _describe(words: int, percent: int):
-    """A task that gives each text its set size, set hash, segment keys and sketch."""
+def _describe(words: int):
+    """A task that gives each text its set size, set hash and sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent)
-        seen: set[bytes] = set()
         for batch in batches:
-            sizes, names, keys, sketches = [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            sizes, names, sketches = [], [], []
+            for text in batch.column(1).to_pylist():
                 hashes = shingle_set(text, words)
-                name = np.array([mix(hashes).sum(), mix(hashes ^ np.uint64(0x5555)).sum()], np.uint64).tobytes()
                 sizes.append(len(hashes))
-                names.append(name)
+                names.append(np.array([mix(hashes).sum(), mix(hashes ^ np.uint64(0x5555)).sum()], np.uint64).tobytes())
                 sketches.append(sketch(hashes))
-                # One of the copies that a task meets is enough to find links, but rows without an id have none.
-                keys.append(np.zeros(0, np.uint64) if doc_id is None or name in seen else segment_keys(hashes, percent, classes))
-                if doc_id is not None and len(seen) < 1_000_000:
-                    seen.add(name)
-            offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            values = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_hash", "segments", "sketch"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "set_hash", "sketch"])
+    return run
+
+
+def _segments(words: int, percent: int):
+    """A task that gives a row for each segment key of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = size_classes(percent)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                keys = [segment_keys(shingle_set(text, words), percent, classes) for text in part.column(1).to_pylist()]
+                owners = np.repeat(part.column(0).to_numpy(), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "segment"])
     return run
 
 
@@ -155,13 +158,17 @@ def _region_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tup
 
 
 def _compare_sketches(percent: int):
-    """A task that finds the documents of region blocks that may be close to the pivot (``size, sketch`` rows)."""
+    """A task that measures how far from the pivot the documents of region blocks are at least.
+
+    Rows hold ``size, sketch``.  ``apart`` is null for those that cannot be close.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for pivot, center, rows in _region_blocks(batches):
             for _, _, doc_id, size, bits in rows:
-                possible = (100 + percent) * bits_apart(bits, center[4]) <= (100 - percent) * (size + center[3])
-                out.append((pivot, doc_id, possible))
+                apart = bits_apart(bits, center[4])
+                possible = (100 + percent) * apart <= (100 - percent) * (size + center[3])
+                out.append((pivot, doc_id, apart if possible else None))
                 if len(out) == 10_000:
                     yield _batch(out, _COMPARED)
                     out = []
@@ -186,7 +193,7 @@ def _compare_texts(words: int, percent: int):
     return run
 
 
-_COMPARED = pa.schema([("pivot", pa.int64()), ("doc_id", pa.int64()), ("possible", pa.bool_())])
+_COMPARED = pa.schema([("pivot", pa.int64()), ("doc_id", pa.int64()), ("apart", pa.int64())])
 _PAIRS = pa.schema([("doc_id", pa.int64()), ("pivot", pa.int64())])
 
 
@@ -274,6 +281,13 @@ def _close(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return corpus.stored(_in_regions(pairs, texts).mapInArrow(_compare_texts(words, percent), "doc_id bigint, pivot bigint"), "close-pairs")
 
 
+def _with_components(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the component of ``doc_id`` and that of ``pivot``."""
+    return (pairs.join(groups.toDF("doc_id", "component"), "doc_id", "left").join(groups.toDF("pivot", "pivot_component"), "pivot", "left")
+            .select("doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"),
+                    F.coalesce("pivot_component", "pivot").alias("pivot_component")))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies of every document.
 
@@ -289,45 +303,49 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sets = corpus.stored(texts.mapInArrow(
-        _describe(words, percent), "doc_id bigint, n_shingles bigint, set_hash binary, segments array<bigint>, sketch binary"), "shingles")
+        _describe(words), "doc_id bigint, n_shingles bigint, set_hash binary, sketch binary"), "shingles")
     known = sets.where("doc_id is not null and n_shingles > 0")
 
     first = known.groupBy("set_hash").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies")).where("copies > 1")
     copies = known.select("set_hash", F.col("doc_id").alias("a")).join(first, "set_hash").select("a", "b")
+    # Rows that share an id are one document, which stays if any of its sets is the first or only one.
+    spare = (known.select("set_hash", "doc_id").join(first, "set_hash", "left").groupBy("doc_id")
+             .agg(F.min(F.coalesce(F.col("doc_id") != F.col("b"), F.lit(False))).alias("spare")).where("spare").select("doc_id"))
 
     # A cell is read in order and keeps nothing, so its size does not matter.
     # A document has over a hundred cells, so even a third of all documents in
     # one cell are well under a hundredth of the rows.
-    cells = known.select("doc_id", F.explode("segments").alias("segment"))
+    cells = (texts.where("doc_id is not null").join(spare, "doc_id", "left_anti")
+             .mapInArrow(_segments(words, percent), "doc_id bigint, segment bigint"))
     pivots = cells.select("doc_id", F.expr("first_value(doc_id) OVER (PARTITION BY segment ORDER BY doc_id)").alias("pivot"))
-    regions = pivots.where("doc_id != pivot").distinct()
-    # Of equal sets, only the smallest document stays in the regions.
-    for column in ("doc_id", "pivot"):
-        regions = (regions.join(copies.toDF(column, "first"), column, "left")
-                   .withColumn(column, F.coalesce("first", column)).drop("first"))
-    regions = corpus.stored(regions.where("doc_id != pivot").distinct(), "regions")
-
-    # Rows that share an id are one document, which its largest set stands for here.
+    regions = corpus.stored(pivots.where("doc_id != pivot").distinct(), "regions")
+
     sketches = known.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "sketch")).alias("s")).select("doc_id", "s.*")
     compared = corpus.stored(_in_regions(regions, sketches).mapInArrow(
-        _compare_sketches(percent), "pivot bigint, doc_id bigint, possible boolean"), "compared")
-    near = _close(compared.where("possible").select("doc_id", "pivot"), texts, words, percent)
-    groups = connected_components(copies.union(near))
-
-    outside = compared.join(near, ["doc_id", "pivot"], "left_anti").select("pivot", "doc_id", F.lit(False).alias("near"))
-    pivots = outside.select("pivot").distinct()
-    inside = near.join(pivots, "pivot", "left_semi").select("pivot", "doc_id", F.lit(True))
+        _compare_sketches(percent), "pivot bigint, doc_id bigint, apart bigint"), "compared")
+    possible = compared.where("apart is not null")
+    # Each document is measured against its likeliest pivot first, and then
+    # only against those that this leaves in other groups.
+    likeliest = possible.groupBy("doc_id").agg(F.min(F.struct("apart", "pivot")).alias("p")).select("doc_id", "p.pivot")
+    groups = connected_components(copies.union(_close(likeliest, texts, words, percent)))
+    others = _with_components(possible.select("doc_id", "pivot"), groups).where("component != pivot_component")
+    groups = connected_components(groups.union(_close(others.select("doc_id", "pivot"), texts, words, percent)))
+
+    # Documents close to the pivot are in its group, so links still unknown have
+    # an end outside the group, in a region of several groups.
+    members = _with_components(compared.select("doc_id", "pivot"), groups)
+    mixed = members.where("component != pivot_component").select("pivot").distinct()
+    members = (members.join(mixed, "pivot", "left_semi").withColumn("guest", F.col("component") != F.col("pivot_component"))
+               .drop("pivot_component").join(sketches, "doc_id"))
     # Sizes of similar sets are less than two of these steps apart.
-    ring = F.floor(F.log("n_shingles") / (1.001 * log(100 / percent))) if percent < 100 else F.col("n_shingles")
-    members = (outside.union(inside).union(pivots.select("pivot", "pivot", F.lit(True))).join(sketches, "doc_id")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("pivot", "doc_id", "near", F.col("n_shingles").alias("size"), ring.cast("long").alias("ring"), "sketch",
-                       F.coalesce("component", "doc_id").alias("component")))
+    step = 1.001 * log(100 / percent) if percent < 100 else 1.0
+    members = members.select("pivot", "doc_id", "guest", F.col("n_shingles").alias("size"), "component", "sketch",
+                             F.floor(F.log("n_shingles") / step).alias("ring"))
     rings = _blocks(members, ["pivot", "ring"])
     tail = ["doc_id", "size", "component", "sketch"]
     own = members.join(rings, ["pivot", "ring"]).select(
         "pivot", "ring", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("guest"), *tail)
-    guests = (members.where("not near").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
+    guests = (members.where("guest").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
               .join(rings, ["pivot", "ring"])
               .select("pivot", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                       F.lit(True).alias("guest"), *tail))
