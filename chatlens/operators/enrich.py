@@ -12,6 +12,8 @@ chat is spread over one join key per 20 seconds instead of one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,9 @@ def match_lines(lines: DataFrame, versions: DataFrame, polls: DataFrame,
     return joined.withColumn("matched", matched).withColumn("reason", reason)
 
 
-def enriched_lines(matched: DataFrame) -> DataFrame:
+def enriched_lines(matched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return (matched.where("matched")
-            .select("seq", "ts", "channel", "sender", "message", "viewers", "game", "delay"))
+            .select("seq", "ts", "channel", "sender", "message", "viewers", "game", "delay", *keep))
 
 
 def dropped_lines(matched: DataFrame) -> DataFrame:

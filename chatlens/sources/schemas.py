@@ -115,6 +115,14 @@ PANES = _s(("channel", StringType()), ("pane", LongType()), ("count", LongType()
            ("last", _s(("ts", TimestampType()), ("seq", LongType()), ("viewers", IntegerType()), ("game", StringType()))),
            ("date", StringType()), ("batch_id", LongType()))
 
+# Chat lines as the live producer stores them, by hour of arrival and batch.
+_STORED_BY = [("hour", StringType()), ("batch_id", LongType())]
+WAITING_LINES = _s(*[(f.name, f.dataType) for f in CHAT_LINES.fields], *_STORED_BY)
+ENRICHED_LINES = _s(("seq", LongType()), ("ts", TimestampType()), ("channel", StringType()), ("sender", StringType()),
+                    ("message", StringType()), ("viewers", IntegerType()), ("game", StringType()), ("delay", IntegerType()), *_STORED_BY)
+DROPPED_LINES = _s(("seq", LongType()), ("ts", TimestampType()), ("target", StringType()), ("channel", StringType()),
+                   ("reason", StringType()), *_STORED_BY)
+
 # Parsed directory pages as the roster stream stores them.
 STORED_PAGE_LISTINGS = StructType(PAGE_LISTINGS.fields + [StructField("poll_day", StringType(), True),
                                                           StructField("batch_id", LongType(), True)])

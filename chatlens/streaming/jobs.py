@@ -36,6 +36,7 @@ from chatlens.operators import scores as S
 from chatlens.operators.windows import check_window
 from chatlens.plans.directory import Directory
 from chatlens.sources import schemas, store, tables
+from chatlens.streaming import live
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -122,13 +123,15 @@ def start_status(envelopes: DataFrame, out: str, trigger: dict, output_mode: str
 
 
 def start_analytics(envelopes: DataFrame, out: str, trigger: dict,
-                    resets: DataFrame | None = None, **options) -> StreamingQuery:
+                    resets: Callable[[], DataFrame] | None = None, **options) -> StreamingQuery:
     """The consumer job as a stream: status -> history and latest scores.
 
     Each closed window batch is written to history (partition ``batch_id``)
     and folded into the versioned ``latest`` table.  With ``resets`` given,
     the four boards are also refreshed after every batch into the versioned
     ``boards`` table, counting only windows that end after the last reset.
+    It is a function that reads the resets table, called for every batch, so
+    resets count from the next batch on.
     """
     size_s = options.get("size_s", settings.WINDOW_SIZE_S)
 
@@ -143,7 +146,7 @@ def start_analytics(envelopes: DataFrame, out: str, trigger: dict,
             store.write_version(latest, f"{out}/latest")
             if resets is not None:
                 as_of = latest.select(F.max("window_end")).scalar()
-                cut = S.last_reset_before(resets, as_of)
+                cut = S.last_reset_before(resets(), as_of)
                 shown = latest.where(cut.isNull() | (F.col("window_end") > cut))
                 store.write_version(B.leaderboards(shown), f"{out}/boards")
         finally:
@@ -232,22 +235,20 @@ def start_publishing(lines: DataFrame, roster_root: str, out: str, trigger: dict
                      bucket_s: int = settings.ENRICH_BUCKET_S) -> StreamingQuery:
     """Enrich a chat-line stream against the current roster and publish envelopes.
 
-    Envelopes go to ``out/envelopes`` (``seq, slot, slot_offset, arrival_ts,
-    value``, the topic layout), dropped lines to ``out/dropped``.  The
-    roster is re-read for each batch, so roster updates are picked up.
+    Envelopes are published to the topic ``out/topic`` (see
+    :mod:`chatlens.streaming.live`), a replayed batch only once; dropped lines
+    go to ``out/dropped``.  The roster is re-read for each batch, so roster
+    updates are picked up.
     """
+    live.create_topic(lines.sparkSession, f"{out}/topic")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = store.read_current(spark, f"{roster_root}/roster", schemas.ROSTER)
         polls = store.read_current(spark, f"{roster_root}/polls", schemas.POLLS)
         matched = N.match_lines(batch, versions, polls, bucket_s).persist()
         try:
-            enriched = N.enriched_lines(matched)
-            record = N.encode_envelopes(enriched.withColumn("__arrival", F.col("ts")),
-                                        keep=["__arrival"])
-            topic = record.select("seq", F.lit(0).alias("slot"), F.col("seq").alias("slot_offset"),
-                                  F.col("__arrival").alias("arrival_ts"), "value")
-            _overwrite_batch(topic, f"{out}/envelopes", batch_id)
+            live.publish_batch(live.as_records(N.enriched_lines(matched)), f"{out}/topic", batch_id)
             _overwrite_batch(N.dropped_lines(matched), f"{out}/dropped", batch_id)
         finally:
             matched.unpersist()
@@ -330,7 +331,7 @@ def live_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = store.run_folder(spark, "live_boards")
     _run(start_analytics(_with_end(tables.read_input_stream(spark, folder, "chat_envelopes"), out), out, ONCE,
-                         resets=tables.board_resets(spark, folder)))
+                         resets=lambda: tables.board_resets(spark, folder)))
     return store.read_current(spark, f"{out}/boards", schemas.BOARD)
 
 
@@ -346,15 +347,14 @@ def publish_envelopes_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = store.run_folder(spark, "publish_stream")
     build_roster(tables.directory_pages(spark, folder), out)
     _run(start_publishing(tables.read_input_stream(spark, folder, "chat_lines"), out, out, ONCE))
-    return _read_batches(spark, f"{out}/envelopes", schemas.ENVELOPE_OUT)
+    return live.read_topic(spark, f"{out}/topic").select(*schemas.ENVELOPE_OUT.fieldNames())
 
 
 def raw_lines_stream_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    """Producer and consumer as streams joined by the envelope folder."""
+    """Producer and consumer as streams joined by the topic."""
     out = store.run_folder(spark, "raw_lines_stream")
     build_roster(tables.directory_pages(spark, folder), out)
     _run(start_publishing(tables.read_input_stream(spark, folder, "chat_lines"), out,
                           f"{out}/producer", ONCE))
-    envelopes = tables.read_table_stream(spark, f"{out}/producer/envelopes", "chat_envelopes")
-    _run(start_analytics(_with_end(envelopes, f"{out}/consumer"), f"{out}/consumer", ONCE))
+    _run(live.start_consuming(spark, f"{out}/producer/topic", f"{out}/consumer", ONCE))
     return store.read_current(spark, f"{out}/consumer/latest", schemas.SCORES)

@@ -9,6 +9,7 @@ import pytest
 from chatlens.plans import consumer, directory
 from chatlens.sources import schemas, store, tables
 from chatlens.streaming import jobs as S
+from chatlens.streaming import live
 from compare import diff
 
 ONCE = {"availableNow": True}
@@ -88,7 +89,7 @@ def test_status_stream_emits_closed_windows_once(spark, sf001):
 def test_analytics_stream_survives_restart(spark, sf001):
     base = _split(sf001, "chat_envelopes", 4)
     out = store.run_folder(spark, "test_analytics_stream")
-    resets = tables.board_resets(spark, sf001)
+    resets = lambda: tables.board_resets(spark, sf001)
     for upto in (2, 4):
         _feed(base, upto)
         stream = tables.read_table_stream(spark, f"{base}/in", "chat_envelopes", max_files_per_trigger=1)
@@ -145,7 +146,7 @@ def test_publishing_stream_survives_restart(spark, sf001):
         _feed(base, upto)
         stream = tables.read_table_stream(spark, f"{base}/in", "chat_lines", max_files_per_trigger=1)
         S._run(S.start_publishing(stream, out, out, ONCE))
-    published = spark.read.parquet(f"{out}/envelopes").select("seq", "value")
+    published = live.read_topic(spark, f"{out}/topic").select("seq", "value")
     assert not diff(published.collect(), producer.publish_envelopes(spark, sf001).collect())
     dropped = spark.read.parquet(f"{out}/dropped").drop("batch_id")
     assert not diff(dropped.select("seq", "ts", "target", "channel", "reason").collect(),
