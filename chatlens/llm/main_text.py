@@ -15,7 +15,6 @@ marked more often than the page's prose count as marked.
 from __future__ import annotations
 
 import re
-from collections import deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -27,7 +26,7 @@ from pyspark.sql.types import StringType
 from chatlens.llm import corpus
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|canvas|audio|video|textarea|select"
+HIDDEN = "script|style|noscript|template|title|svg|iframe|canvas|audio|video|textarea|select"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<hidden>{HIDDEN})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=hidden)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+[^>]*+)(?:>|\Z)",
@@ -175,8 +174,9 @@ def minimum_cut(source: list[int], sink: list[int], ties: list[tuple[int, int, i
     """Which nodes stay with the source in a minimum cut.
 
     ``source`` and ``sink`` are the terminal capacities of the nodes; a tie
-    ``(i, j, capacity)`` works both ways.  Shortest augmenting paths, after
-    each node has passed on what it can by itself.
+    ``(i, j, capacity)`` works both ways.  Each node first passes on what it can
+    by itself.  The rest flows in rounds, each along all shortest paths, so a
+    page of many blocks takes few passes over its ties.
     """
     n = len(source)
     edges: list[list[list[int]]] = [[] for _ in range(n)]  # [to, residual, place of the reverse edge]
@@ -185,43 +185,49 @@ def minimum_cut(source: list[int], sink: list[int], ties: list[tuple[int, int, i
         edges[j].append([i, capacity, len(edges[i]) - 1])
     supply = [max(0, a - b) for a, b in zip(source, sink, strict=True)]
     demand = [max(0, b - a) for a, b in zip(source, sink, strict=True)]
-    for start in range(n):
-        while supply[start]:
-            came: dict[int, list[int] | None] = {start: None}
-            queue, end = deque([start]), -1
-            while queue and end < 0:
-                node = queue.popleft()
-                for edge in edges[node]:
-                    if edge[1] and edge[0] not in came:
-                        came[edge[0]] = edges[edge[0]][edge[2]]
-                        if demand[edge[0]]:
-                            end = edge[0]
-                            break
-                        queue.append(edge[0])
-            if end < 0:
-                break
-            path, node = [], end
-            while (back := came[node]) is not None:
-                path.append((back, edges[back[0]][back[2]]))
-                node = back[0]
-            flow = min(supply[start], demand[end], *(edge[1] for _, edge in path))
-            for back, edge in path:
-                edge[1] -= flow
-                back[1] += flow
-            supply[start] -= flow
-            demand[end] -= flow
-    reached = {i for i in range(n) if supply[i]}
-    queue = deque(reached)
-    while queue:
-        for edge in edges[queue.popleft()]:
-            if edge[1] and edge[0] not in reached:
-                reached.add(edge[0])
-                queue.append(edge[0])
-    return [i in reached for i in range(n)]
+    while True:
+        starts = [i for i in range(n) if supply[i]]
+        steps, queue = dict.fromkeys(starts, 0), list(starts)
+        for node in queue:
+            for to, residual, _ in edges[node]:
+                if residual and to not in steps:
+                    steps[to] = steps[node] + 1
+                    queue.append(to)
+        if not any(demand[i] for i in queue):
+            return [i in steps for i in range(n)]
+        tried = [0] * n  # edges of each node that lead no further in this round
+        for start in starts:
+            path, node = [], start
+            while supply[start]:
+                if demand[node]:
+                    flow = min(supply[start], demand[node], *(edge[1] for edge in path))
+                    for edge in path:
+                        edge[1] -= flow
+                        edges[edge[0]][edge[2]][1] += flow
+                    supply[start] -= flow
+                    demand[node] -= flow
+                    path, node = [], start
+                elif tried[node] == len(edges[node]):
+                    if not path:
+                        break
+                    to, _, back = path.pop()
+                    node = edges[to][back][0]
+                    tried[node] += 1
+                else:
+                    edge = edges[node][tried[node]]
+                    if edge[1] and steps[edge[0]] == steps[node] + 1:
+                        path.append(edge)
+                        node = edge[0]
+                    else:
+                        tried[node] += 1
 
 
 def main_text(html: str | None) -> str:
-    """The main text of one page; empty for null, empty and textless pages."""
+    """The main text of one page; empty for null, empty and textless pages.
+
+    If the cut keeps nothing, as on a page of a few short paragraphs, the
+    blocks stay that nothing marks as boilerplate.
+    """
     blocks = page_blocks(html or "")
     ties, last = [], {}
     for i, block in enumerate(blocks):
@@ -231,6 +237,8 @@ def main_text(html: str | None) -> str:
             ties.append((last[block.parent], i, PARENT_TIE))
         last[block.parent] = i
     kept = minimum_cut([b.content for b in blocks], [b.boilerplate for b in blocks], ties)
+    if not any(kept):
+        kept = [b.boilerplate < HINT for b in blocks]
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import time
 from collections import Counter
 from itertools import product
 
@@ -184,3 +185,14 @@ def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (None, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.good_documents(docs, labels).count() == 3
+
+
+def test_long_and_short_pages_keep_their_text():
+    paragraphs = [f"<p>Paragraph {i} of the story{'.' if i % 3 else ''}</p>" + "<ul><li><a href=x>More</a></li></ul>" * (i % 7 == 0) for i in range(50_000)]
+    start = time.process_time()
+    text = main_text.main_text(f"<article>{''.join(paragraphs)}</article>")
+    assert time.process_time() - start < 60
+    assert text.count("of the story") == 50_000
+    assert main_text.main_text("<body><nav><a href=x>Home</a></nav><p>It rains.</p><p>Stay in.</p></body>") == "It rains.\nStay in."
+    inside = main_text.main_text("<article><p>The area is <math><mi>r</mi></math> squared, as shown here.</p><object><p>A drawing of the circle.</p></object></article>")
+    assert inside == "The area is r squared, as shown here.\nA drawing of the circle."
