@@ -311,6 +311,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Rows that share an id are one document, which stays if any of its sets is the first or only one.
     spare = (known.select("set_hash", "doc_id").join(first, "set_hash", "left").groupBy("doc_id")
              .agg(F.min(F.coalesce(F.col("doc_id") != F.col("b"), F.lit(False))).alias("spare")).where("spare").select("doc_id"))
+    spare = cut_lineage(spare)
+    if spare.count() <= BROADCAST_IDS:
+        spare = F.broadcast(spare)
 
     # A cell is read in order and keeps nothing, so its size does not matter.
     # A document has over a hundred cells, so even a third of all documents in
@@ -341,12 +344,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     step = 1.001 * log(100 / percent) if percent < 100 else 1.0
     members = members.select("pivot", "doc_id", "guest", F.col("n_shingles").alias("size"), "component", "sketch",
                              F.floor(F.log("n_shingles") / step).alias("ring"))
-    rings = _blocks(members, ["pivot", "ring"])
+    rings = (members.groupBy("pivot", "ring")
+             .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.max(~F.col("guest")).alias("settled")))
     tail = ["doc_id", "size", "component", "sketch"]
     own = members.join(rings, ["pivot", "ring"]).select(
         "pivot", "ring", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("guest"), *tail)
-    guests = (members.where("guest").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
-              .join(rings, ["pivot", "ring"])
+    # Two guests meet in the ring of the larger one, so only documents that are none draw guests downwards.
+    guests = (members.where("guest").withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn("ring", F.col("ring") + F.col("step"))
+              .join(rings, ["pivot", "ring"]).where("step >= 0 OR settled")
               .select("pivot", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                       F.lit(True).alias("guest"), *tail))
     open_pairs = corpus.stored(
