@@ -22,6 +22,7 @@ from chatlens.functions.timekeys import utc_day_number
 from chatlens.operators.ordering import number_rows
 
 _LISTINGS = "array<variant>"
+_PAGE_FIELDS = "streams ARRAY<STRUCT<channel: STRUCT<name: VARIANT>, viewers: VARIANT, game: VARIANT, delay: VARIANT>>"
 
 
 def _good_entry(e):
@@ -42,7 +43,7 @@ def page_faults(pages: DataFrame) -> DataFrame:
     """
     # One parse per page, inside a one-row inline so later expressions read
     # the parsed value instead of parsing the body again.
-    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col("body")).alias("__wrapped"))))
+    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col("body"), _PAGE_FIELDS).alias("__wrapped"))))
     _, _, parse_fault = object_and_fault(F.col("__wrapped"), F.col("body"))
     with_doc = (pages.select("*", wrapped)
                 .select(*pages.columns, F.col("__wrapped").alias("__doc"), parse_fault.alias("__pf")))

@@ -7,7 +7,7 @@ number (truncated toward zero) or a string of an optional sign and decimal
 digits, within INT.  If any of the four fails the whole record becomes the
 sentinel ``('Error', 0, 'Error', '')``, which is then counted and ranked like
 any channel.  Text that is not one JSON object (bad syntax, trailing text, a
-non-object, a member name twice) cannot be decoded at all; it goes to a
+non-object, one of its members twice) cannot be decoded at all; it goes to a
 quarantine output with its raw text.
 
 Everything runs as built-in expressions: one variant parse per record, then
@@ -25,6 +25,7 @@ from chatlens.functions.timekeys import parse_iso_utc
 
 # Envelope members the consumer reads.
 _MEMBERS = ("Channel", "Viewers", "Game", "Message", "Time")
+_FIELDS = ", ".join(f"{m} VARIANT" for m in _MEMBERS)
 
 
 def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -41,7 +42,7 @@ def parse_envelope_text(df: DataFrame, value_col: str = "value") -> DataFrame:
     each record is parsed once.  Decoding filters on ``__good`` only, so its
     plan never evaluates the diagnosis in ``reason``.
     """
-    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col(value_col)).alias("__wrapped"))))
+    wrapped = F.inline(F.array(F.struct(parse_wrapped(F.col(value_col), _FIELDS).alias("__wrapped"))))
     _, good, fault = object_and_fault(F.col("__wrapped"), F.col(value_col))
     return (df.select("*", wrapped)
             .select(*df.columns, F.col("__wrapped").alias("__doc"), good.alias("__good"),
