@@ -25,10 +25,11 @@ BoardSpec = tuple[str, str, int]
 
 
 def board_rows(latest: DataFrame, boards: Sequence[BoardSpec] = settings.BOARDS,
-               k: int = settings.BOARD_SIZE) -> DataFrame:
+               k: int = settings.BOARD_SIZE, within: Sequence[str] = ()) -> DataFrame:
     """``board, rank, name, value`` for every board of ``boards``.
 
-    ``boards`` lists ``(board name, score column, skip)``.
+    ``boards`` lists ``(board name, score column, skip)``.  With ``within``,
+    each value of these columns has boards of its own.
     """
     entries = F.array(*[
         F.struct(F.lit(name).alias("board"), F.col(score).cast("double").alias("value"),
@@ -36,16 +37,16 @@ def board_rows(latest: DataFrame, boards: Sequence[BoardSpec] = settings.BOARDS,
         for name, score, skip in boards
     ])
     ranked = (latest
-              .select(F.col("channel").alias("name"), F.explode(entries).alias("e"))
-              .select("e.board", "name", "e.value", "e.skip")
+              .select(*within, F.col("channel").alias("name"), F.explode(entries).alias("e"))
+              .select(*within, "e.board", "name", "e.value", "e.skip")
               .withColumn("rn", F.row_number().over(
-                  Window.partitionBy("board").orderBy(F.col("value").desc(), F.col("name").desc()))))
+                  Window.partitionBy(*within, "board").orderBy(F.col("value").desc(), F.col("name").desc()))))
     # The literal bound lets Spark plan a WindowGroupLimit: each map task
     # keeps only its best rows per board before the exchange.
     bound = max(int(skip) for _, _, skip in boards) + k
     return (ranked.where(F.col("rn") <= F.lit(bound))
             .where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.lit(k)))
-            .select("board", (F.col("rn") - F.col("skip")).cast("int").alias("rank"), "name", "value"))
+            .select(*within, "board", (F.col("rn") - F.col("skip")).cast("int").alias("rank"), "name", "value"))
 
 
 def top_channels(latest: DataFrame, score: str, k: int = settings.BOARD_SIZE,

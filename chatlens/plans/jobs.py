@@ -7,6 +7,7 @@ working root and return what the job wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,6 +147,19 @@ def status_around(panes: DataFrame, root: str, size_s: int = settings.WINDOW_SIZ
     return W.window_status(W.pane_windows(near, size_s, slide_s).join(touched, ["channel", "window_no"], "left_semi"), slide_s)
 
 
+def status_between(spark: SparkSession, root: str, after: datetime | None, until: datetime,
+                   size_s: int = settings.WINDOW_SIZE_S, slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+    """Status of the stored windows with ``after < window_end <= until``, over all batches at ``root``."""
+    panes = store.read_batches(spark, f"{root}/panes", schemas.PANES)
+    start = _pane_start(F.col("pane"), size_s, slide_s)
+    panes = panes.where((F.col("date") <= date_key(F.lit(until))) & (start < F.lit(until)))
+    if after is not None:
+        first = F.lit(after) - F.make_interval(secs=F.lit(size_s))
+        panes = panes.where((F.col("date") >= date_key(first)) & (start >= first))
+    status = W.window_status(W.pane_windows(panes, size_s, slide_s), slide_s).where(F.col("window_end") <= F.lit(until))
+    return status if after is None else status.where(F.col("window_end") > F.lit(after))
+
+
 def read_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Records of the consumer job at ``root`` of one kind (all batches)."""
     return store.read_batches(spark, f"{root}/records", schemas.CONSUMER_RECORDS).where(F.col("kind") == kind)

@@ -115,6 +115,16 @@ PANES = _s(("channel", StringType()), ("pane", LongType()), ("count", LongType()
            ("last", _s(("ts", TimestampType()), ("seq", LongType()), ("viewers", IntegerType()), ("game", StringType()))),
            ("date", StringType()), ("batch_id", LongType()))
 
+# Scores of the windows that are, or once were, a channel's latest between two board resets.
+PERIOD_SCORES = _s(*[(f.name, f.dataType) for f in SCORES.fields], ("date", StringType()), ("batch_id", LongType()))
+PERIOD_BOARDS = _s(("period", IntegerType()), *[(f.name, f.dataType) for f in BOARD.fields], ("reset_id", LongType()))
+STORED_RESETS = _s(*[(f.name, f.dataType) for f in BOARD_RESETS.fields], ("date", StringType()), ("batch_id", LongType()))
+
+# What a directory poll did to the roster.
+ROSTER_CHANGES = _s(("poll_id", LongType()), ("poll_no", IntegerType()), ("poll_ts", TimestampType()), ("channel", StringType()),
+                    ("change", StringType()), ("viewers", IntegerType()), ("game", StringType()), ("delay", IntegerType()))
+STORED_CHANGES = _s(*[(f.name, f.dataType) for f in ROSTER_CHANGES.fields], ("poll_day", StringType()), ("batch_id", LongType()))
+
 # Chat lines as the live producer stores them, by hour of arrival and batch.
 _STORED_BY = [("hour", StringType()), ("batch_id", LongType())]
 WAITING_LINES = _s(*[(f.name, f.dataType) for f in CHAT_LINES.fields], *_STORED_BY)
