@@ -66,12 +66,12 @@ def page_faults(pages: DataFrame) -> DataFrame:
             .select("poll_id", "poll_ts", "page_offset", "entries", "fault", "listings"))
 
 
-def directory_polls(faults: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
+def directory_polls(faults: DataFrame, sweep_every: int = settings.SWEEP_EVERY, first_no: int = 1) -> DataFrame:
     """One row per poll: ``poll_id, poll_ts, pages, entries, valid, poll_no, epoch, sweep``.
 
-    Takes the output of :func:`page_faults`.  Valid polls are numbered in
-    ``(poll_ts, poll_id)`` order, ranked per UTC day and offset by the valid
-    polls of earlier days.
+    Takes the output of :func:`page_faults`.  Valid polls are numbered from
+    ``first_no`` in ``(poll_ts, poll_id)`` order, ranked per UTC day and offset
+    by the valid polls of earlier days.
     """
     polls = (faults.groupBy("poll_id")
              .agg(F.min("poll_ts").alias("poll_ts"),
@@ -86,7 +86,7 @@ def directory_polls(faults: DataFrame, sweep_every: int = settings.SWEEP_EVERY)
               .when(F.col("_bad_entry"), F.lit("bad_entry")))
     polls = polls.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     valid = number_rows(polls.where("valid"), utc_day_number("poll_ts"),
-                        ["poll_ts", "poll_id"], "poll_no").select("poll_id", "poll_no")
+                        ["poll_ts", "poll_id"], "poll_no").select("poll_id", (F.col("poll_no") + (first_no - 1)).alias("poll_no"))
     return (polls.join(valid, "poll_id", "left")
             .select("poll_id", "poll_ts", "pages", "entries", "valid", "poll_no",
                     F.floor(F.col("poll_no") / sweep_every).cast("int").alias("epoch"),

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens import settings
-from chatlens.functions.scores import metric_columns
-from chatlens.functions.timekeys import date_key, point_timestamp
+from chatlens.functions.arith import MICROS
+from chatlens.functions.scores import ieee_divide, metric_columns, words_per_message
+from chatlens.functions.timekeys import date_key, point_timestamp, utc_day_number
 
 KEY = ["channel", "date", "time"]
 VALUE_COLUMNS = ["count", "viewers", "game", "messageLength", "window_end"]
@@ -46,6 +47,57 @@ def channel_history(rows: DataFrame, channel: str, date: str) -> DataFrame:
             .orderBy("time"))
 
 
+def broadcast_sessions(history: DataFrame, gap_s: int = 600) -> DataFrame:
+    """One row per channel and session: a gap of more than ``gap_s`` seconds starts a new one.
+
+    Sessions are first cut within each UTC day, then pieces that follow each
+    other across midnight are joined.  So a task sorts the windows of one day
+    or the pieces of one channel, never all its windows.  Messages are summed
+    over the windows that adjoin, so that none counts three times.
+    """
+    end = F.unix_micros("window_end")
+    day = Window.partitionBy("channel", "day").orderBy("window_end")
+    cut = F.coalesce((end - F.lag(end).over(day) > gap_s * MICROS).cast("int"), F.lit(0))
+    pieces = (history.withColumn("day", utc_day_number("window_end")).withColumn("cut", cut)
+              .withColumn("piece", F.sum("cut").over(day))
+              .groupBy("channel", "day", "piece", "game")
+              .agg(F.min("window_end").alias("first"), F.max("window_end").alias("last"),
+                   F.sum(F.when(_adjoining(), F.col("count")).otherwise(0)).alias("messages"), F.max("viewers").alias("viewers"),
+                   F.max(F.struct("count", (-end).alias("early"))).alias("busiest")))
+    spans = pieces.groupBy("channel", "day", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    channel = Window.partitionBy("channel").orderBy("day", "piece")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(channel))
+    numbered = (spans.withColumn("new", F.coalesce((pause > gap_s * MICROS).cast("int"), F.lit(0)))
+                .select("channel", "day", "piece", F.sum("new").over(channel).alias("session")))
+    return (pieces.join(numbered, ["channel", "day", "piece"]).groupBy("channel", "session")
+            .agg((F.min("first") - F.make_interval(secs=F.lit(settings.WINDOW_SIZE_S))).alias("started"), F.max("last").alias("ended"),
+                 F.sum("messages").alias("messages"), F.max("viewers").alias("peak_viewers"), F.max("busiest").alias("busiest"),
+                 F.count_distinct("game").alias("games"))
+            .select("channel", "started", "ended", "messages", "peak_viewers", F.col("busiest.count").alias("busiest_count"),
+                    F.timestamp_micros(-F.col("busiest.early")).alias("busiest_end"), "games"))
+
+
+def _adjoining() -> Column:
+    """Windows that end at whole multiples of their size: together they hold every message once."""
+    return F.unix_micros("window_end") % (settings.WINDOW_SIZE_S * MICROS) == 0
+
+
+def game_day_report(history: DataFrame) -> DataFrame:
+    """Per day and game: channels, messages, viewer minutes, engagement and words per message.
+
+    Rates are ratios of the day's sums, in doubles: a zero divisor gives
+    +Infinity, or NaN if the dividend is zero too.
+    """
+    per_minute = 60 / settings.WINDOW_SIZE_S
+    viewers = F.col("viewers").cast("double")
+    return (history.where(_adjoining()).groupBy("date", "game")
+            .agg(F.count_distinct("channel").alias("channels"), F.sum("count").alias("messages"),
+                 F.sum("viewers").alias("viewers"), F.sum("messageLength").alias("words"))
+            .select("date", "game", "channels", "messages", (viewers / per_minute).alias("viewer_minutes"),
+                    ieee_divide(F.col("messages") * F.lit(per_minute), viewers / F.lit(1000.0)).alias("engagement"),
+                    words_per_message("words", "messages").alias("spam")))
+
+
 def channel_views_json(history: DataFrame) -> DataFrame:
     """One ``{channelName, channelViews: [...]}`` document per channel and day.
 

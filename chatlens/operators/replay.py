@@ -105,3 +105,17 @@ def board_timeline(status: DataFrame, resets: DataFrame,
     return (ranked.where((F.col("rn") > F.col("skip")) & (F.col("rn") <= F.col("skip") + F.lit(k)))
             .select("as_of", "board", (F.col("rn") - F.col("skip")).cast("int").alias("rank"),
                     F.col("channel").alias("name"), "value"))
+
+
+def board_changes(timeline: DataFrame, closes: DataFrame) -> DataFrame:
+    """The places of ``timeline`` that differ from the window close before.
+
+    ``closes`` holds every close as ``as_of``, also those at which all boards
+    are empty.  A place that became empty has a null ``name`` and ``value``.
+    """
+    numbered = number_rows(closes.select("as_of").distinct(), utc_day_number("as_of"), ["as_of"], "i")
+    places = timeline.join(numbered, "as_of").select("i", "board", "rank", "name", "value")
+    before = places.select((F.col("i") + 1).alias("i"), "board", "rank", F.col("name").alias("old_name"), F.col("value").alias("old_value"))
+    same = F.col("name").eqNullSafe(F.col("old_name")) & F.col("value").eqNullSafe(F.col("old_value"))
+    return (places.join(before, ["i", "board", "rank"], "full").where(~same).join(numbered, "i")
+            .select("as_of", "board", "rank", "name", "value"))

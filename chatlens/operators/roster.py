@@ -135,6 +135,26 @@ def roster_after_each_poll(listings: DataFrame, polls: DataFrame) -> DataFrame:
                     (F.col("poll_no") == F.col("from_no")).alias("listed_now")))
 
 
+def roster_changes(listings: DataFrame, polls: DataFrame, sweep_every: int = settings.SWEEP_EVERY) -> DataFrame:
+    """What each valid poll does to the roster: ``poll_id, poll_no, poll_ts, channel, change, viewers, game, delay``.
+
+    A listed channel is ``'inserted'`` or, if it was followed before,
+    ``'refreshed'``.  A sweep also gives an ``'evicted'`` row, with the last
+    values held, for each channel of the epoch before that it does not list.
+    """
+    values = ["viewers", "game", "delay"]
+    before = listings.select("channel", (F.col("epoch") + 1).alias("epoch"), F.lit(True).alias("followed")).distinct()
+    sweep = F.pmod(F.col("poll_no"), F.lit(sweep_every)) == 0
+    known = F.when(sweep, F.col("followed").isNotNull()).otherwise(F.col("prev_no").isNotNull())
+    listed = (listings.join(before, ["channel", "epoch"], "left")
+              .select("poll_no", "channel", F.when(known, "refreshed").otherwise("inserted").alias("change"), *values))
+    at_sweep = listings.where(sweep).select("channel", F.col("poll_no").alias("epoch_end_no"))
+    evicted = (listings.where(F.col("next_no").isNull()).join(at_sweep, ["channel", "epoch_end_no"], "left_anti")
+               .select(F.col("epoch_end_no").alias("poll_no"), "channel", F.lit("evicted").alias("change"), *values))
+    return (listed.unionByName(evicted).join(polls.where("valid").select("poll_id", "poll_no", "poll_ts"), "poll_no")
+            .select("poll_id", "poll_no", "poll_ts", "channel", "change", *values))
+
+
 def roster_churn(distinct: DataFrame, added: DataFrame, removed: DataFrame,
                  polls: DataFrame) -> DataFrame:
     """Per valid poll: channels listed, added, unlisted, evicted, and roster size.

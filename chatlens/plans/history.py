@@ -53,6 +53,16 @@ def channel_views_json(spark: SparkSession, folder: str) -> DataFrame:
     return H.channel_views_json(resolved(spark, folder))
 
 
+def broadcast_sessions(spark: SparkSession, folder: str, gap_s: int = 600) -> DataFrame:
+    """When each channel was live in chat, how much was written and when most."""
+    return H.broadcast_sessions(resolved(spark, folder), gap_s)
+
+
+def game_day_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and game: its channels and audience, and how engaged and wordy its chat was."""
+    return H.game_day_report(resolved(spark, folder))
+
+
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
     """The four graph series of every channel-day, unfloored."""
     return H.metric_series(resolved(spark, folder))

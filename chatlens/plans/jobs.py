@@ -12,6 +12,7 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatlens import settings
 from chatlens.functions.arith import MICROS, floor_div
@@ -110,11 +111,14 @@ def run_consumer_batch(envelopes: DataFrame, root: str, batch_id: int = 0,
 
 
 def add_messages(messages: DataFrame, root: str, batch_id: int, size_s: int = settings.WINDOW_SIZE_S,
-                 slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
-    """Store decoded messages, folded into panes, as one batch of the history at ``root``; return the panes."""
+                 slide_s: int = settings.WINDOW_SLIDE_S, schema: StructType = schemas.PANES) -> DataFrame:
+    """Store decoded messages, folded into panes, as one batch of the history at ``root``; return the panes.
+
+    ``schema`` is that of the panes, for messages whose ``seq`` is no number.
+    """
     panes = W.message_panes(messages, size_s, slide_s)
     panes = panes.withColumn("date", date_key(_pane_start(F.col("pane"), size_s, slide_s)))
-    return store.write_batch(panes.sortWithinPartitions("date", "channel", "pane"), f"{root}/panes", batch_id, "date", schemas.PANES)
+    return store.write_batch(panes.sortWithinPartitions("date", "channel", "pane"), f"{root}/panes", batch_id, "date", schema)
 
 
 def _pane_start(pane: Column, size_s: int, slide_s: int) -> Column:
@@ -122,12 +126,12 @@ def _pane_start(pane: Column, size_s: int, slide_s: int) -> Column:
 
 
 def read_status(spark: SparkSession, root: str, size_s: int = settings.WINDOW_SIZE_S,
-                slide_s: int = settings.WINDOW_SLIDE_S) -> DataFrame:
+                slide_s: int = settings.WINDOW_SLIDE_S, schema: StructType = schemas.PANES) -> DataFrame:
     """The history at ``root``: status over the messages of all batches.
 
     ``last_batch`` is the greatest batch that added a message to the window.
     """
-    panes = store.read_batches(spark, f"{root}/panes", schemas.PANES)
+    panes = store.read_batches(spark, f"{root}/panes", schema)
     return W.window_status(W.pane_windows(panes, size_s, slide_s), slide_s, extra=[F.max("batch_id").alias("last_batch")])
 
 

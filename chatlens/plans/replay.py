@@ -1,8 +1,9 @@
-"""Named query replaying the boards over the stream."""
+"""Named queries replaying the boards over the stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.operators import replay as R
 from chatlens.plans.consumer import status
@@ -17,3 +18,10 @@ def board_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = store.cut_lineage(status(spark, folder))
     return R.board_timeline(rows, tables.board_resets(spark, folder))
+
+
+def board_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the board places that changed at each window close."""
+    rows = store.cut_lineage(status(spark, folder))
+    timeline = store.cut_lineage(R.board_timeline(rows, tables.board_resets(spark, folder)))
+    return R.board_changes(timeline, rows.select(F.col("window_end").alias("as_of")))

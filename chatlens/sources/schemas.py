@@ -115,6 +115,13 @@ PANES = _s(("channel", StringType()), ("pane", LongType()), ("count", LongType()
            ("last", _s(("ts", TimestampType()), ("seq", LongType()), ("viewers", IntegerType()), ("game", StringType()))),
            ("date", StringType()), ("batch_id", LongType()))
 
+# Records of a text topic, and their messages folded into panes; ``seq`` is text.
+TEXT_RECORDS = _s(("seq", StringType()), ("value", StringType()), ("reason", StringType()), ("ts", TimestampType()),
+                  ("channel", StringType()), ("viewers", IntegerType()), ("game", StringType()), ("message", StringType()),
+                  ("kind", StringType()), ("batch_id", LongType()))
+TEXT_PANES = _s(*[(f.name, f.dataType) for f in PANES.fields if f.name != "last"],
+                ("last", _s(("ts", TimestampType()), ("seq", StringType()), ("viewers", IntegerType()), ("game", StringType()))))
+
 # Scores of the windows that are, or once were, a channel's latest between two board resets.
 PERIOD_SCORES = _s(*[(f.name, f.dataType) for f in SCORES.fields], ("date", StringType()), ("batch_id", LongType()))
 PERIOD_BOARDS = _s(("period", IntegerType()), *[(f.name, f.dataType) for f in BOARD.fields], ("reset_id", LongType()))

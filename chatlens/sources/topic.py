@@ -60,18 +60,30 @@ def read_kafka_envelopes(spark: SparkSession, options: dict[str, str], stream: b
     return _as_envelopes(reader.format("kafka").options(**options).load())
 
 
-def read_text_envelopes(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """A folder of text records (one envelope per line) as envelope rows.
+def read_text_records(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """A folder of text records, one per line: ``file, block, value``.
 
-    ``arrival_ts`` is the modification time of the file holding the record;
-    ``slot`` numbers the file and ``slot_offset`` the record within the read.
+    ``block`` is where in the file the part begins that one task reads.
     """
     reader = spark.readStream if stream else spark.read
-    df = reader.format("text").load(path)
-    return df.select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.abs(F.hash(F.col("_metadata.file_path"))).cast("int").alias("slot"),
-        F.monotonically_increasing_id().alias("slot_offset"),
-        F.col("_metadata.file_modification_time").alias("arrival_ts"),
-        F.col("value"),
-    )
+    return reader.text(path).select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Text records as envelope rows; ``records`` must come straight from the reader or its micro-batch.
+
+    ``seq`` is text that sorts records by file name and then by position in
+    the file.  A file is read within one micro-batch, so this order is the same
+    for a batch read, for any split of a stream into micro-batches and after a
+    restart.  ``arrival_ts`` is null: text keeps no time besides the record's.
+    """
+    # Tasks read the lines of a block from first to last.
+    position = F.format_string("%020d/%020d", "block", F.monotonically_increasing_id())
+    return records.select(
+        F.concat_ws("/", "file", position).alias("seq"), F.lit(None).cast("int").alias("slot"),
+        F.lit(None).cast("long").alias("slot_offset"), F.lit(None).cast("timestamp").alias("arrival_ts"), "value")
+
+
+def read_text_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of text records as envelope rows, see :func:`number_records`."""
+    return number_records(read_text_records(spark, path))

@@ -152,6 +152,7 @@ def test_text_topic_round_trip(spark, sf001):
     topic.write_envelopes(published, "text", path)
     read_back = topic.read_text_envelopes(spark, path)
     assert not diff(read_back.select("value").collect(), published.select("value").collect())
+    assert read_back.select("seq").distinct().count() == published.count()
     decoded = E.decode_envelopes(read_back)
     assert decoded.count() == published.count()
     assert decoded.where("NOT decoded").count() == \
