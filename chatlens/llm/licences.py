@@ -1,35 +1,47 @@
-"""Licence scan: find paragraphs that put a document under a licence.
+"""Licence scan: find passages that put a document under a licence.
 
-A logistic regression over hashed word n-grams names the licence family of
-every paragraph.  It is trained on the wording of common notices and on
-ordinary paragraphs of the corpus, which form the unknown class.  How sure it
-must be is calibrated on notices it was not trained on.  A family counts only
-if the paragraph also repeats enough of one of the family's notices.
+A passage is a line, or a sentence that runs over several lines, so notices
+are found however they are wrapped.  A logistic regression over hashed word
+n-grams names the licence family of every passage.  It is trained on the
+sentences of licence texts and file headers, and on ordinary lines of the
+corpus, which form the unknown class.  How sure it must be is calibrated on
+sentences it was not trained on.  A family counts only if the passage also
+repeats enough of one of the family's sentences.
 
 Everything runs on DataFrame operations and Spark's own learner.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.llm import corpus
 from chatlens.sources.store import cut_lineage
 
-# Notices by which works are put under a licence, by family; # stands for a number.
+# Sentences of licence texts and file headers, by family; # stands for a number.
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version #.",
         "You may not use this file except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-#.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        "AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "See the License for the specific language governing permissions and limitations under the License.",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.",
         "Use of this source code is governed by a BSD-style license.",
         "Released under the BSD License.",
     ],
@@ -42,15 +54,22 @@ NOTICES = {
     "gpl": [
         "This work is licensed under the GNU General Public License, version #.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License.",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version # of the License, or (at your option) any later version.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "You should have received a copy of the GNU General Public License along with this program.",
         "Licensed under the GNU Lesser General Public License, version #.",
     ],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. #.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/#/.",
         "Licensed under the Mozilla Public License, version #.",
     ],
 }
@@ -61,13 +80,17 @@ OTHER_NOTICES = [
     "This product is licensed under the terms of your customer agreement.",
     "The public may use this work with permission of the author.",
     "See the general terms and conditions of this version.",
+    "The team discussed whether a free software license would suit the project better.",
+    "Many companies avoid the general public license because of its conditions.",
 ]
-# Ordinary paragraphs taken to train the unknown class: those with the
-# smallest hashes in the whole corpus.
+# Ordinary lines taken to train the unknown class, at most: one for each value
+# of a hash over all lines, so that repeated lines count once.
 ORDINARY = 2_000
 FEATURES = 1 << 13
-# Share of a notice's word pairs that the paragraph must repeat.
+# Share of a notice's word pairs that the passage must repeat.
 REPEATED = 0.6
+# A line that repeats this share of any notice is no ordinary line.
+RESEMBLES = 0.3
 
 
 def terms(paragraph: Column) -> Column:
@@ -87,18 +110,59 @@ def ngrams(words: Column) -> Column:
     return F.transform(F.array(words), both)[0]
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """The lines of every document that hold a letter, numbered from 0."""
-    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", r"\n")).alias("paragraph", "line"))
-    return lines.where(F.col("line").rlike(r"\p{L}"))
-
+def passages(docs: DataFrame) -> DataFrame:
+    """The lines of every document, and its sentences that run over several lines.
 
-def train(docs: DataFrame) -> tuple[PipelineModel, float]:
+    ``paragraph`` is the number of the (first) line, from 0.  Sentences end at
+    ``. ; : ! ?`` before white space and at lines without a letter.  Passages
+    without a letter are left out.
+    """
+    mark = "\u0001"        # put before every line, after its number
+    text = F.translate("text", mark, " ")
+    lines = docs.select("doc_id", F.posexplode(F.split(text, r"\n")).alias("paragraph", "line"))
+    numbered = F.array_join(F.transform(F.split(text, r"\n"), lambda line, i: F.concat(i.cast("string"), F.lit(mark), line)), "\n")
+    blank = rf"\d+{mark}[^\p{{L}}\n]*"
+    ends = rf"(?<=[.;:!?])\s+(?:{blank}\n)*|\n{blank}(?=\n)"
+    # The sentence's own first line is the one before its first mark, unless it begins with a mark.
+    first = F.regexp_extract("line", rf"(\d+){mark}", 1).try_cast("int")
+    begins = F.col("line").rlike(rf"^\s*\d+{mark}")
+    sentences = (docs.select("doc_id", F.explode(F.split(numbered, ends)).alias("line"))
+                 .where(F.col("line").rlike(rf"\p{{L}}[^{mark}]*\n\d+{mark}"))
+                 .select("doc_id", F.when(begins, first).otherwise(first - 1).alias("paragraph"),
+                         F.regexp_replace("line", rf"\d+{mark}", " ").alias("line")))
+    return lines.unionByName(sentences).where(F.col("line").rlike(r"\p{L}"))
+
+
+def _templates(spark: SparkSession) -> Column:
+    """The word pairs of all notices, as a constant array of ``family, pairs``."""
+    rows = spark.createDataFrame([(family, text) for family, texts in NOTICES.items() for text in texts], "family string, notice string")
+    pairs = F.array_distinct(F.filter(ngrams(terms(F.col("notice"))), lambda t: t.contains(" ")))
+    # A fixed list of a few dozen sentences.
+    known = [{"family": r.family, "pairs": r.pairs} for r in rows.select("family", pairs.alias("pairs")).collect()]
+    return F.from_json(F.lit(json.dumps(known)), "array<struct<family:string,pairs:array<string>>>")
+
+
+def _repeated(templates: Column, found: Column) -> Column:
+    """The greatest share of a notice's word pairs among the terms ``found``."""
+    return F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t["pairs"], found)) / F.size(t["pairs"])))
+
+
+def ordinary_lines(docs: DataFrame, templates: Column) -> DataFrame:
+    """At most ``ORDINARY`` different lines of the corpus that resemble no notice, with their ``terms``."""
+    lines = (docs.select(F.explode(F.split("text", r"\n")).alias("line")).where(F.col("line").rlike(r"\p{L}"))
+             .withColumn("hash", F.xxhash64("line")))
+    # One hash for each bucket; only numbers are aggregated over all lines.
+    picked = lines.groupBy(F.pmod("hash", F.lit(ORDINARY)).alias("bucket")).agg(F.min("hash").alias("hash")).select("hash")
+    return (lines.join(F.broadcast(picked), "hash", "left_semi").select("line").distinct()
+            .withColumn("terms", ngrams(terms(F.col("line")))).where(_repeated(templates, F.col("terms")) < RESEMBLES))
+
+
+def train(docs: DataFrame, templates: Column) -> tuple[PipelineModel, float]:
     """The classifier and how sure it must be to name a family.
 
     Each notice is shown alone and next to each other notice of its family.
     The last notice of every family is left out of a first fit; the least
-    probability at which that fit names no ordinary paragraph a licence is the
+    probability at which that fit names no ordinary line a licence is the
     calibrated level, but never under one half.
     """
     spark = docs.sparkSession
@@ -107,18 +171,17 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
               for a in texts for b in texts if a != b]
     shown += [(UNKNOWN, text, False) for text in OTHER_NOTICES]
     notices = (spark.createDataFrame(shown, "family string, line string, late boolean")
-               .withColumn("terms", ngrams(terms(F.col("line")))).withColumn("weight", F.lit(20.0)))
-    ordinary = (paragraphs(docs).select("line").orderBy(F.xxhash64("line"), "line").limit(ORDINARY)
-                .withColumn("terms", ngrams(terms(F.col("line"))))
-                .where(~F.array_contains("terms", "license") & ~F.array_contains("terms", "licensed")))
-    rows = notices.unionByName(ordinary.select(
-        F.lit(UNKNOWN).alias("family"), "line", (F.pmod(F.xxhash64("line"), F.lit(4)) == 0).alias("late"), "terms",
-        F.lit(1.0).alias("weight")))
+               .withColumn("terms", ngrams(terms(F.col("line")))))
+    rows = notices.unionByName(ordinary_lines(docs, templates).select(
+        F.lit(UNKNOWN).alias("family"), "line", (F.pmod(F.xxhash64("line"), F.lit(4)) == 0).alias("late"), "terms"))
     families = [UNKNOWN, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    rows = cut_lineage(hashing.transform(rows).withColumn("label", label.cast("double")))
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, family="multinomial")
+    # Families weigh the same however many sentences they have; the unknown class weighs as much as all of them.
+    share = F.when(F.col("family") == UNKNOWN, float(len(NOTICES))).otherwise(1.0)
+    weight = 100 * share / F.count(F.lit(1)).over(Window.partitionBy("family"))
+    rows = cut_lineage(hashing.transform(rows).withColumn("label", label.cast("double")).withColumn("weight", weight))
+    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=100, family="multinomial")
     first = learner.fit(rows.where("not late"))
     chance = vector_to_array("probability")
     wrong = (first.transform(rows.where("late and label = 0"))
@@ -127,28 +190,27 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
 
 
 def licence_paragraphs(docs: DataFrame) -> DataFrame:
-    """The paragraphs of ``docs`` that hold a licence notice.
-
-    Returns ``doc_id``, ``paragraph`` (its line number from 0), ``family``,
-    ``probability`` and ``repeated`` (share of the closest notice's word pairs
-    found in the paragraph).  Null and blank texts have no paragraphs.
-    Repeated rows each give their own results.  An empty table gives an empty
-    result.
+    """The passages of ``docs`` that hold a licence notice.
+
+    Returns ``doc_id``, ``paragraph`` (the number of its first line, from 0),
+    ``family``, ``probability`` and ``repeated`` (share of the closest notice's
+    word pairs found in the passage).  A line and the longer sentence that
+    begins in it give one row.  Null and blank texts have no passages.  Rows
+    with the same ``doc_id`` count as one document.  An empty table gives an
+    empty result.
     """
-    model, least = train(docs)
+    templates = _templates(docs.sparkSession)
+    model, least = train(docs, templates)
     families = [UNKNOWN, *sorted(NOTICES)]
-    found = model.transform(paragraphs(docs).withColumn("terms", ngrams(terms(F.col("line"))))).where("prediction > 0")
+    found = model.transform(passages(docs).withColumn("terms", ngrams(terms(F.col("line"))))).where("prediction > 0")
     found = found.select("doc_id", "paragraph", "terms", F.array_max(vector_to_array("probability")).alias("probability"),
                          F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("family"))
-    templates = docs.sparkSession.createDataFrame(
-        [(family, text) for family, texts in NOTICES.items() for text in texts], "family string, notice string")
-    templates = templates.select("family", F.filter(ngrams(terms(F.col("notice"))), lambda t: t.contains(" ")).alias("pairs"))
-    share = F.size(F.array_intersect("pairs", "terms")) / F.size(F.array_distinct("pairs"))
-    return (found.where(F.col("probability") >= least).join(F.broadcast(templates), "family")
-            .groupBy("doc_id", "paragraph", "family", "probability", F.xxhash64("terms").alias("line"))
-            .agg(F.max(share).alias("repeated")).where(F.col("repeated") >= REPEATED).drop("line"))
+    own = F.filter(templates, lambda t: t["family"] == F.col("family"))
+    return (found.where(F.col("probability") >= least).withColumn("repeated", _repeated(own, F.col("terms")))
+            .where(F.col("repeated") >= REPEATED).groupBy("doc_id", "paragraph", "family")
+            .agg(F.max("probability").alias("probability"), F.max("repeated").alias("repeated")))
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph of ``documents`` that holds a licence notice."""
+    """Every passage of ``documents`` that holds a licence notice."""
     return licence_paragraphs(corpus.read(spark, folder, "documents").select("doc_id", "text"))

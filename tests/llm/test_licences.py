@@ -1,0 +1,44 @@
+"""Licence notices are found however they are wrapped, whatever else the corpus holds."""
+
+from itertools import product
+
+from chatlens.llm import licences
+
+HEADERS = {
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "apache": """ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance
+ * with the License.""",
+    "mit": """Permission is hereby granted, free of charge, to any
+person obtaining a copy of this software and associated
+documentation files.""",
+    "bsd": """Redistribution and use in source and
+binary forms, with or without modification,
+are permitted provided that the following conditions are met:""",
+}
+
+
+def test_wrapped_headers_amid_other_text(spark):
+    # Ordinary texts made up for the test; every third one ends in a one-line notice.
+    rows = [(i, f"The {a} {b} was seen near the river in spring.\nNothing else happened to the {b}."
+             + "\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software." * (i % 3 == 0))
+            for i, (a, b) in enumerate(product("old new red big".split(), "boat house horse tree road".split()))]
+    rows += [(100 + i, f"It rained all day.\n{text}\n\nThe end.") for i, text in enumerate(HEADERS.values())]
+    rows += [(200, "We talked about free software licenses and\nwhat the general public thinks of them."),
+             (201, "Our license to serve drinks was renewed,\nsubject to conditions."), (202, None), (203, ""), (None, "\n\n")]
+    found = {}
+    for r in licences.licence_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).add((r.paragraph, r.family))
+    for i, family in enumerate(HEADERS):
+        assert (1, family) in found[100 + i] and {f for _, f in found[100 + i]} == {family}
+    assert {i for i in found if i < 100} == set(range(0, 20, 3))
+    assert not {200, 201, 202, 203, None} & set(found)
+
+
+def test_lines_and_sentences(spark):
+    docs = spark.createDataFrame([(1, "One. Two goes\non and\non. Three.\n--\nFour\nfive"), (2, None)], "doc_id long, text string")
+    found = sorted((r.paragraph, " ".join(r.line.split())) for r in licences.passages(docs).collect())
+    assert found == [(0, "One. Two goes"), (0, "Two goes on and on."), (1, "on and"), (2, "on. Three."), (4, "Four"), (4, "Four five"), (5, "five")]
