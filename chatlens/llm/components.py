@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.sources.store import cut_lineage
+from chatlens.llm import corpus
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the component size.
     """
     edges = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = cut_lineage(edges), None
+    edges, before = corpus.checkpointed(edges), None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(least.select("a", F.col("low").alias("b"))).where("a != b").distinct())
-        edges = cut_lineage(small)
+        edges = corpus.checkpointed(small)
         state = edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

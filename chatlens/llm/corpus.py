@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlens.sources.store import run_folder
+from chatlens.sources.store import cut_lineage, run_folder
 
 # White space is the six ASCII characters space, tab, line feed, vertical tab,
 # form feed and carriage return; everything else belongs to words.
@@ -16,12 +19,31 @@ SPACE = r"[\x20\x09-\x0D]+"
 # group with a third of all rows is still numbered by thousands of tasks.
 CELLS = 4096
 
+# Spark's setting that removes the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are made and run inside leave no shuffle files behind.
+
+    For steps whose result is stored, so that nobody reads their shuffles
+    again.  Without it the files of all steps stay on disk together until the
+    session happens to collect its garbage.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back.
 
@@ -29,10 +51,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     later steps read the result without computing it again.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` in the checkpoint folder, for small tables that many steps change in turn."""
+    with shuffles_freed(df.sparkSession):
+        return cut_lineage(df.select("*"))
+
+
 def in_ranges(df: DataFrame, order: list[str], job: str) -> DataFrame:
     """``df`` stored in ranges of ``order``, with the number of each row's range as ``range``.
 

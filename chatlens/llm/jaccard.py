@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from chatlens.llm import corpus
 from chatlens.llm.components import connected_components
 from chatlens.llm.shingles import mix, shingle_set
-from chatlens.sources.store import cut_lineage
 
 # Documents of one region or ring that are handled together.
 BLOCK = 4_000
@@ -268,7 +267,7 @@ def _in_regions(regions: DataFrame, documents: DataFrame) -> DataFrame:
     members = (regions.join(sized, "pivot")
                .select("pivot", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id")
                .union(sized.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "pivot")))
-    ids = cut_lineage(members.select("doc_id").distinct())
+    ids = corpus.checkpointed(members.select("doc_id").distinct())
     if ids.count() <= BROADCAST_IDS:
         documents = documents.join(F.broadcast(ids), "doc_id")
     columns = [c for c in documents.columns if c != "doc_id"]
@@ -311,7 +310,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Rows that share an id are one document, which stays if any of its sets is the first or only one.
     spare = (known.select("set_hash", "doc_id").join(first, "set_hash", "left").groupBy("doc_id")
              .agg(F.min(F.coalesce(F.col("doc_id") != F.col("b"), F.lit(False))).alias("spare")).where("spare").select("doc_id"))
-    spare = cut_lineage(spare)
+    spare = corpus.checkpointed(spare)
     if spare.count() <= BROADCAST_IDS:
         spare = F.broadcast(spare)
 
@@ -338,15 +337,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # an end outside the group, in a region of several groups.
     members = _with_components(compared.select("doc_id", "pivot"), groups)
     mixed = members.where("component != pivot_component").select("pivot").distinct()
+    sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
     members = (members.join(mixed, "pivot", "left_semi").withColumn("guest", F.col("component") != F.col("pivot_component"))
-               .drop("pivot_component").join(sketches, "doc_id"))
+               .drop("pivot_component").join(sizes, "doc_id"))
     # Sizes of similar sets are less than two of these steps apart.
     step = 1.001 * log(100 / percent) if percent < 100 else 1.0
-    members = members.select("pivot", "doc_id", "guest", F.col("n_shingles").alias("size"), "component", "sketch",
-                             F.floor(F.log("n_shingles") / step).alias("ring"))
+    members = members.withColumn("ring", F.floor(F.log("size") / step))
     rings = (members.groupBy("pivot", "ring")
              .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.max(~F.col("guest")).alias("settled")))
-    tail = ["doc_id", "size", "component", "sketch"]
+    tail = ["doc_id", "size", "component"]
     own = members.join(rings, ["pivot", "ring"]).select(
         "pivot", "ring", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("guest"), *tail)
     # Two guests meet in the ring of the larger one, so only documents that are none draw guests downwards.
@@ -354,8 +353,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
               .join(rings, ["pivot", "ring"]).where("step >= 0 OR settled")
               .select("pivot", "ring", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                       F.lit(True).alias("guest"), *tail))
+    # Sketches are much larger than these rows, so they join last and travel once.
+    dealt = (own.union(guests).join(sketches.select("doc_id", "sketch"), "doc_id")
+             .select("pivot", "ring", "block", "guest", *tail, "sketch"))
     open_pairs = corpus.stored(
-        own.union(guests).repartition("pivot", "ring", "block").sortWithinPartitions("pivot", "ring", "block", "guest")
+        dealt.repartition("pivot", "ring", "block").sortWithinPartitions("pivot", "ring", "block", "guest")
         .mapInArrow(_join_rings(percent), "doc_id bigint, pivot bigint").distinct(), "open-pairs")
     late = _close(open_pairs, texts, words, percent)
     groups = connected_components(groups.union(late))

@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+import re
 import time
 from collections import Counter
 from itertools import product
@@ -12,6 +13,22 @@ from pyspark.sql import functions as F
 from chatlens.llm import corpus, curriculum, hash_ring, licences, main_text, quality, quotes, warc
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    sums = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.sum("id").alias("total"))
+    for keep in (lambda df: corpus.stored(df, "sums"), corpus.checkpointed):
+        assert sum(r.total for r in keep(sums).collect()) == 499500
+    deadline = time.time() + 20
+    while shuffles() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(60):
