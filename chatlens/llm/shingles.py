@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 # Odd constants that spread the bits of word and shingle hashes.
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = np.random.default_rng(2).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -18,18 +20,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _first_powers(base: int) -> np.ndarray:
+    ones = np.full(1 << 20, base, np.uint64)
+    ones[0] = 1
+    return np.cumprod(ones)
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``size - 1``; those for short texts are kept."""
+    known = _first_powers(base)
+    if size <= len(known):
+        return known[:size]
+    ones = np.full(size, base, np.uint64)
+    ones[0] = 1
+    return np.cumprod(ones)
+
+
 def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each span ``[start, end)`` of the bytes ``raw``.
 
     All spans are hashed at once: a running polynomial over the bytes, cut at
     the spans and shifted back to their starts.
     """
-    ones = np.full(len(raw), _BASE)
-    ones[:1] = 1
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * np.cumprod(ones))))
-    ones = np.full(len(raw), _INVERSE)
-    ones[:1] = 1
-    return mix((total[end] - total[start]) * np.cumprod(ones)[start] + (end - start).astype(np.uint64))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * _powers(_BASE, len(raw)))))
+    return mix((total[end] - total[start]) * _powers(_INVERSE, len(raw))[start] + (end - start).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:

@@ -58,6 +58,39 @@ def test_collocations_equal_brute_force(spark, monkeypatch):
         assert sorted(tuple(r) for r in found) == brute_collocations(rows, 20, 60)
 
 
+def test_phrases_that_fill_single_documents(spark):
+    # Made-up sentences, each repeated in one document and hardly anywhere else.
+    rng = random.Random(7)
+    rows = [(i, text, "en") for i, text in enumerate(text for _, text, _ in made_up_texts()[4:200])]
+    for i in range(60):
+        own = " ".join(rng.choice(["red", "blue", "old", "new", "cat", "dog", "sea", "sky"]) + str(rng.randrange(i // 9 + 2)) for _ in range(7))
+        rows.append((1000 + i, f"{own}. " * rng.randrange(5, 45), rng.choice(["en", "de"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    found = phrases.collocations(docs, least=20, places=500).collect()
+    assert sorted(tuple(r) for r in found) == brute_collocations(rows, 20, 500)
+
+
+def test_phrases_are_not_written_out_by_every_document(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "WINDOW", 100)
+    monkeypatch.setattr(phrases, "NAMING_WINDOW", 100)
+    written, convert = [], type(spark.range(1)).mapInArrow
+
+    def watched(df, task, schema, *more, **options):
+        out = convert(df, task, schema, *more, **options)
+        if "phrase" in out.columns:
+            written.append(out.where("words > 0"))
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", watched)
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"'{text}' AS text", "'en' AS lang")
+    frequent, totals = phrases.frequent_phrases(docs, 100)
+    assert {(r.n, len(r.phrase.split(" ")) == r.words) for r in frequent.collect()} == {(3000, True)}
+    assert frequent.count() == 40 + 39 + 38 + 37 + 36
+    assert [tuple(r) for r in totals.collect()] == [("en", 120_000)]
+    assert sum(df.count() for df in written) < 50 * frequent.count()
+
+
 def test_no_documents_have_no_collocations(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert phrases.collocations(docs).count() == 0
